@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordflow.config import work_dir
 from recordflow.operators import joins
+from recordflow.sinks.tables import replace_table
 from recordflow.plans.common import topic_records
 
 
@@ -26,9 +28,11 @@ def order_join_global(spark: SparkSession, base: str) -> DataFrame:
     return joins.global_join(orders(spark, base), addresses(spark, base, "address_v2"))
 
 
-def order_join_unmatched(spark: SparkSession, base: str) -> DataFrame:
-    """Orders the as-of join drops, with the reason."""
-    return joins.table_join_unmatched(orders(spark, base), addresses(spark, base, "address"))
+def order_join_unmatched(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Orders the as-of join drops, with the reason, written to a quarantine table."""
+    target = target or work_dir(spark, "unmatched_orders")
+    replace_table(joins.table_join_unmatched(orders(spark, base), addresses(spark, base, "address")), target)
+    return spark.read.parquet(target)
 
 
 def asof_vs_current_diff(spark: SparkSession, base: str) -> DataFrame:

@@ -162,3 +162,34 @@ def order_join_fan_in_job(spark: SparkSession, base: str, target: str | None = N
     run_to_end(table_q, global_q)
     parts = [spark.read.parquet(f"{target}/{name}/order_join") for name in ("from_table", "from_global")]
     return _without_batch(parts[0]).unionByName(_without_batch(parts[1]))
+
+
+# DuckDB reference queries over views named after the tables.
+_LOGS = "(SELECT * FROM topic_log UNION ALL SELECT * FROM order_log UNION ALL SELECT * FROM address_log)"
+
+_LONG_STREAM_LOG = """
+SELECT key, value, '{topic}' AS topic, CAST("partition" AS INTEGER) AS "partition",
+       CAST("offset" AS BIGINT) AS "offset", "timestamp"
+FROM (SELECT DISTINCT * FROM topic_log WHERE topic = 'stream_log')
+WHERE length(regexp_replace(value, '[\\x{{10000}}-\\x{{10FFFF}}]', 'xx', 'g')) > 5
+"""
+
+STREAM_LOG_COPY_JOB_SQL = _LONG_STREAM_LOG.format(topic="stream_log_copy")
+STREAM_LOG_FILTER_JOB_SQL = _LONG_STREAM_LOG.format(topic="stream_log_filter")
+
+STREAM_DEDUPE_RECORDS_SQL = f"""
+SELECT key, value, topic, CAST("partition" AS INTEGER) AS "partition", CAST("offset" AS BIGINT) AS "offset",
+       "timestamp"
+FROM (SELECT DISTINCT * FROM {_LOGS})
+"""
+
+STREAM_PARTITION_COUNTS_SQL = f"""
+SELECT topic, CAST("partition" AS INTEGER) AS "partition", CAST(count(DISTINCT "offset") AS BIGINT) AS records,
+       CAST(max("offset") AS BIGINT) AS last_offset, max("timestamp") AS newest_timestamp
+FROM {_LOGS} GROUP BY topic, "partition"
+"""
+
+STREAM_FILE_SINK_SQL = """
+SELECT CAST("partition" AS INTEGER) AS "partition", CAST("offset" AS BIGINT) AS "offset", value AS line
+FROM (SELECT DISTINCT * FROM topic_log WHERE topic = 'test') WHERE value IS NOT NULL
+"""
