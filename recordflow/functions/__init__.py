@@ -1,6 +1,6 @@
 """Column expressions: routing hash, UTF-16 length, audit lines, encodings."""
 
-from recordflow.functions.hashing import key_hash, partition_for_key, spread_partition
+from recordflow.functions.hashing import key_hash, key_hash_sql, partition_for_key, spread_partition
 from recordflow.functions.text import (
     audit_line,
     longer_than,
@@ -11,6 +11,7 @@ from recordflow.functions.text import (
 
 __all__ = [
     "key_hash",
+    "key_hash_sql",
     "partition_for_key",
     "spread_partition",
     "audit_line",

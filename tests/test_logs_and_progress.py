@@ -223,3 +223,21 @@ def test_validate_records_writes_clean_and_quarantine(spark, odd):
     bad = rejected.select("topic", "partition", "offset").distinct()
     assert kept.join(bad, ["topic", "partition", "offset"]).count() == 0
     assert kept.where(F.col("timestamp").isNull()).count() == 0
+
+
+def test_vectorized_hash_equals_sql_expression(spark, medium):
+    import random
+
+    from recordflow.functions.hashing import key_hash, key_hash_sql
+
+    random.seed(7)
+    # Made-up keys of every length class, including one far longer than the rest.
+    keys = ["".join(random.choice("ab가😀 \t\né") for _ in range(random.randint(0, 60))) for _ in range(3000)]
+    keys += ["", "x" * 5000, None]
+    df = spark.createDataFrame([(k,) for k in keys], "key string").repartition(5)
+    both = df.select("key", key_hash(F.col("key")).alias("a"), key_hash_sql(F.col("key")).alias("b"))
+    rows = both.collect()
+    assert all(r.a == r.b for r in rows)
+    assert all(r.a == _murmur2(r.key.encode("utf-8")) for r in rows if r.key is not None)
+    logs = lj.logs(spark, medium).select(key_hash(F.col("key")).alias("a"), key_hash_sql(F.col("key")).alias("b"))
+    assert logs.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
