@@ -33,7 +33,11 @@ def partition_stats(records: DataFrame) -> DataFrame:
 
 def topic_listing(catalog: DataFrame, records: DataFrame) -> DataFrame:
     """Every catalog topic and partition with its settings and what the logs hold."""
-    stats = partition_stats(records)
+    stats = records.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+    )
     return partitions_of(catalog).join(stats, ["topic", "partition"], "left").select(
         "topic",
         F.col("partition").cast("int").alias("partition"),
@@ -116,12 +120,11 @@ def hot_keys(records: DataFrame, top: int = 10) -> DataFrame:
     Spark limits the ranking window per map task before the shuffle, so only
     a few candidates per task and topic travel.
     """
-    totals = records.groupBy("topic").agg(F.count(F.lit(1)).alias("_all"))
-    counts = records.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(
-        F.count(F.lit(1)).alias("records")
-    )
+    counts = records.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
+    totals = counts.groupBy("topic").agg(F.sum("records").alias("_all"))
     w = Window.partitionBy("topic").orderBy(F.col("records").desc(), F.col("key").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+    keyed = counts.where(F.col("key").isNotNull())
+    ranked = keyed.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
     return ranked.join(totals, "topic").select(
         "topic",
         F.col("rank").cast("int").alias("rank"),

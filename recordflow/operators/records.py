@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +11,18 @@ from recordflow.functions.text import longer_than
 from recordflow.schema import POSITION, RECORD_COLUMNS
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per position (topic, partition, offset).
+def distinct_records(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per position (topic, partition, offset), with the position and ``columns``.
 
-    Repeated deliveries are exact copies, so any row of a position stands for
-    it. The shuffle is keyed by the position, which spreads hot keys and hot
-    partitions evenly, and duplicates are dropped map-side first.
+    Repeated deliveries are exact copies, so de-duplicating whole rows keeps
+    one row per position. Only the position and ``columns`` (all record
+    columns when None) are read and compared, so a job that does not need
+    the value never reads it. The aggregation is hash-based, drops copies
+    map-side first, and its shuffle is keyed by the position, which spreads
+    hot keys and hot partitions evenly.
     """
-    return df.dropDuplicates(POSITION)
+    keep = list(df.columns) if columns is None else POSITION + [c for c in columns if c not in POSITION]
+    return df.select(*keep).distinct()
 
 
 def with_deliveries(df: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +19,16 @@ def logs(spark: SparkSession, base: str) -> DataFrame:
     return read_logs(spark, base, LOG_TABLES)
 
 
-def records(spark: SparkSession, base: str) -> DataFrame:
-    """One row per record of the three logs (repeated deliveries removed)."""
-    return distinct_records(logs(spark, base))
+def records(spark: SparkSession, base: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per record of the three logs: the position plus ``columns`` (all when None)."""
+    return distinct_records(logs(spark, base), columns)
 
 
-def topic_records(spark: SparkSession, base: str, table: str, *topics: str) -> DataFrame:
+def topic_records(
+    spark: SparkSession, base: str, table: str, *topics: str, columns: Sequence[str] | None = None
+) -> DataFrame:
     """De-duplicated records of one log, restricted to ``topics`` when given."""
     df = read_records(spark, table_path(base, table))
     if topics:
         df = df.where(F.col("topic").isin(list(topics)))
-    return distinct_records(df)
+    return distinct_records(df, columns)

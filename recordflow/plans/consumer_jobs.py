@@ -42,7 +42,7 @@ def unread_records(spark: SparkSession, base: str) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
     """Offsets and records each group still has to read per partition."""
-    return progress.consumer_lag(read_commits(spark, base), records(spark, base))
+    return progress.consumer_lag(read_commits(spark, base), records(spark, base, []))
 
 
 def positions_for_time(spark: SparkSession, base: str, instant: str = DEFAULT_INSTANT) -> DataFrame:

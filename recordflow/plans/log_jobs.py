@@ -33,19 +33,19 @@ def scan_partitions(
 
 def format_records(spark: SparkSession, base: str) -> DataFrame:
     """One audit line per record: ``topic-partition@offset key=K value=V``."""
-    return records(spark, base).select(*POSITION, audit_line().alias("line"))
+    return records(spark, base, ["key", "value"]).select(*POSITION, audit_line().alias("line"))
 
 
 def value_utf16_lengths(spark: SparkSession, base: str) -> DataFrame:
     """Length of every topic_log value in UTF-16 code units."""
-    return topic_records(spark, base, "topic_log").select(
+    return topic_records(spark, base, "topic_log", columns=["value"]).select(
         *POSITION, utf16_length(F.col("value")).alias("utf16_length")
     )
 
 
 def encode_records(spark: SparkSession, base: str) -> DataFrame:
     """UTF-8 bytes of every topic_log key and value."""
-    return topic_records(spark, base, "topic_log").select(
+    return topic_records(spark, base, "topic_log", columns=["key", "value"]).select(
         *POSITION,
         utf8_bytes(F.col("key")).alias("key_bytes"),
         utf8_bytes(F.col("value")).alias("value_bytes"),
@@ -87,7 +87,7 @@ def read_positions(spark: SparkSession, base: str, target: str | None = None) ->
 
 def topic_admin_listing(spark: SparkSession, base: str) -> DataFrame:
     """Every topic and partition with settings, record count and offset range."""
-    return profiling.topic_listing(read_catalog(spark, base), records(spark, base))
+    return profiling.topic_listing(read_catalog(spark, base), records(spark, base, []))
 
 
 def offset_continuity_check(spark: SparkSession, base: str) -> DataFrame:
@@ -97,22 +97,22 @@ def offset_continuity_check(spark: SparkSession, base: str) -> DataFrame:
 
 def late_record_report(spark: SparkSession, base: str) -> DataFrame:
     """Records older than an earlier record of their partition."""
-    return profiling.late_records(records(spark, base))
+    return profiling.late_records(records(spark, base, ["timestamp"]))
 
 
 def partition_skew_report(spark: SparkSession, base: str) -> DataFrame:
     """Records and bytes per partition against the topic mean."""
-    return profiling.partition_skew(read_catalog(spark, base), records(spark, base))
+    return profiling.partition_skew(read_catalog(spark, base), records(spark, base, ["key", "value"]))
 
 
 def hot_keys(spark: SparkSession, base: str) -> DataFrame:
     """Top ten keys by records in each topic."""
-    return profiling.hot_keys(records(spark, base))
+    return profiling.hot_keys(records(spark, base, ["key"]))
 
 
 def routing_mismatch_check(spark: SparkSession, base: str) -> DataFrame:
     """Keyed records that sit outside their default-routing partition."""
-    return profiling.routing_mismatches(read_catalog(spark, base), records(spark, base))
+    return profiling.routing_mismatches(read_catalog(spark, base), records(spark, base, ["key"]))
 
 
 def validate_records(
@@ -138,7 +138,7 @@ def validate_records(
 
 def repartition_key_movement(spark: SparkSession, base: str) -> DataFrame:
     """Keys and records per topic that would move if its partition count doubled."""
-    return profiling.repartition_movement(read_catalog(spark, base), records(spark, base))
+    return profiling.repartition_movement(read_catalog(spark, base), records(spark, base, ["key"]))
 
 
 def approx_distinct_keys(spark: SparkSession, base: str) -> DataFrame:
@@ -148,12 +148,12 @@ def approx_distinct_keys(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_value_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Estimated median, p90 and p99 of value length per topic."""
-    return profiling.approx_length_quantiles(records(spark, base))
+    return profiling.approx_length_quantiles(records(spark, base, ["value"]))
 
 
 def approx_heavy_keys(spark: SparkSession, base: str) -> DataFrame:
     """Keys holding at least 1% of their topic, found in bounded memory."""
-    return sketches.heavy_keys(records(spark, base))
+    return sketches.heavy_keys(records(spark, base, ["key"]))
 
 
 # DuckDB reference queries over views named after the tables.

@@ -35,7 +35,7 @@ def _pending(spark: SparkSession, base: str, target: str) -> tuple[DataFrame, Da
 
 
 def _ends(spark: SparkSession, base: str, sent: DataFrame | None) -> DataFrame:
-    log = topic_records(spark, base, "topic_log").select("topic", "partition", "offset")
+    log = topic_records(spark, base, "topic_log", columns=[])
     if sent is not None:
         log = log.unionByName(sent.select("topic", "partition", "offset"))
     return end_offsets(log)
@@ -105,7 +105,7 @@ def route_records_to_partitions(
     spark: SparkSession, base: str, topic: str = "stream_log", partition_count: int = 12
 ) -> DataFrame:
     """The partition every record of ``topic`` gets under a new partition count."""
-    recs = topic_records(spark, base, "topic_log", topic)
+    recs = topic_records(spark, base, "topic_log", topic, columns=["key"])
     return recs.select(
         "partition",
         "offset",
