@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from recordflow.operators.ordered import bucketed_scan, time_bucket
 from recordflow.operators.records import distinct_records
+from recordflow.operators.sizing import broadcast_if_small
 
 DAY_MICROS = 86_400 * 1_000_000
 
@@ -98,7 +99,7 @@ def history(df: DataFrame, bucket_micros: int = DAY_MICROS) -> DataFrame:
     spread = rows.groupBy("topic", "key").agg(
         (F.min("partition") != F.max("partition")).alias("_multi")
     )
-    rows = rows.join(spread, ["topic", "key"])
+    rows = rows.join(broadcast_if_small(spread), ["topic", "key"])
     single = rows.where(~F.col("_multi"))
     multi = rows.where(F.col("_multi"))
     nxt = {"valid_to": F.col("timestamp")}

@@ -122,9 +122,18 @@ def replay_plan(snapshots: DataFrame, positions: DataFrame, bucket_micros: int =
     )
 
 
-def replay(snapshots: DataFrame, positions: DataFrame, bucket_micros: int = DAY_MICROS) -> tuple[DataFrame, DataFrame]:
-    """(emitted lines, final positions) of replaying every read of every file in time order."""
-    plan = replay_plan(snapshots, positions, bucket_micros)
+def replay(
+    snapshots: DataFrame,
+    positions: DataFrame,
+    bucket_micros: int = DAY_MICROS,
+    plan: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """(emitted lines, final positions) of replaying every read of every file in time order.
+
+    ``plan`` is ``replay_plan(snapshots, positions)`` when already computed.
+    """
+    if plan is None:
+        plan = replay_plan(snapshots, positions, bucket_micros)
     emitting = plan.where(~F.col("stopped") & (F.col("lines") > F.col("before"))).select(
         "filename", "read_at", "before"
     )

@@ -14,6 +14,7 @@ from recordflow.functions.hashing import key_hash
 from recordflow.functions.text import normal_key, utf16_length
 from recordflow.operators.ordered import bucketed_scan, number_bucket
 from recordflow.operators.progress import partitions_of
+from recordflow.operators.sizing import broadcast_if_small
 from recordflow.schema import POSITION
 
 OFFSET_BUCKET = 1_000_000
@@ -137,7 +138,7 @@ def hot_keys(records: DataFrame, top: int = 10) -> DataFrame:
 def routing_mismatches(catalog: DataFrame, records: DataFrame) -> DataFrame:
     """Keyed records outside the partition the default key routing assigns."""
     keyed = records.where(F.col("key").isNotNull()).join(
-        F.broadcast(catalog.select("topic", "partition_count")), "topic"
+        broadcast_if_small(catalog.select("topic", "partition_count")), "topic"
     )
     expected = F.pmod(key_hash(F.col("key")), F.col("partition_count")).cast("int")
     return keyed.withColumn("expected_partition", expected).where(
@@ -149,10 +150,15 @@ def record_problems(catalog: DataFrame, rows: DataFrame) -> DataFrame:
     """Rows (distinct content) with the array ``reasons`` of rules they break."""
     distinct_rows = rows.distinct()
     position_known = F.col("topic").isNotNull() & F.col("partition").isNotNull() & F.col("offset").isNotNull()
+    # Rows without a full position cannot conflict; spreading them by a row hash
+    # keeps them from gathering in one window partition.
+    spread = F.when(position_known, F.lit(0).cast("bigint")).otherwise(
+        F.xxhash64("key", "value", "topic", "partition", "offset", "timestamp")
+    )
     versions = F.when(
-        position_known, F.count(F.lit(1)).over(Window.partitionBy(*POSITION))
+        position_known, F.count(F.lit(1)).over(Window.partitionBy(spread, *[F.col(c) for c in POSITION]))
     ).otherwise(F.lit(1))
-    cat = F.broadcast(catalog.select("topic", F.col("partition_count").alias("_n")))
+    cat = broadcast_if_small(catalog.select("topic", F.col("partition_count").alias("_n")))
     checked = distinct_rows.join(cat, "topic", "left").withColumn("_versions", versions)
     reasons = F.array_compact(
         F.array(
@@ -176,7 +182,7 @@ def repartition_movement(catalog: DataFrame, records: DataFrame) -> DataFrame:
     per_key = records.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(
         F.count(F.lit(1)).alias("_n")
     )
-    cat = F.broadcast(catalog.select("topic", "partition_count"))
+    cat = broadcast_if_small(catalog.select("topic", "partition_count"))
     h = key_hash(F.col("key"))
     moved = F.pmod(h, F.col("partition_count")) != F.pmod(h, F.col("partition_count") * 2)
     flagged = per_key.join(cat, "topic").withColumn("_moved", moved)

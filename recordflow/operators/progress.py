@@ -59,7 +59,7 @@ def group_start_positions(
     if topic is not None:
         commits = commits.where(F.col("topic") == topic)
     read = commits.select("group_id", "topic").distinct()
-    parts = read.join(F.broadcast(partitions_of(catalog).select("topic", "partition")), "topic")
+    parts = read.join(broadcast_if_small(partitions_of(catalog).select("topic", "partition")), "topic")
     return parts.join(latest_commits(commits), TRIPLE, "left").select(
         *TRIPLE, F.coalesce(F.col("next_offset"), F.lit(0).cast("bigint")).alias("position")
     )

@@ -85,8 +85,9 @@ def file_source_replay(spark: SparkSession, base: str, target: str | None = None
     """Replay every read of every file in time order, emitting new lines at each read."""
     target = target or work_dir(spark, "file_replay")
     snaps = read_snapshots(spark, base)
-    emitted, final = lines.replay(snaps, read_source_positions(spark, base))
-    plan = lines.replay_plan(snaps, read_source_positions(spark, base))
+    start = read_source_positions(spark, base)
+    plan = lines.replay_plan(snaps, start).checkpoint(eager=True)
+    emitted, final = lines.replay(snaps, start, plan=plan)
     stopped = plan.where(~F.col("valid")).groupBy("filename").agg(F.min("read_at").alias("stopped_at"))
     replace_table(stopped, os.path.join(target, "stopped_files"))
     replace_table(final, os.path.join(target, "positions"))

@@ -155,12 +155,13 @@ def start_line_source(
             F.max("position").alias("position")
         )
         live = batch.join(stopped, "filename", "left_anti")
-        emitted, final = lines.replay(live, positions)
-        plan = lines.replay_plan(live, positions)
+        plan = lines.replay_plan(live, positions).persist()
+        emitted, final = lines.replay(live, positions, plan=plan)
         newly_stopped = plan.where(~F.col("valid")).select("filename").distinct()
         write_batch(emitted, f"{root}/lines", batch_id)
+        written = spark.read.parquet(batch_path(f"{root}/lines", batch_id))
         write_batch(
-            emitted.select("filename", "position", F.lit(topic).alias("topic"),
+            written.select("filename", "position", F.lit(topic).alias("topic"),
                            F.lit(None).cast("string").alias("key"), "value"),
             f"{root}/records", batch_id,
         )
@@ -169,6 +170,7 @@ def start_line_source(
             "filename", "position", F.coalesce(F.col("stopped"), F.lit(False)).alias("stopped")
         )
         write_batch(new_state, f"{root}/state", batch_id)
+        plan.unpersist()
         batch.unpersist()
 
     return start(snapshots, checkpoint, foreach_batch=step, trigger=trigger)
