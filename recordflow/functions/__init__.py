@@ -7,6 +7,7 @@ from recordflow.functions.text import (
     normal_key,
     utf16_length,
     utf8_bytes,
+    utf8_text,
 )
 
 __all__ = [
@@ -19,4 +20,5 @@ __all__ = [
     "normal_key",
     "utf16_length",
     "utf8_bytes",
+    "utf8_text",
 ]

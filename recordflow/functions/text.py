@@ -53,6 +53,11 @@ def utf8_bytes(text: Column) -> Column:
     return text.cast("binary")
 
 
+def utf8_text(data: Column) -> Column:
+    """Bytes decoded as UTF-8, invalid sequences replaced by U+FFFD; NULL stays NULL."""
+    return F.make_valid_utf8(data.cast("string"))
+
+
 # Unicode White_Space at both ends of a string.
 _EDGE_WHITE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
 
