@@ -46,7 +46,7 @@ def address_table_as_of(
     )
 
 
-# DuckDB reference queries over views named after the tables.
+# DuckDB queries stating each job's expected result, over views named after the tables.
 _LATEST_ROW_CTE = """
 r AS (SELECT DISTINCT * FROM address_log WHERE key IS NOT NULL),
 spread AS (SELECT topic, key, min("partition") AS lo, max("partition") AS hi FROM r GROUP BY topic, key),

@@ -160,7 +160,7 @@ def previous_offsets(name: str, batches):
         )
 
 
-# DuckDB reference queries over views named after the tables.
+# DuckDB queries stating each job's expected result, over views named after the tables.
 _LOGS = """(SELECT * FROM topic_log UNION ALL SELECT * FROM order_log UNION ALL SELECT * FROM address_log)"""
 _RECORDS = f"""(SELECT DISTINCT * FROM {_LOGS})"""
 _LATEST_COMMIT = """

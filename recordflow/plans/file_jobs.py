@@ -143,7 +143,7 @@ def file_relay_job(
     return records.select("filename", "position", F.col("value").alias("line"))
 
 
-# DuckDB reference queries over views named after the tables.
+# DuckDB queries stating each job's expected result, over views named after the tables.
 FILE_SINK_JOB_SQL = """
 SELECT CAST("partition" AS INTEGER) AS "partition", CAST("offset" AS BIGINT) AS "offset", value AS line
 FROM (SELECT DISTINCT * FROM topic_log WHERE topic = 'test') WHERE value IS NOT NULL

@@ -40,7 +40,7 @@ def asof_vs_current_diff(spark: SparkSession, base: str) -> DataFrame:
     return joins.asof_vs_current(orders(spark, base), addresses(spark, base, "address"))
 
 
-# DuckDB reference queries over views named after the tables.
+# DuckDB queries stating each job's expected result, over views named after the tables.
 _ORDER_ASOF_CTE = """
 o AS (SELECT DISTINCT * FROM order_log),
 a AS (SELECT DISTINCT * FROM address_log WHERE topic = 'address' AND key IS NOT NULL),

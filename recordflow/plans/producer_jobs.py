@@ -13,15 +13,16 @@ import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recordflow.config import work_dir
 from recordflow.operators import routing
 from recordflow.operators.progress import end_offsets
 from recordflow.plans.common import topic_records
 from recordflow.schema import RECORD_SCHEMA
-from recordflow.sinks.tables import append_table, read_if_present
+from recordflow.sinks.records import write_records
+from recordflow.sinks.tables import read_if_present
 from recordflow.sources.records import read_catalog, read_outbox
-from pyspark.sql import types as T
 
 SENT_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [T.StructField("request_id", T.LongType(), True)])
 
@@ -42,11 +43,8 @@ def _ends(spark: SparkSession, base: str, sent: DataFrame | None) -> DataFrame:
 
 
 def _append(accepted: DataFrame, target: str) -> None:
-    records = accepted.select(
-        "key", "value", "topic", "partition", "offset",
-        F.col("created_at").alias("timestamp"), "request_id",
-    )
-    append_table(records, os.path.join(target, "records"), partition_by=["topic"])
+    records = accepted.withColumn("timestamp", F.col("created_at"))
+    write_records(records, os.path.join(target, "records"), extra=["request_id"])
 
 
 def producer_send_job(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
@@ -113,10 +111,3 @@ def route_records_to_partitions(
         routing.route_default(recs, partition_count).alias("new_partition"),
     )
 
-
-# DuckDB reference query over views named after the tables. Keyless records may
-# go to any partition, so the reference checks keyed records only.
-ROUTE_RECORDS_KEYED_SQL = """
-SELECT CAST("partition" AS INTEGER) AS "partition", CAST("offset" AS BIGINT) AS "offset", key
-FROM (SELECT DISTINCT * FROM topic_log WHERE topic = 'stream_log')
-"""

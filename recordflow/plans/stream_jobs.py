@@ -164,7 +164,7 @@ def order_join_fan_in_job(spark: SparkSession, base: str, target: str | None = N
     return _without_batch(parts[0]).unionByName(_without_batch(parts[1]))
 
 
-# DuckDB reference queries over views named after the tables.
+# DuckDB queries stating each job's expected result, over views named after the tables.
 _LOGS = "(SELECT * FROM topic_log UNION ALL SELECT * FROM order_log UNION ALL SELECT * FROM address_log)"
 
 _LONG_STREAM_LOG = """

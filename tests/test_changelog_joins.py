@@ -1,4 +1,4 @@
-"""Changelog reductions and order joins against DuckDB reference queries."""
+"""Changelog reductions and order joins against DuckDB queries of the expected result."""
 
 from __future__ import annotations
 

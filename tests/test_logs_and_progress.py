@@ -1,4 +1,4 @@
-"""Log scans, profiles and consumer progress against DuckDB reference queries."""
+"""Log scans, profiles and consumer progress against DuckDB queries of the expected result."""
 
 from __future__ import annotations
 
@@ -41,7 +41,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_against_reference_sql(spark, scale, job, sql, request):
+def test_against_expected_sql(spark, scale, job, sql, request):
     base = request.getfixturevalue(scale)
     assert_same(job(spark, base), base, sql)
 
