@@ -1,4 +1,13 @@
-"""Broadcast only what has been measured to be small."""
+"""Broadcast only what has been measured to be small.
+
+Two ways are used. A side read straight from a table (the topic catalog,
+stored positions, file names) is counted first with ``broadcast_if_small``;
+that count is cheap. A side that is itself an aggregate over the large logs
+(partition ends, per-key flags, topic totals) is left unhinted: adaptive
+query execution measures it once its shuffle is written and turns the join
+into a broadcast only when it is under
+``spark.sql.adaptive.autoBroadcastJoinThreshold``, without computing it twice.
+"""
 
 from __future__ import annotations
 

@@ -18,8 +18,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.operators.sizing import broadcast_if_small
-
 SUMMARY_SCHEMA = "topic string, key string, est bigint"
 
 
@@ -63,6 +61,6 @@ def heavy_keys(
     summaries = records.select("topic", "key").mapInPandas(_summaries(counters), SUMMARY_SCHEMA)
     summed = summaries.groupBy("topic", "key").agg(F.sum("est").alias("est_records"))
     threshold = support - 1.0 / (counters + 1)
-    return summed.join(broadcast_if_small(totals), "topic").where(
+    return summed.join(totals, "topic").where(
         F.col("est_records") >= F.lit(threshold) * F.col("_n")
     ).select("topic", "key", F.col("est_records").cast("bigint").alias("est_records"))

@@ -6,7 +6,8 @@
 - ``read_text_lines`` reads large files in parallel splits with Spark's text
   reader and numbers lines across splits without a window over the lines:
   each split's first row id and line count are aggregated (one row per
-  split), turned into running totals per file, and broadcast back.
+  split), turned into running totals per file, and joined back; that table
+  is small, so adaptive execution broadcasts it.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordflow.operators.sizing import broadcast_if_small
 
 
 def read_file_snapshots(spark: SparkSession, path: str, **options: str) -> DataFrame:
@@ -46,7 +46,7 @@ def read_text_lines(spark: SparkSession, path: str, **options: str) -> DataFrame
     )
     earlier = Window.partitionBy("filename").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-    numbered = raw.join(broadcast_if_small(splits), ["filename", "_block"])
+    numbered = raw.join(splits, ["filename", "_block"])
     return numbered.select(
         "filename",
         (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("position"),
