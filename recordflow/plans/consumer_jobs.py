@@ -6,6 +6,10 @@ unread records of the topic, writes its output, and only then appends the
 new commits: greatest offset read + 1 per partition read. Partitions with
 nothing read keep their stored commit. Running the job again on the same
 ``target`` continues from there.
+
+The output already written under ``target`` counts as progress too, so a
+run that stopped after writing its output but before committing does not
+hand the same records over again on the next run.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from recordflow.operators.ordered import bucketed_scan, number_bucket
 from recordflow.operators.processing import map_values
 from recordflow.plans.common import DEFAULT_INSTANT, logs, records, topic_records
 from recordflow.schema import COMMIT_SCHEMA
-from recordflow.sinks.tables import append_table, read_if_present
+from recordflow.sinks.tables import append_table, read_if_present, read_output
 from recordflow.sources.records import read_catalog, read_commits, timestamp_literal
 
 
@@ -50,15 +54,31 @@ def positions_for_time(spark: SparkSession, base: str, instant: str = DEFAULT_IN
     return progress.positions_for_time(logs(spark, base), timestamp_literal(instant))
 
 
-def _group_commits(spark: SparkSession, base: str, target: str) -> DataFrame:
+def _group_commits(
+    spark: SparkSession, base: str, target: str, group_id: str, topic: str, output: str
+) -> DataFrame:
     commits = read_commits(spark, base)
     stored = read_if_present(spark, os.path.join(target, "commits"), COMMIT_SCHEMA)
-    return commits if stored is None else commits.unionByName(stored)
+    if stored is not None:
+        commits = commits.unionByName(stored)
+    written = read_output(spark, os.path.join(target, output))
+    if written is not None:
+        done = written.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset")).select(
+            F.lit(group_id).alias("group_id"),
+            F.lit(topic).alias("topic"),
+            F.col("partition").cast("int").alias("partition"),
+            F.col("next_offset").cast("bigint").alias("next_offset"),
+            F.current_timestamp().alias("committed_at"),
+        )
+        commits = commits.unionByName(done)
+    return commits
 
 
-def _unread_for_group(spark: SparkSession, base: str, target: str, group_id: str, topic: str) -> DataFrame:
+def _unread_for_group(
+    spark: SparkSession, base: str, target: str, group_id: str, topic: str, output: str
+) -> DataFrame:
     starts = progress.group_start_positions(
-        _group_commits(spark, base, target), read_catalog(spark, base), group_id, topic
+        _group_commits(spark, base, target, group_id, topic, output), read_catalog(spark, base), group_id, topic
     )
     # A group without any commit for the topic starts every partition at 0.
     all_parts = progress.partitions_of(read_catalog(spark, base).where(F.col("topic") == topic))
@@ -78,7 +98,7 @@ def consumer_log_job(
 ) -> DataFrame:
     """Log every unread record of ``topic`` as one line, then commit the new positions."""
     target = target or work_dir(spark, "consumer_log")
-    read = _unread_for_group(spark, base, target, group_id, topic).checkpoint(eager=True)
+    read = _unread_for_group(spark, base, target, group_id, topic, "lines").checkpoint(eager=True)
     run = work_dir(spark, "run").rsplit("/", 1)[-1]
     out = os.path.join(target, "lines", run)
     lines = read.select(
@@ -101,7 +121,7 @@ def worker_pool_consumer_job(
 ) -> DataFrame:
     """Hand every unread value to ``action`` in parallel, then record progress."""
     target = target or work_dir(spark, "worker_pool")
-    read = _unread_for_group(spark, base, target, group_id, topic).checkpoint(eager=True)
+    read = _unread_for_group(spark, base, target, group_id, topic, "results").checkpoint(eager=True)
     handed = map_values(read.select("partition", "offset", "value"), action, parallelism=parallelism)
     run = work_dir(spark, "run").rsplit("/", 1)[-1]
     out = os.path.join(target, "results", run)
@@ -122,7 +142,7 @@ def multi_reader_consumer_job(
     an offset-range scan, so a large partition is still read by many tasks.
     """
     target = target or work_dir(spark, "multi_reader")
-    read = _unread_for_group(spark, base, target, group_id, topic).checkpoint(eager=True)
+    read = _unread_for_group(spark, base, target, group_id, topic, "results").checkpoint(eager=True)
     scanned = bucketed_scan(
         read.select("topic", "partition", "offset", "value"),
         ["topic", "partition"],

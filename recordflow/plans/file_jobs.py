@@ -6,6 +6,8 @@ are written; ``file_sink_job`` exports a topic's values as text;
 ``file_relay_job`` does both in a row. Positions are kept under ``target``
 as an append-only table, the greatest position per file being current, so
 positions never go back and a second run over unchanged files emits nothing.
+Records already written under ``target`` count as read, so a run that
+stopped before storing its positions does not emit those lines again.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from recordflow.config import work_dir
 from recordflow.operators import lines
 from recordflow.plans.common import topic_records
 from recordflow.schema import SOURCE_POSITION_SCHEMA
-from recordflow.sinks.tables import append_table, read_if_present, replace_table
+from recordflow.sinks.tables import append_table, read_if_present, read_output, replace_table
 from recordflow.sinks.text import write_lines
 from recordflow.sources.records import read_snapshots, read_source_positions
 
@@ -36,6 +38,9 @@ def _positions(spark: SparkSession, base: str, target: str) -> DataFrame:
     stored = read_if_present(spark, os.path.join(target, "positions"), SOURCE_POSITION_SCHEMA)
     if stored is not None:
         start = start.unionByName(stored)
+    written = read_output(spark, os.path.join(target, "records"))
+    if written is not None:
+        start = start.unionByName(written.groupBy("filename").agg(F.max("position").alias("position")))
     return start.groupBy("filename").agg(F.max("position").alias("position"))
 
 

@@ -23,6 +23,14 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
+def read_output(spark: SparkSession, path: str) -> DataFrame | None:
+    """All Parquet files written under ``path`` (in any run folder), or None when there are none."""
+    try:
+        return spark.read.option("recursiveFileLookup", "true").parquet(path)
+    except AnalysisException:
+        return None
+
+
 def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there yet."""
     try:

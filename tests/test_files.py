@@ -220,3 +220,15 @@ def test_line_rules_on_edge_files(spark):
     bad = spark.createDataFrame([("bad", b"x\xffy")], "filename string, content binary").withColumn(
         "read_at", F.current_timestamp())
     assert lines.new_lines(bad, F.lit(0).cast("bigint")).count() == 0
+
+
+def test_file_source_job_after_a_stop_before_positions_were_stored(spark, medium):
+    import shutil
+
+    target = tempfile.mkdtemp(prefix="file-source-stop-")
+    assert fj.file_source_job(spark, medium, target).count() > 0
+    # A stop after the records were written but before positions were stored:
+    # a fresh target holding only the written records.
+    stopped = tempfile.mkdtemp(prefix="file-source-stopped-")
+    shutil.copytree(os.path.join(target, "records"), os.path.join(stopped, "records"))
+    assert fj.file_source_job(spark, medium, stopped).count() == 0

@@ -241,3 +241,21 @@ def test_vectorized_hash_equals_sql_expression(spark, medium):
     assert all(r.a == _murmur2(r.key.encode("utf-8")) for r in rows if r.key is not None)
     logs = lj.logs(spark, medium).select(key_hash(F.col("key")).alias("a"), key_hash_sql(F.col("key")).alias("b"))
     assert logs.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
+
+
+@pytest.mark.parametrize("job", [cj.consumer_log_job, cj.worker_pool_consumer_job, cj.multi_reader_consumer_job],
+                         ids=lambda j: j.__name__)
+def test_consumer_jobs_resume_without_repeats(spark, medium, job):
+    import os
+    import shutil
+    import tempfile
+
+    target = tempfile.mkdtemp(prefix="consumer-")
+    assert job(spark, medium, target).count() > 0
+    assert job(spark, medium, target).count() == 0
+    # A stop after the output was written but before the commits were stored:
+    # a fresh target holding only the written output.
+    stopped = tempfile.mkdtemp(prefix="consumer-stopped-")
+    output = "lines" if job is cj.consumer_log_job else "results"
+    shutil.copytree(os.path.join(target, output), os.path.join(stopped, output))
+    assert job(spark, medium, stopped).count() == 0
