@@ -17,7 +17,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.operators.ordered import bucketed_scan, time_bucket
+from recordflow.operators.ordered import (
+    ADAPTIVE_BUCKET,
+    bucketed_scan,
+    number_bucket,
+    with_adaptive_time_bucket,
+)
 from recordflow.operators.records import distinct_records
 
 DAY_MICROS = 86_400 * 1_000_000
@@ -83,7 +88,9 @@ def table_as_of(df: DataFrame, instant: Column) -> DataFrame:
     ).where(F.col("value").isNotNull())
 
 
-def history(df: DataFrame, bucket_micros: int = DAY_MICROS) -> DataFrame:
+def history(
+    df: DataFrame, bucket_micros: int = DAY_MICROS, *, offset_bucket: int = 1_000_000, slice_rows: int = 2_000_000
+) -> DataFrame:
     """Version history of every key: rank, value, valid_from and valid_to.
 
     A key's rows are ordered by offset, or by (timestamp, partition, offset)
@@ -91,8 +98,9 @@ def history(df: DataFrame, bucket_micros: int = DAY_MICROS) -> DataFrame:
     timestamp (NULL for the last); late timestamps are kept as they are.
 
     Keys confined to one partition are scanned in offset order, bucketed by
-    offset ranges; the others in time order, bucketed by time slices. Either
-    way a key with very many versions is split over many tasks.
+    offset ranges; the others in time order, bucketed by time slices that
+    are cut finer where a key has more than ``slice_rows`` rows in one.
+    Either way a key with very many versions is split over many tasks.
     """
     rows = distinct_records(df.where(F.col("key").isNotNull()))
     spread = rows.groupBy("topic", "key").agg(
@@ -106,15 +114,18 @@ def history(df: DataFrame, bucket_micros: int = DAY_MICROS) -> DataFrame:
         single,
         ["topic", "key"],
         ["offset"],
-        F.floor(F.col("offset") / F.lit(1_000_000.0)).cast("bigint"),
+        number_bucket(F.col("offset"), offset_bucket),
         rank="version",
         next_value=nxt,
     )
+    multi = with_adaptive_time_bucket(
+        multi, ["topic", "key"], F.col("timestamp"), coarse_micros=bucket_micros, max_rows=slice_rows
+    )
     by_time = bucketed_scan(
         multi,
         ["topic", "key"],
         ["timestamp", "partition", "offset"],
-        time_bucket(F.col("timestamp"), bucket_micros),
+        F.col(ADAPTIVE_BUCKET),
         rank="version",
         next_value=nxt,
     )

@@ -18,9 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.operators.changelog import latest_by_key
-from recordflow.operators.ordered import bucketed_scan, time_bucket
+from recordflow.operators.ordered import ADAPTIVE_BUCKET, bucketed_scan, with_adaptive_time_bucket
 
 HOUR_MICROS = 3_600 * 1_000_000
+# Rows above which one key's time bucket is cut into finer slices.
+SLICE_ROWS = 2_000_000
 # Ordering time given to carried-in table state so it precedes every record.
 _BEFORE_ALL = datetime(1, 1, 1, tzinfo=timezone.utc)
 
@@ -37,6 +39,7 @@ def asof_join(
     bucket_micros: int = HOUR_MICROS,
     initial: DataFrame | None = None,
     with_current: bool = False,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Attach to every stream row the table row of its key as of its timestamp.
 
@@ -52,8 +55,10 @@ def asof_join(
     also ``current``: the key's current table row (highest offset, or by
     (timestamp, partition, offset) when its rows span partitions).
 
-    The scan is split by (key, time slice of ``bucket_micros``), so a key
-    holding a large share of the stream is spread over many tasks.
+    The scan is split by (key, time slice): slices are ``bucket_micros``
+    long, and a key's slice holding more than ``slice_rows`` rows is cut
+    finer, so a key holding a large share of the stream is spread over many
+    tasks with a bounded number of rows each.
     """
     payload_cols = stream.columns
     stream_rows = stream.select(
@@ -102,11 +107,14 @@ def asof_join(
         group_max["_hi"] = F.when(is_table, F.col("_p"))
         group_min["_lo"] = F.when(is_table, F.col("_p"))
 
+    union = with_adaptive_time_bucket(
+        union, ["key"], F.col("_ts"), coarse_micros=bucket_micros, max_rows=slice_rows
+    )
     scanned = bucketed_scan(
         union,
         ["key"],
         ["_ts", "_side", "_p", "_o"],
-        time_bucket(F.col("_ts"), bucket_micros),
+        F.col(ADAPTIVE_BUCKET),
         max_before={"_match": F.col("_entry")},
         group_max=group_max,
         group_min=group_min,
@@ -133,7 +141,7 @@ def asof_join(
 
 def table_join(
     orders: DataFrame, addresses: DataFrame, *, bucket_micros: int = HOUR_MICROS,
-    initial: DataFrame | None = None, topic: str = "order_join",
+    initial: DataFrame | None = None, topic: str = "order_join", slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Enrich orders with the address their key had at the order's time.
 
@@ -143,7 +151,7 @@ def table_join(
     """
     probe = orders.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     table = addresses.where(F.col("key").isNotNull())
-    joined = asof_join(probe, table, bucket_micros=bucket_micros, initial=initial)
+    joined = asof_join(probe, table, bucket_micros=bucket_micros, initial=initial, slice_rows=slice_rows)
     return joined.where(F.col("match.value").isNotNull()).select(
         "key",
         send_to(F.col("value"), F.col("match.value")).alias("value"),

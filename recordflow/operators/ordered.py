@@ -26,6 +26,45 @@ def time_bucket(ts: Column, width_micros: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(float(width_micros))).cast("bigint")
 
 
+# Most slices one coarse time bucket may be cut into (bucket ids stay within a BIGINT).
+MAX_SPLIT = 1 << 20
+ADAPTIVE_BUCKET = "_time_slice"
+
+
+def with_adaptive_time_bucket(
+    df: DataFrame,
+    group: Sequence[str],
+    ts: Column,
+    *,
+    coarse_micros: int,
+    max_rows: int,
+) -> DataFrame:
+    """Add a time-slice column (``ADAPTIVE_BUCKET``) that keeps slices of a group small.
+
+    Rows are counted per (group, coarse time bucket) with a map-side
+    pre-aggregate. A bucket holding more than ``max_rows`` rows is cut into
+    2**k equal time slices, enough for ``max_rows`` each if its rows were
+    spread evenly; other buckets stay whole. The table of cut buckets has at
+    most (rows / max_rows) entries. Equal timestamps always share a slice,
+    and slice ids rise with time within a group.
+    """
+    coarse = F.floor(F.unix_micros(ts) / F.lit(float(coarse_micros))).cast("bigint")
+    d = df.withColumn("_coarse", coarse)
+    counts = d.groupBy(*group, "_coarse").agg(F.count(F.lit(1)).alias("_n"))
+    cuts = counts.where(F.col("_n") > max_rows).select(
+        *group,
+        "_coarse",
+        F.least(
+            F.pow(F.lit(2.0), F.ceil(F.log2(F.col("_n") / F.lit(float(max_rows))))),
+            F.lit(float(MAX_SPLIT)),
+        ).cast("bigint").alias("_cut"),
+    )
+    d = d.join(cuts, [*group, "_coarse"], "left")
+    within = F.unix_micros(ts) - F.col("_coarse") * F.lit(coarse_micros)
+    fine = F.floor(within * F.coalesce(F.col("_cut"), F.lit(1)) / F.lit(float(coarse_micros))).cast("bigint")
+    return d.withColumn(ADAPTIVE_BUCKET, F.col("_coarse") * F.lit(MAX_SPLIT) + fine).drop("_coarse", "_cut")
+
+
 def number_bucket(n: Column, width: int) -> Column:
     """Bucket number of an integer (an offset, an id) for ranges of ``width``."""
     return F.floor(n / F.lit(float(width))).cast("bigint")
@@ -109,5 +148,7 @@ def bucketed_scan(
         out = out.withColumn(name, F.col(f"_c_gmax{i}"))
     for i, name in enumerate(group_min):
         out = out.withColumn(name, F.col(f"_c_gmin{i}"))
-    internal = [c for c in out.columns if c.startswith(("_in_", "_c_", "_s_")) or c == _BUCKET]
+    internal = [
+        c for c in out.columns if c.startswith(("_in_", "_c_", "_s_")) or c in (_BUCKET, ADAPTIVE_BUCKET)
+    ]
     return out.drop(*internal)

@@ -94,3 +94,39 @@ def test_order_join_global_without_broadcast(spark, medium):
         jj.orders(spark, medium), jj.addresses(spark, medium, "address_v2"), max_broadcast_rows=0
     )
     assert_same(out, medium, jj.ORDER_JOIN_GLOBAL_SQL)
+
+
+@pytest.mark.parametrize("rows", [1, 3, 40])
+def test_order_join_with_hot_slices_cut_finer(spark, medium, rows):
+    out = joins.table_join(jj.orders(spark, medium), jj.addresses(spark, medium), slice_rows=rows)
+    assert_same(out, medium, jj.ORDER_JOIN_TABLE_SQL)
+
+
+def test_asof_vs_current_with_hot_slices_cut_finer(spark, odd):
+    out = joins.asof_vs_current(jj.orders(spark, odd), jj.addresses(spark, odd))
+    assert_same(out, odd, jj.ASOF_VS_CURRENT_DIFF_SQL)
+
+
+def test_history_with_hot_slices_cut_finer(spark, odd):
+    out = changelog.history(cj._addresses(spark, odd), slice_rows=1, offset_bucket=3).select(
+        "topic", "key", "version", "value", "valid_from", "valid_to", "offset"
+    )
+    assert_same(out, odd, cj.ADDRESS_HISTORY_SQL)
+
+
+def test_hot_key_is_spread_over_slices(spark):
+    import datetime as dt
+
+    from recordflow.operators.ordered import ADAPTIVE_BUCKET, with_adaptive_time_bucket
+    from pyspark.sql import functions as F
+
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    # Made-up rows: one key holds 3,000 rows within one hour, others a few each.
+    rows = [("hot", start + dt.timedelta(seconds=i)) for i in range(3000)]
+    rows += [(f"k{i}", start + dt.timedelta(seconds=i)) for i in range(300)]
+    df = spark.createDataFrame(rows, "key string, timestamp timestamp")
+    sliced = with_adaptive_time_bucket(df, ["key"], F.col("timestamp"), coarse_micros=3_600_000_000, max_rows=100)
+    sizes = sliced.groupBy("key", ADAPTIVE_BUCKET).count()
+    assert sizes.where("key = 'hot'").count() >= 3000 // 200
+    assert sizes.agg(F.max("count")).first()[0] <= 200
+    assert sizes.where("key != 'hot'").agg(F.max("count")).first()[0] == 1
