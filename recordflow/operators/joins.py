@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from recordflow.operators.changelog import latest_by_key
 from recordflow.operators.ordered import ADAPTIVE_BUCKET, bucketed_scan, with_adaptive_time_bucket
+from recordflow.operators.sizing import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 HOUR_MICROS = 3_600 * 1_000_000
 # Rows above which one key's time bucket is cut into finer slices.
@@ -223,14 +224,16 @@ def lookup_join(
     table: DataFrame,
     lookup_key: Column,
     *,
-    max_broadcast_rows: int = 2_000_000,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     table_key: str = "key",
 ) -> DataFrame:
     """Inner-join ``stream`` to a current ``table`` (one row per ``table_key``).
 
-    The table is computed once (checkpointed) and counted; it is broadcast
-    to every task only when it has at most ``max_broadcast_rows`` rows, and
-    joined by a shuffle otherwise (where adaptive execution splits hot keys).
+    The table is computed once (checkpointed) and measured; it is broadcast
+    to every task only when it has at most ``max_broadcast_rows`` rows and
+    ``max_broadcast_bytes`` estimated bytes, and joined by a shuffle
+    otherwise (where adaptive execution splits hot keys).
     Table columns other than the key come back prefixed with ``table_``.
     """
     fixed = materialize(table)
@@ -238,8 +241,7 @@ def lookup_join(
         F.col(table_key).alias("_lookup"),
         *[F.col(c).alias(f"table_{c}") for c in fixed.columns if c != table_key],
     )
-    if renamed.count() <= max_broadcast_rows:
-        renamed = F.broadcast(renamed)
+    renamed = broadcast_if_small(renamed, max_broadcast_rows, max_bytes=max_broadcast_bytes)
     return stream.join(renamed, lookup_key == F.col("_lookup"), "inner").drop("_lookup")
 
 
@@ -248,7 +250,7 @@ def global_join(
     addresses: DataFrame,
     *,
     key_selector: Column | None = None,
-    max_broadcast_rows: int = 2_000_000,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     topic: str = "order_join",
 ) -> DataFrame:
     """Enrich orders with their key's *current* address from the whole table."""

@@ -13,25 +13,47 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Row limit under which a lookup side is copied to every task.
+# Limits under which a lookup side is copied to every task: rows and estimated bytes.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def estimated_size(df: DataFrame) -> tuple[int, int]:
+    """(rows, bytes) of ``df``: string and binary lengths plus 8 bytes per other field."""
+    widths = []
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            widths.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
+        else:
+            widths.append(F.lit(8))
+    row_bytes = widths[0] if widths else F.lit(0)
+    for w in widths[1:]:
+        row_bytes = row_bytes + w
+    figures = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes.cast("bigint")).alias("bytes")).first()
+    return int(figures["rows"]), int(figures["bytes"] or 0)
 
 
 def broadcast_if_small(
-    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, *, materialize: bool = False
+    df: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    *,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+    materialize: bool = False,
 ) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    The rows are counted first, so the hint is only given for a side whose
-    size is known. With ``materialize`` the side is checkpointed into the
-    shared checkpoint folder before counting, so an expensive side is
-    computed once for both the count and the join. A larger side is
-    returned unhinted and joined by a shuffle, where adaptive execution
-    still converts to a broadcast or splits hot keys at run time.
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows and ``max_bytes`` bytes.
+
+    The side is measured first (one aggregation), so the hint is only given
+    for a side whose size is known. With ``materialize`` the side is
+    checkpointed into the shared checkpoint folder before measuring, so an
+    expensive side is computed once for both the measurement and the join.
+    A larger side is returned unhinted and joined by a shuffle, where
+    adaptive execution still splits hot keys at run time.
     """
     if materialize:
         df = df.checkpoint(eager=True)
-    if df.count() <= max_rows:
+    rows, size = estimated_size(df)
+    if rows <= max_rows and size <= max_bytes:
         return F.broadcast(df)
     return df

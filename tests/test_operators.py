@@ -189,3 +189,19 @@ def test_process_ordered_sees_offsets_in_order(spark):
         assert r.previous_offset == (None if r.offset == 0 else r.offset - 7)
     assert all(len(w) == 1 for w in owners.values())
     assert {w for ws in owners.values() for w in ws} <= {f"consumer-thread-{i}" for i in range(3)}
+
+
+def test_broadcast_only_under_both_limits(spark, capsys):
+    from recordflow.operators.sizing import broadcast_if_small, estimated_size
+
+    df = spark.createDataFrame([("k", "x" * 100), ("k2", None)], "key string, value string")
+    assert estimated_size(df) == (2, 1 + 100 + 2)
+
+    def hinted(d):
+        capsys.readouterr()
+        d.explain(extended=True)
+        return "strategy=broadcast" in capsys.readouterr().out
+
+    assert hinted(broadcast_if_small(df))
+    assert not hinted(broadcast_if_small(df, max_rows=1))
+    assert not hinted(broadcast_if_small(df, max_bytes=50))
