@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.config import work_dir
-from recordflow.functions.text import audit_line, utf16_length, utf8_bytes
+from recordflow.functions.text import audit_line, utf16_length, utf8_bytes, utf8_text
 from recordflow.operators import profiling, sketches
 from recordflow.operators.progress import read_positions as next_offsets
 from recordflow.operators.records import records_for_key as matching_key
@@ -52,6 +52,22 @@ def encode_records(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def decode_records(spark: SparkSession, base: str) -> DataFrame:
+    """Keys and values of topic_log as a consumer reads them back.
+
+    Each record is stored as the string serializer writes it (UTF-8 bytes)
+    and decoded as the string deserializer reads it: every invalid byte
+    sequence becomes U+FFFD and NULL stays NULL, so a text that went out
+    valid comes back unchanged.
+    """
+    stored = encode_records(spark, base)
+    return stored.select(
+        *POSITION,
+        utf8_text(F.col("key_bytes")).alias("key"),
+        utf8_text(F.col("value_bytes")).alias("value"),
+    )
+
+
 def _all_keys(spark: SparkSession, base: str) -> DataFrame:
     return logs(spark, base).select("key").unionByName(read_outbox(spark, base).select("key"))
 
@@ -190,6 +206,11 @@ SELECT topic, CAST("partition" AS INTEGER) AS "partition", CAST("offset" AS BIGI
 FROM (SELECT DISTINCT * FROM topic_log)
 """
 
+DECODE_RECORDS_SQL = """
+SELECT topic, CAST("partition" AS INTEGER) AS "partition", CAST("offset" AS BIGINT) AS "offset", key, value
+FROM (SELECT DISTINCT * FROM topic_log)
+"""
+
 RECORDS_FOR_KEY_SQL = f"""
 SELECT key, value, topic, CAST("partition" AS INTEGER) AS "partition",
        CAST("offset" AS BIGINT) AS "offset", "timestamp"

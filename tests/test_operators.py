@@ -135,6 +135,19 @@ def test_encode_then_decode_round_trip(spark):
     assert raw.select(utf8_text(F.col("data")).alias("t")).first().t == "x�y"
 
 
+def test_decode_replaces_each_invalid_sequence_like_the_deserializer(spark):
+    # Made-up byte strings: truncated, overlong, surrogate, out-of-range and stray bytes.
+    cases = [
+        b"abc", b"\xff", b"a\xc3", b"\xe2\x82", b"\xe2\x82x", b"\xf0\x9f\x98", b"\xed\xa0\x80",
+        b"\xc0\xaf", b"\xf4\x90\x80\x80", b"\xf0\x9f\x98\x80", b"\xef\xbb\xbfhi", b"", b"\x80\x80",
+        b"\xe0\x80\xaf", b"\xf8\x88\x80\x80\x80", None,
+    ]
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cases)], "i int, data binary")
+    got = {r.i: r.t for r in df.select("i", utf8_text(F.col("data")).alias("t")).collect()}
+    for i, c in enumerate(cases):
+        assert got[i] == (None if c is None else c.decode("utf-8", errors="replace")), c
+
+
 class _Splitter(processing.RecordProcessor):
     """Forwards one record per comma-separated part and a final count on close."""
 
