@@ -14,11 +14,11 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.operators.changelog import latest_by_key
-from recordflow.operators.ordered import ADAPTIVE_BUCKET, bucketed_scan, with_adaptive_time_bucket
+from recordflow.operators.ordered import ADAPTIVE_BUCKET, adaptive_time_slices
 from recordflow.operators.sizing import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 HOUR_MICROS = 3_600 * 1_000_000
@@ -45,32 +45,43 @@ def asof_join(
     """Attach to every stream row the table row of its key as of its timestamp.
 
     ``stream`` needs key, timestamp, partition, offset (other columns pass
-    through); ``table`` is a changelog with key, value, timestamp, partition,
-    offset, one row per position, NULL keys removed. ``initial`` (same
-    columns as ``table``) is table state carried in from earlier input: it
-    precedes every row, whatever its timestamp.
+    through; topic, when present, is part of a row's position); ``table``
+    is a changelog with key, value, timestamp, partition, offset, NULL keys
+    removed. ``initial`` (same columns as ``table``) is table state carried
+    in from earlier input: it precedes every row, whatever its timestamp.
+
+    Both inputs may hold repeated deliveries (exact copies of a position):
+    a repeated table row changes no match, and a stream record delivered
+    several times gives one output row, so neither side needs a separate
+    de-duplication shuffle.
 
     Adds ``match`` (struct value, timestamp, partition, offset; NULL when the
     key had no row yet; ``match.value`` NULL when it was deleted) and
     ``key_known`` (the key has any table row at all). With ``with_current``
-    also ``current``: the key's current table row (highest offset, or by
-    (timestamp, partition, offset) when its rows span partitions).
-
-    The scan is split by (key, time slice): slices are ``bucket_micros``
-    long, and a key's slice holding more than ``slice_rows`` rows is cut
-    finer, so a key holding a large share of the stream is spread over many
-    tasks with a bounded number of rows each.
+    also ``current_value``: the value of the key's current table row
+    (highest offset, or by (timestamp, partition, offset) when its rows span
+    partitions).
+
+    Plan: one pass counts rows per (key, hour) (map-side, a small shuffle)
+    to find slices holding more than ``slice_rows`` rows, which are cut
+    finer; the rows are then shuffled once by (key, time slice) and scanned
+    in time order within each slice. What earlier slices of a key contribute
+    (their latest table row) is summarised from the table side only, one
+    row per (key, slice), and joined back on the same keys. A key holding a
+    large share of the stream is thus spread over many tasks, each with a
+    bounded number of rows.
     """
     payload_cols = stream.columns
+    stream_topic = F.col("topic") if "topic" in payload_cols else F.lit(None).cast("string")
+    entry_type = "struct<_t:timestamp,partition:int,offset:bigint,value:string,timestamp:timestamp>"
     stream_rows = stream.select(
         F.col("key"),
         F.col("timestamp").alias("_ts"),
         F.lit(1).alias("_side"),
+        stream_topic.alias("_tp"),
         F.col("partition").alias("_p"),
         F.col("offset").alias("_o"),
-        F.lit(None)
-        .cast("struct<_t:timestamp,partition:int,offset:bigint,value:string,timestamp:timestamp>")
-        .alias("_entry"),
+        F.lit(None).cast(entry_type).alias("_entry"),
         F.struct(*[F.col(c) for c in payload_cols]).alias("_payload"),
     )
 
@@ -79,6 +90,7 @@ def asof_join(
             F.col("key"),
             ordering_ts.alias("_ts"),
             F.lit(0).alias("_side"),
+            F.lit(None).cast("string").alias("_tp"),
             F.col("partition").alias("_p"),
             F.col("offset").alias("_o"),
             F.struct(
@@ -95,47 +107,63 @@ def asof_join(
     if initial is not None:
         union = union.unionByName(table_rows(initial, F.lit(_BEFORE_ALL)))
 
+    rows, slices = adaptive_time_slices(
+        union, ["key"], F.col("_ts"), coarse_micros=bucket_micros, max_rows=slice_rows
+    )
+    keys = ["key", ADAPTIVE_BUCKET]
+
+    # Table side only: per (key, slice) its latest row and whole-key figures.
     is_table = F.col("_side") == 0
-    group_max = {"_known": is_table}
-    group_min: dict[str, Column] = {}
+    figures = [F.max("_entry").alias("_s_max")]
     if with_current:
-        group_max["_by_offset"] = F.when(
-            is_table, F.struct(F.col("_o"), F.col("_p"), F.col("_entry.timestamp").alias("t"), F.col("_entry.value").alias("v"))
-        )
-        group_max["_by_time"] = F.when(
-            is_table, F.struct(F.col("_entry.timestamp").alias("t"), F.col("_p"), F.col("_o"), F.col("_entry.value").alias("v"))
-        )
-        group_max["_hi"] = F.when(is_table, F.col("_p"))
-        group_min["_lo"] = F.when(is_table, F.col("_p"))
-
-    union = with_adaptive_time_bucket(
-        union, ["key"], F.col("_ts"), coarse_micros=bucket_micros, max_rows=slice_rows
+        figures += [
+            F.max(F.struct("_o", "_p", F.col("_entry.value").alias("v"))).alias("_s_by_offset"),
+            F.max(F.struct(F.col("_entry.timestamp"), "_p", "_o", F.col("_entry.value").alias("v"))).alias("_s_by_time"),
+            F.min("_p").alias("_s_lo"),
+            F.max("_p").alias("_s_hi"),
+        ]
+    summary = rows.where(is_table).groupBy(*keys).agg(*figures)
+    across = Window.partitionBy("key").orderBy(ADAPTIVE_BUCKET)
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("key")
+    carry_cols = [
+        *keys,
+        F.max("_s_max").over(earlier).alias("_c_max"),
+        F.max(F.col("_s_max").isNotNull()).over(whole).alias("_known"),
+    ]
+    if with_current:
+        carry_cols += [
+            F.max("_s_by_offset").over(whole).alias("_by_offset"),
+            F.max("_s_by_time").over(whole).alias("_by_time"),
+            F.min("_s_lo").over(whole).alias("_lo"),
+            F.max("_s_hi").over(whole).alias("_hi"),
+        ]
+    carry = slices.join(summary, keys, "left").select(*carry_cols)
+
+    # All rows, once shuffled by (key, slice), scanned in time order.
+    inner = Window.partitionBy(*keys).orderBy("_ts", "_side", "_tp", "_p", "_o")
+    position = F.struct("_ts", "_side", "_tp", "_p", "_o")
+    scanned = (
+        rows.withColumn("_in_max", F.max("_entry").over(inner.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_prev", F.lag(position).over(inner))
+        .where((F.col("_side") == 1) & ~F.coalesce(F.col("_prev") == position, F.lit(False)))
+        .join(carry, keys, "left")
     )
-    scanned = bucketed_scan(
-        union,
-        ["key"],
-        ["_ts", "_side", "_p", "_o"],
-        F.col(ADAPTIVE_BUCKET),
-        max_before={"_match": F.col("_entry")},
-        group_max=group_max,
-        group_min=group_min,
-    ).where(F.col("_side") == 1)
 
+    latest = F.greatest(F.col("_in_max"), F.col("_c_max"))
     match = F.when(
-        F.col("_match").isNotNull(),
+        latest.isNotNull(),
         F.struct(
-            F.col("_match.value").alias("value"),
-            F.col("_match.timestamp").alias("timestamp"),
-            F.col("_match.partition").alias("partition"),
-            F.col("_match.offset").alias("offset"),
+            latest["value"].alias("value"),
+            latest["timestamp"].alias("timestamp"),
+            latest["partition"].alias("partition"),
+            latest["offset"].alias("offset"),
         ),
     )
     cols = [F.col(f"_payload.{c}").alias(c) for c in payload_cols]
     cols += [match.alias("match"), F.coalesce(F.col("_known"), F.lit(False)).alias("key_known")]
     if with_current:
-        current = F.when(F.col("_lo") == F.col("_hi"), F.col("_by_offset.v")).otherwise(
-            F.col("_by_time.v")
-        )
+        current = F.when(F.col("_lo") == F.col("_hi"), F.col("_by_offset.v")).otherwise(F.col("_by_time.v"))
         cols.append(current.alias("current_value"))
     return scanned.select(*cols)
 
@@ -146,7 +174,8 @@ def table_join(
 ) -> DataFrame:
     """Enrich orders with the address their key had at the order's time.
 
-    ``orders`` and ``addresses`` are de-duplicated record rows. Emits key,
+    ``orders`` and ``addresses`` are record rows, repeated deliveries
+    allowed (each order is joined once). Emits key,
     value (``ORDER send to ADDRESS``), topic, timestamp, order_partition,
     order_offset for orders whose address exists and is not deleted.
     """
@@ -170,24 +199,23 @@ def table_join_unmatched(
 
     Reasons: null_key, null_value, unknown_key (no address row ever has the
     key), no_address_yet (none at or before the order), address_deleted.
+    Repeated deliveries of an order give one row.
     """
     probe = orders.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     table = addresses.where(F.col("key").isNotNull())
     joined = asof_join(probe, table, bucket_micros=bucket_micros)
+    position = [c for c in ("topic", "partition", "offset") if c in orders.columns]
     reason = (
         F.when(~F.col("key_known"), F.lit("unknown_key"))
         .when(F.col("match").isNull(), F.lit("no_address_yet"))
         .when(F.col("match.value").isNull(), F.lit("address_deleted"))
     )
-    missing = joined.select("partition", "offset", "key", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    missing = joined.select(*position, "key", reason.alias("reason")).where(F.col("reason").isNotNull())
     invalid = orders.where(F.col("key").isNull() | F.col("value").isNull()).select(
-        "partition",
-        "offset",
+        *position,
         "key",
         F.when(F.col("key").isNull(), F.lit("null_key")).otherwise(F.lit("null_value")).alias("reason"),
-    )
+    ).distinct()
     return invalid.unionByName(missing).select(
         F.col("partition").alias("order_partition"),
         F.col("offset").alias("order_offset"),

@@ -31,14 +31,14 @@ MAX_SPLIT = 1 << 20
 ADAPTIVE_BUCKET = "_time_slice"
 
 
-def with_adaptive_time_bucket(
+def adaptive_time_slices(
     df: DataFrame,
     group: Sequence[str],
     ts: Column,
     *,
     coarse_micros: int,
     max_rows: int,
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """Add a time-slice column (``ADAPTIVE_BUCKET``) that keeps slices of a group small.
 
     Rows are counted per (group, coarse time bucket) with a map-side
@@ -47,22 +47,44 @@ def with_adaptive_time_bucket(
     spread evenly; other buckets stay whole. The table of cut buckets has at
     most (rows / max_rows) entries. Equal timestamps always share a slice,
     and slice ids rise with time within a group.
+
+    Returns ``(df with the slice column, slices)``; ``slices`` has one row
+    per (group, slice) that can hold rows of ``df``, derived from the counts
+    without another pass over ``df``.
     """
-    coarse = F.floor(F.unix_micros(ts) / F.lit(float(coarse_micros))).cast("bigint")
+    # Never NULL (a NULL time falls in bucket 0), so the optimizer adds no NULL
+    # filter to one use of the counts and all uses share one computation.
+    coarse = F.coalesce(F.floor(F.unix_micros(ts) / F.lit(float(coarse_micros))).cast("bigint"), F.lit(0).cast("bigint"))
     d = df.withColumn("_coarse", coarse)
     counts = d.groupBy(*group, "_coarse").agg(F.count(F.lit(1)).alias("_n"))
-    cuts = counts.where(F.col("_n") > max_rows).select(
-        *group,
-        "_coarse",
-        F.least(
-            F.pow(F.lit(2.0), F.ceil(F.log2(F.col("_n") / F.lit(float(max_rows))))),
-            F.lit(float(MAX_SPLIT)),
-        ).cast("bigint").alias("_cut"),
-    )
+    cut = F.least(
+        F.pow(F.lit(2.0), F.ceil(F.log2(F.col("_n") / F.lit(float(max_rows))))),
+        F.lit(float(MAX_SPLIT)),
+    ).cast("bigint")
+    cuts = counts.where(F.col("_n") > max_rows).select(*group, "_coarse", cut.alias("_cut"))
     d = d.join(cuts, [*group, "_coarse"], "left")
     within = F.unix_micros(ts) - F.col("_coarse") * F.lit(coarse_micros)
     fine = F.floor(within * F.coalesce(F.col("_cut"), F.lit(1)) / F.lit(float(coarse_micros))).cast("bigint")
-    return d.withColumn(ADAPTIVE_BUCKET, F.col("_coarse") * F.lit(MAX_SPLIT) + fine).drop("_coarse", "_cut")
+    sliced = d.withColumn(ADAPTIVE_BUCKET, F.col("_coarse") * F.lit(MAX_SPLIT) + fine).drop("_coarse", "_cut")
+    fines = F.when(F.col("_n") > max_rows, F.sequence(F.lit(0).cast("bigint"), cut - 1)).otherwise(
+        F.array(F.lit(0).cast("bigint"))
+    )
+    slices = counts.select(*group, "_coarse", F.explode(fines).alias("_fine")).select(
+        *group, (F.col("_coarse") * F.lit(MAX_SPLIT) + F.col("_fine")).alias(ADAPTIVE_BUCKET)
+    )
+    return sliced, slices
+
+
+def with_adaptive_time_bucket(
+    df: DataFrame,
+    group: Sequence[str],
+    ts: Column,
+    *,
+    coarse_micros: int,
+    max_rows: int,
+) -> DataFrame:
+    """``df`` with the time-slice column of ``adaptive_time_slices``."""
+    return adaptive_time_slices(df, group, ts, coarse_micros=coarse_micros, max_rows=max_rows)[0]
 
 
 def number_bucket(n: Column, width: int) -> Column:

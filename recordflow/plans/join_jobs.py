@@ -8,19 +8,32 @@ from recordflow.config import work_dir
 from recordflow.operators import joins
 from recordflow.sinks.tables import replace_table
 from recordflow.plans.common import topic_records
+from recordflow.sources.records import read_records, table_path
 
 
 def orders(spark: SparkSession, base: str) -> DataFrame:
+    """Order records, one row per position."""
     return topic_records(spark, base, "order_log")
 
 
 def addresses(spark: SparkSession, base: str, topic: str = "address") -> DataFrame:
+    """Address changelog records of ``topic``, one row per position."""
     return topic_records(spark, base, "address_log", topic)
 
 
+def order_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Order rows as delivered; the as-of join drops repeated deliveries in its own scan."""
+    return read_records(spark, table_path(base, "order_log"))
+
+
+def address_rows(spark: SparkSession, base: str, topic: str = "address") -> DataFrame:
+    """Address changelog rows of ``topic`` as delivered (a repeat changes no as-of match)."""
+    return read_records(spark, table_path(base, "address_log"), topics=[topic])
+
+
 def order_join_table(spark: SparkSession, base: str) -> DataFrame:
     """Each order with the address its customer had at the order's time (batch)."""
-    return joins.table_join(orders(spark, base), addresses(spark, base, "address"))
+    return joins.table_join(order_rows(spark, base), address_rows(spark, base, "address"))
 
 
 def order_join_global(spark: SparkSession, base: str) -> DataFrame:
@@ -31,13 +44,13 @@ def order_join_global(spark: SparkSession, base: str) -> DataFrame:
 def order_join_unmatched(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Orders the as-of join drops, with the reason, written to a quarantine table."""
     target = target or work_dir(spark, "unmatched_orders")
-    replace_table(joins.table_join_unmatched(orders(spark, base), addresses(spark, base, "address")), target)
+    replace_table(joins.table_join_unmatched(order_rows(spark, base), address_rows(spark, base, "address")), target)
     return spark.read.parquet(target)
 
 
 def asof_vs_current_diff(spark: SparkSession, base: str) -> DataFrame:
     """Orders whose address at order time differs from the current one."""
-    return joins.asof_vs_current(orders(spark, base), addresses(spark, base, "address"))
+    return joins.asof_vs_current(order_rows(spark, base), address_rows(spark, base, "address"))
 
 
 # DuckDB queries stating each job's expected result, over views named after the tables.

@@ -102,6 +102,19 @@ def test_order_join_with_hot_slices_cut_finer(spark, medium, rows):
     assert_same(out, medium, jj.ORDER_JOIN_TABLE_SQL)
 
 
+@pytest.mark.parametrize("scale", ["medium", "odd"])
+@pytest.mark.parametrize("rows,width", [(2, 60_000_000), (50, 3_600_000_000)])
+def test_as_of_joins_over_repeated_deliveries(spark, scale, rows, width, request):
+    base = request.getfixturevalue(scale)
+    orders, addresses = jj.order_rows(spark, base), jj.address_rows(spark, base)
+    out = joins.table_join(orders, addresses, slice_rows=rows, bucket_micros=width)
+    assert_same(out, base, jj.ORDER_JOIN_TABLE_SQL)
+    out = joins.asof_vs_current(orders, addresses, bucket_micros=width)
+    assert_same(out, base, jj.ASOF_VS_CURRENT_DIFF_SQL)
+    out = joins.table_join_unmatched(orders, addresses, bucket_micros=width)
+    assert_same(out, base, jj.ORDER_JOIN_UNMATCHED_SQL)
+
+
 def test_asof_vs_current_with_hot_slices_cut_finer(spark, odd):
     out = joins.asof_vs_current(jj.orders(spark, odd), jj.addresses(spark, odd))
     assert_same(out, odd, jj.ASOF_VS_CURRENT_DIFF_SQL)
