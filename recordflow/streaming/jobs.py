@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from recordflow.operators import joins, lines
 from recordflow.operators.processing import RecordProcessor, process_records
 from recordflow.operators.records import long_values, retopic
+from recordflow.operators.sizing import broadcast_if_small
 from recordflow.schema import POSITION, RECORD_COLUMNS
 from recordflow.sinks.text import write_lines
 from recordflow.streaming.runner import BATCH, batch_path, read_batches, start, write_batch
@@ -201,11 +202,17 @@ def start_table_join(
         batch = batch.persist()
         new_orders = batch.where(F.col("_side") == "order").drop("_side")
         new_addresses = batch.where(F.col("_side") == "address").drop("_side").where(F.col("key").isNotNull())
+        # Only the keys of this batch's orders need address state: earlier
+        # state is cut to them before it is shuffled, so a batch's cost follows
+        # its own orders, not everything seen so far.
+        order_keys = broadcast_if_small(
+            new_orders.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select("key").distinct()
+        )
         if live:
             earlier = _read_or_empty(
                 spark, f"{root}/table",
                 "key string, value string, timestamp timestamp, partition int, offset bigint",
-            ).where(F.col(BATCH) < batch_id)
+            ).where(F.col(BATCH) < batch_id).join(order_keys, "key", "left_semi")
             state = earlier.groupBy("key").agg(
                 F.max(F.struct(BATCH, "timestamp", "partition", "offset", "value")).alias("_s")
             ).select("key", *[F.col(f"_s.{c}").alias(c) for c in ("value", "timestamp", "partition", "offset")])
@@ -217,6 +224,7 @@ def start_table_join(
         else:
             write_batch(new_addresses, f"{root}/addresses", batch_id)
             history = read_batches(spark, f"{root}/addresses", batch_id).drop(BATCH)
+            history = history.join(order_keys, "key", "left_semi")
             joined = joins.table_join(new_orders, history, bucket_micros=bucket_micros)
         write_batch(joined, f"{root}/order_join", batch_id)
         batch.unpersist()
