@@ -146,13 +146,17 @@ def start_line_source(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        # Positions of the files read in this batch only; other files' state is not touched.
+        files = broadcast_if_small(batch.select("filename").distinct())
         state = _read_or_empty(spark, f"{root}/state", "filename string, position bigint, stopped boolean")
-        state = state.where(F.col(BATCH) < batch_id)
+        state = state.where(F.col(BATCH) < batch_id).join(files, "filename", "left_semi")
         known = state.groupBy("filename").agg(
             F.max("position").alias("position"), F.max(F.col("stopped").cast("int")).alias("_stopped")
         )
         stopped = known.where(F.col("_stopped") > 0).select("filename")
-        positions = start_positions.unionByName(known.select("filename", "position")).groupBy("filename").agg(
+        positions = start_positions.join(files, "filename", "left_semi").unionByName(
+            known.select("filename", "position")
+        ).groupBy("filename").agg(
             F.max("position").alias("position")
         )
         live = batch.join(stopped, "filename", "left_anti")
