@@ -24,11 +24,11 @@ def latest_address_by_key(spark: SparkSession, base: str) -> DataFrame:
 def compact_changelog(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Compact the address topics as log compaction would, and store the result.
 
-    The compacted table replaces any previous compaction at ``target``.
+    The compaction becomes the current version of the table at ``target``,
+    replacing the previous one (which stays on storage until expired).
     """
     target = target or work_dir(spark, "compacted_address_log")
-    replace_table(changelog.compact(_addresses(spark, base)), target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(replace_table(changelog.compact(_addresses(spark, base)), target))
 
 
 def address_history(spark: SparkSession, base: str) -> DataFrame:

@@ -104,7 +104,7 @@ def consumer_log_job(
     lines = read.select(
         "topic", "partition", "offset", "key", "value", "timestamp", audit_line().alias("line")
     )
-    lines.write.mode("overwrite").parquet(out)
+    lines.write.parquet(out)
     _commit(read, target, group_id)
     return spark.read.parquet(out)
 
@@ -125,7 +125,7 @@ def worker_pool_consumer_job(
     handed = map_values(read.select("partition", "offset", "value"), action, parallelism=parallelism)
     run = work_dir(spark, "run").rsplit("/", 1)[-1]
     out = os.path.join(target, "results", run)
-    handed.write.mode("overwrite").parquet(out)
+    handed.write.parquet(out)
     _commit(read, target, group_id)
     return spark.read.parquet(out)
 
@@ -156,7 +156,7 @@ def multi_reader_consumer_job(
     out_df = scanned.select(worker.alias("worker"), "partition", "offset", "value", "previous_offset")
     run = work_dir(spark, "run").rsplit("/", 1)[-1]
     out = os.path.join(target, "results", run)
-    out_df.write.mode("overwrite").parquet(out)
+    out_df.write.parquet(out)
     _commit(read, target, group_id)
     return spark.read.parquet(out)
 

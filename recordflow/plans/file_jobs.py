@@ -21,7 +21,7 @@ from recordflow.config import work_dir
 from recordflow.operators import lines
 from recordflow.plans.common import topic_records
 from recordflow.schema import SOURCE_POSITION_SCHEMA
-from recordflow.sinks.tables import append_table, read_if_present, read_output, replace_table
+from recordflow.sinks.tables import append_table, read_if_present, read_output
 from recordflow.sinks.text import write_lines
 from recordflow.sources.records import read_snapshots, read_source_positions
 
@@ -69,7 +69,7 @@ def file_source_job(
     target = target or work_dir(spark, "file_source")
     emitted, invalid, new_positions = _ingest(spark, base, target, files, topic)
     out = _run_dir(spark, target, "records")
-    emitted.write.mode("overwrite").parquet(out)
+    emitted.write.parquet(out)
     append_table(invalid, os.path.join(target, "quarantine"))
     append_table(new_positions, os.path.join(target, "positions"))
     return spark.read.parquet(out)
@@ -94,8 +94,8 @@ def file_source_replay(spark: SparkSession, base: str, target: str | None = None
     plan = lines.replay_plan(snaps, start).checkpoint(eager=True)
     emitted, final = lines.replay(snaps, start, plan=plan)
     stopped = plan.where(~F.col("valid")).groupBy("filename").agg(F.min("read_at").alias("stopped_at"))
-    replace_table(stopped, os.path.join(target, "stopped_files"))
-    replace_table(final, os.path.join(target, "positions"))
+    append_table(stopped, os.path.join(target, "stopped_files"))
+    append_table(final, os.path.join(target, "positions"))
     return emitted
 
 
@@ -140,7 +140,7 @@ def file_relay_job(
     target = target or work_dir(spark, "file_relay")
     emitted, invalid, new_positions = _ingest(spark, base, target, files, topic)
     records_dir = _run_dir(spark, target, "records")
-    emitted.write.mode("overwrite").parquet(records_dir)
+    emitted.write.parquet(records_dir)
     append_table(invalid, os.path.join(target, "quarantine"))
     records = spark.read.parquet(records_dir)
     write_lines(records, _run_dir(spark, target, "files"), order=("filename", "position"))

@@ -44,8 +44,8 @@ def order_join_global(spark: SparkSession, base: str) -> DataFrame:
 def order_join_unmatched(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Orders the as-of join drops, with the reason, written to a quarantine table."""
     target = target or work_dir(spark, "unmatched_orders")
-    replace_table(joins.table_join_unmatched(order_rows(spark, base), address_rows(spark, base, "address")), target)
-    return spark.read.parquet(target)
+    unmatched = joins.table_join_unmatched(order_rows(spark, base), address_rows(spark, base, "address"))
+    return spark.read.parquet(replace_table(unmatched, target))
 
 
 def asof_vs_current_diff(spark: SparkSession, base: str) -> DataFrame:

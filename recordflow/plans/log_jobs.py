@@ -90,15 +90,13 @@ def records_for_key(spark: SparkSession, base: str, key: str = "cust-0000000042"
 def dedupe_redelivered_records(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """One row per record with its delivery count, stored as a table."""
     target = target or work_dir(spark, "deduplicated_records")
-    replace_table(with_deliveries(logs(spark, base)), target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(replace_table(with_deliveries(logs(spark, base)), target))
 
 
 def read_positions(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Next offset per partition after reading everything; stored for a later run."""
     target = target or work_dir(spark, "read_positions")
-    replace_table(next_offsets(logs(spark, base)), target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(replace_table(next_offsets(logs(spark, base)), target))
 
 
 def topic_admin_listing(spark: SparkSession, base: str) -> DataFrame:
@@ -148,8 +146,7 @@ def validate_records(
     rejected = checked.where(F.size("reasons") > 0).select(
         *RECORD_COLUMNS, F.explode("reasons").alias("reason")
     )
-    replace_table(rejected, quarantine)
-    return spark.read.parquet(quarantine).select(*POSITION, "reason").distinct()
+    return spark.read.parquet(replace_table(rejected, quarantine)).select(*POSITION, "reason").distinct()
 
 
 def repartition_key_movement(spark: SparkSession, base: str) -> DataFrame:

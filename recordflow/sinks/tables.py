@@ -2,17 +2,67 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing what was there."""
-    writer = df.write.mode("overwrite")
+VERSION = "version"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a completed Spark write has left its success marker in ``path``."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")))
+
+
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as the new current version of the table at ``path``; return its folder.
+
+    Every call writes a new folder ``path/version=<time>-<id>``, and the
+    newest complete one is the table (``current_version``). Earlier versions
+    stay where they are: nothing under ``path`` is removed, so a reader of
+    the previous version is never cut off and expiring old versions is left
+    to the owner of ``path``.
+    """
+    stamp = f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
+    folder = f"{path.rstrip('/')}/{VERSION}={stamp}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(folder)
+    return folder
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete version of the table at ``path``, or None."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    names = sorted(
+        (st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()),
+        reverse=True,
+    )
+    for name in names:
+        folder = f"{path.rstrip('/')}/{name}"
+        if name.startswith(f"{VERSION}=") and is_committed(spark, folder):
+            return folder
+    return None
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of the table at ``path``, or None when there is none."""
+    folder = current_version(spark, path)
+    return None if folder is None else spark.read.parquet(folder)
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

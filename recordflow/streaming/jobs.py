@@ -14,6 +14,7 @@ from recordflow.operators.processing import RecordProcessor, process_records
 from recordflow.operators.records import long_values, retopic
 from recordflow.operators.sizing import broadcast_if_small
 from recordflow.schema import POSITION, RECORD_COLUMNS
+from recordflow.sinks.tables import is_committed
 from recordflow.sinks.text import write_lines
 from recordflow.streaming.runner import BATCH, batch_path, read_batches, start, write_batch
 
@@ -115,7 +116,9 @@ def start_text_export(stream: DataFrame, root: str, checkpoint: str, *, trigger:
     def export(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         kept = batch.where(F.col("value").isNotNull())
-        write_lines(kept, batch_path(f"{root}/files", batch_id), mode="overwrite")
+        files = batch_path(f"{root}/files", batch_id)
+        if not is_committed(batch.sparkSession, files):
+            write_lines(kept, files)
         write_batch(kept.select("partition", "offset", F.col("value").alias("line")), f"{root}/written", batch_id)
         write_batch(batch.where(F.col("value").isNull()).select(*POSITION, "key"), f"{root}/rejects", batch_id)
         batch.unpersist()

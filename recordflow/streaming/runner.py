@@ -7,6 +7,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from recordflow.sinks.tables import is_committed
+
 BATCH = "batch_id"
 
 
@@ -44,9 +46,19 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{BATCH}={batch_id}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one batch's rows under ``root``, replacing a retried batch's rows."""
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+def write_batch(df: DataFrame, root: str, batch_id: int, *, fmt: str = "parquet", **options: str) -> None:
+    """Write one batch's rows under ``root`` exactly once.
+
+    A streaming query replays a batch with the same id and input after a
+    failure. When that batch's folder already holds a completed write (its
+    success marker), the retry writes nothing; otherwise the rows are added
+    to the folder, which a failed attempt leaves without visible files.
+    Nothing is ever removed.
+    """
+    path = batch_path(root, batch_id)
+    if is_committed(df.sparkSession, path):
+        return
+    df.write.mode("append").format(fmt).options(**options).save(path)
 
 
 def read_batches(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from recordflow.operators import profiling
 from recordflow.plans import consumer_jobs as cj
 from recordflow.plans import log_jobs as lj
+from recordflow.sinks.tables import current_version, read_current, replace_table
 from tests.oracle import assert_same, duck
 
 SCALES = ["medium", "odd"]
@@ -219,8 +220,9 @@ def test_validate_records_writes_clean_and_quarantine(spark, odd):
     folder = tempfile.mkdtemp(prefix="validate-")
     clean, quarantine = os.path.join(folder, "clean"), os.path.join(folder, "quarantine")
     rejected = lj.validate_records(spark, odd, clean=clean, quarantine=quarantine)
-    assert glob.glob(os.path.join(clean, "*.parquet")) and glob.glob(os.path.join(quarantine, "*.parquet"))
-    kept = spark.read.parquet(clean)
+    assert glob.glob(os.path.join(clean, "version=*", "*.parquet"))
+    assert glob.glob(os.path.join(quarantine, "version=*", "*.parquet"))
+    kept = read_current(spark, clean)
     bad = rejected.select("topic", "partition", "offset").distinct()
     assert kept.join(bad, ["topic", "partition", "offset"]).count() == 0
     assert kept.where(F.col("timestamp").isNull()).count() == 0
@@ -260,3 +262,13 @@ def test_consumer_jobs_resume_without_repeats(spark, medium, job):
     output = "lines" if job is cj.consumer_log_job else "results"
     shutil.copytree(os.path.join(target, output), os.path.join(stopped, output))
     assert job(spark, medium, stopped).count() == 0
+
+
+def test_replacing_a_table_keeps_the_earlier_version(spark, tmp_path):
+    target = str(tmp_path / "table")
+    assert current_version(spark, target) is None
+    first = replace_table(spark.createDataFrame([(1,)], "n int"), target)
+    second = replace_table(spark.createDataFrame([(2,), (3,)], "n int"), target)
+    assert current_version(spark, target) == second
+    assert sorted(r.n for r in read_current(spark, target).collect()) == [2, 3]
+    assert [r.n for r in spark.read.parquet(first).collect()] == [1]
