@@ -26,13 +26,16 @@ def distinct_records(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
 
 
 def with_deliveries(df: DataFrame) -> DataFrame:
-    """One row per position with ``deliveries``, the number of rows delivered for it."""
-    return df.groupBy(*POSITION).agg(
-        F.first("key").alias("key"),
-        F.first("value").alias("value"),
-        F.first("timestamp").alias("timestamp"),
-        F.count(F.lit(1)).cast("int").alias("deliveries"),
-    ).select(*RECORD_COLUMNS, "deliveries")
+    """One row per position with ``deliveries``, the number of rows delivered for it.
+
+    Repeated deliveries of a position are exact copies, so grouping by every
+    record column groups by position. Grouping keys, unlike picking one
+    string per group, let Spark aggregate by hash (map-side first) instead
+    of sorting every row.
+    """
+    return df.groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).cast("int").alias("deliveries")).select(
+        *RECORD_COLUMNS, "deliveries"
+    )
 
 
 def filter_records(df: DataFrame, predicate: Column) -> DataFrame:

@@ -129,24 +129,39 @@ def routing_mismatch_check(spark: SparkSession, base: str) -> DataFrame:
     return profiling.routing_mismatches(read_catalog(spark, base), records(spark, base, ["key"]))
 
 
-def validate_records(
-    spark: SparkSession, base: str, clean: str | None = None, quarantine: str | None = None
-) -> DataFrame:
+def validate_records(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Check records against the catalog and the log rules; split clean and rejected.
 
-    Clean records go to ``clean``, rejected ones with their reasons to
-    ``quarantine``; the rejected (topic, partition, offset, reason) rows are
-    returned.
+    One pass over the logs writes a new version of the table at ``target``,
+    partitioned by ``outcome``: ``clean`` holds the valid records unchanged,
+    ``quarantine`` the rejected rows with the array of their ``reasons``
+    (read them with ``clean_records`` and ``quarantined_records``). The
+    rejected (topic, partition, offset, reason) rows are returned.
     """
     checked = profiling.record_problems(read_catalog(spark, base), logs(spark, base))
-    checked = checked.checkpoint(eager=True)
-    clean = clean or work_dir(spark, "valid_records")
-    quarantine = quarantine or work_dir(spark, "rejected_records")
-    replace_table(checked.where(F.size("reasons") == 0).select(*RECORD_COLUMNS), clean)
-    rejected = checked.where(F.size("reasons") > 0).select(
-        *RECORD_COLUMNS, F.explode("reasons").alias("reason")
+    valid = F.size("reasons") == 0
+    table = checked.select(
+        *RECORD_COLUMNS,
+        F.when(~valid, F.col("reasons")).alias("reasons"),
+        F.when(valid, F.lit(CLEAN)).otherwise(F.lit(QUARANTINE)).alias("outcome"),
     )
-    return spark.read.parquet(replace_table(rejected, quarantine)).select(*POSITION, "reason").distinct()
+    version = replace_table(table, target or work_dir(spark, "validated_records"), partition_by=["outcome"])
+    return quarantined_records(spark, version).select(*POSITION, F.explode("reasons").alias("reason")).distinct()
+
+
+CLEAN, QUARANTINE = "clean", "quarantine"
+
+
+def clean_records(spark: SparkSession, version: str) -> DataFrame:
+    """The valid records of a validation output folder, unchanged."""
+    out = spark.read.parquet(version)
+    return out.where(F.col("outcome") == CLEAN).select(*RECORD_COLUMNS)
+
+
+def quarantined_records(spark: SparkSession, version: str) -> DataFrame:
+    """The rejected rows of a validation output folder with their ``reasons``."""
+    out = spark.read.parquet(version)
+    return out.where(F.col("outcome") == QUARANTINE).select(*RECORD_COLUMNS, "reasons")
 
 
 def repartition_key_movement(spark: SparkSession, base: str) -> DataFrame:

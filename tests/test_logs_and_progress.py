@@ -212,20 +212,44 @@ def test_heavy_keys_with_few_counters_keeps_error_bound(spark, medium):
         assert exact[(t, k)] - totals[t] / 41 <= est <= exact[(t, k)]
 
 
-def test_validate_records_writes_clean_and_quarantine(spark, odd):
-    import glob
-    import os
-    import tempfile
-
-    folder = tempfile.mkdtemp(prefix="validate-")
-    clean, quarantine = os.path.join(folder, "clean"), os.path.join(folder, "quarantine")
-    rejected = lj.validate_records(spark, odd, clean=clean, quarantine=quarantine)
-    assert glob.glob(os.path.join(clean, "version=*", "*.parquet"))
-    assert glob.glob(os.path.join(quarantine, "version=*", "*.parquet"))
-    kept = read_current(spark, clean)
-    bad = rejected.select("topic", "partition", "offset").distinct()
-    assert kept.join(bad, ["topic", "partition", "offset"]).count() == 0
-    assert kept.where(F.col("timestamp").isNull()).count() == 0
+def test_validate_records_writes_clean_and_quarantine(spark, tmp_path):
+    import datetime as dt
+
+    from recordflow.schema import CATALOG_SCHEMA, RECORD_SCHEMA
+
+    base = str(tmp_path / "tables")
+    ts = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    created = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up catalog and records: one clean record delivered twice, one row per rule broken.
+    spark.createDataFrame(
+        [("t", 2, "delete", created)], CATALOG_SCHEMA
+    ).write.parquet(f"{base}/topic_catalog.parquet")
+    rows = [
+        ("k", "ok", "t", 0, 1, ts), ("k", "ok", "t", 0, 1, ts),
+        ("k", "x", "nope", 0, 1, ts),
+        ("k", "x", "t", 2, 1, ts), ("k", "x", "t", None, 1, ts), ("k", "x", "t", -1, 2, ts),
+        ("k", "x", "t", 1, -5, ts), ("k", "x", "t", 1, None, ts),
+        ("k", "x", "t", 1, 7, None),
+        ("k", "a", "t", 1, 9, ts), ("k", "b", "t", 1, 9, ts),
+    ]
+    spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(f"{base}/topic_log.parquet")
+    for name in ("order_log", "address_log"):
+        spark.createDataFrame([], RECORD_SCHEMA).write.parquet(f"{base}/{name}.parquet")
+
+    target = str(tmp_path / "validated")
+    got = {tuple(r) for r in lj.validate_records(spark, base, target).collect()}
+    assert got == {
+        ("nope", 0, 1, "unknown_topic"),
+        ("t", 2, 1, "bad_partition"), ("t", None, 1, "bad_partition"), ("t", -1, 2, "bad_partition"),
+        ("t", 1, -5, "bad_offset"), ("t", 1, None, "bad_offset"),
+        ("t", 1, 7, "null_timestamp"),
+        ("t", 1, 9, "conflict"),
+    }
+    version = current_version(spark, target)
+    kept = [tuple(r) for r in lj.clean_records(spark, version).collect()]
+    assert kept == [("k", "ok", "t", 0, 1, ts.replace(tzinfo=None))]
+    bad_rows = lj.quarantined_records(spark, version)
+    assert bad_rows.count() == 9 and bad_rows.where(F.size("reasons") == 0).count() == 0
 
 
 def test_vectorized_hash_equals_sql_expression(spark, medium):
