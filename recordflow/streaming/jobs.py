@@ -212,9 +212,10 @@ def start_table_join(
         # Only the keys of this batch's orders need address state: earlier
         # state is cut to them before it is shuffled, so a batch's cost follows
         # its own orders, not everything seen so far.
-        order_keys = broadcast_if_small(
-            new_orders.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select("key").distinct()
-        )
+        # The batch's key set is kept for the step and measured before it is broadcast.
+        keys = new_orders.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select("key").distinct()
+        keys = keys.persist()
+        order_keys = broadcast_if_small(keys)
         if live:
             earlier = _read_or_empty(
                 spark, f"{root}/table",
@@ -234,6 +235,7 @@ def start_table_join(
             history = history.join(order_keys, "key", "left_semi")
             joined = joins.table_join(new_orders, history, bucket_micros=bucket_micros)
         write_batch(joined, f"{root}/order_join", batch_id)
+        keys.unpersist()
         batch.unpersist()
 
     return start(tagged_union(orders, addresses), checkpoint, foreach_batch=step, trigger=trigger)
