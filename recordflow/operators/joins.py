@@ -247,45 +247,78 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def lookup_join(
-    stream: DataFrame,
+def prepare_lookup(
     table: DataFrame,
-    lookup_key: Column,
     *,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     table_key: str = "key",
 ) -> DataFrame:
-    """Inner-join ``stream`` to a current ``table`` (one row per ``table_key``).
+    """A current ``table`` (one row per ``table_key``) made ready for ``lookup_join``.
 
-    The table is computed once (checkpointed) and measured; it is broadcast
-    to every task only when it has at most ``max_broadcast_rows`` rows and
-    ``max_broadcast_bytes`` estimated bytes, and joined by a shuffle
-    otherwise (where adaptive execution splits hot keys).
-    Table columns other than the key come back prefixed with ``table_``.
+    The table is computed once (checkpointed) and measured; it is marked for
+    broadcast to every task only when it has at most ``max_broadcast_rows``
+    rows and ``max_broadcast_bytes`` estimated bytes, and is joined by a
+    shuffle otherwise (where adaptive execution splits hot keys). Table
+    columns other than the key are prefixed with ``table_``.
     """
     fixed = materialize(table)
     renamed = fixed.select(
         F.col(table_key).alias("_lookup"),
         *[F.col(c).alias(f"table_{c}") for c in fixed.columns if c != table_key],
     )
-    renamed = broadcast_if_small(renamed, max_broadcast_rows, max_bytes=max_broadcast_bytes)
-    return stream.join(renamed, lookup_key == F.col("_lookup"), "inner").drop("_lookup")
+    return broadcast_if_small(renamed, max_broadcast_rows, max_bytes=max_broadcast_bytes)
+
+
+def lookup_join(
+    stream: DataFrame,
+    table: DataFrame,
+    lookup_key: Column,
+    *,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    table_key: str = "key",
+    prepared: DataFrame | None = None,
+) -> DataFrame:
+    """Inner-join ``stream`` to a current ``table`` (one row per ``table_key``) on ``lookup_key``.
+
+    ``prepared`` is ``prepare_lookup(table)`` when already built (the table
+    is then not read again). Table columns other than the key come back
+    prefixed with ``table_``.
+    """
+    if prepared is None:
+        prepared = prepare_lookup(
+            table, max_broadcast_rows=max_broadcast_rows, max_broadcast_bytes=max_broadcast_bytes,
+            table_key=table_key,
+        )
+    return stream.join(prepared, lookup_key == F.col("_lookup"), "inner").drop("_lookup")
+
+
+def current_addresses(addresses: DataFrame) -> DataFrame:
+    """The current (key, value) of every live key of an address changelog."""
+    return latest_by_key(addresses.where(F.col("key").isNotNull())).select("key", "value")
 
 
 def global_join(
     orders: DataFrame,
-    addresses: DataFrame,
+    addresses: DataFrame | None,
     *,
     key_selector: Column | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     topic: str = "order_join",
+    prepared: DataFrame | None = None,
 ) -> DataFrame:
-    """Enrich orders with their key's *current* address from the whole table."""
-    table = latest_by_key(addresses.where(F.col("key").isNotNull())).select("key", "value")
+    """Enrich orders with their key's *current* address from the whole table.
+
+    ``prepared`` is ``prepare_lookup(current_addresses(addresses))`` when it
+    has been built already, e.g. by an earlier batch of a stream while the
+    table did not change; ``addresses`` is then not read.
+    """
     probe = orders.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     selector = key_selector if key_selector is not None else F.col("key")
-    joined = lookup_join(probe, table, selector, max_broadcast_rows=max_broadcast_rows)
+    if prepared is None:
+        prepared = prepare_lookup(current_addresses(addresses), max_broadcast_rows=max_broadcast_rows)
+    joined = lookup_join(probe, None, selector, prepared=prepared)
     return joined.select(
         "key",
         send_to(F.col("value"), F.col("table_value")).alias("value"),

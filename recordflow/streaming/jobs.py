@@ -245,15 +245,26 @@ def start_global_join(
     orders: DataFrame, load_table: Callable[[], DataFrame], root: str, checkpoint: str, *,
     trigger: Trigger = None, max_broadcast_rows: int = 2_000_000,
 ) -> StreamingQuery:
-    """Join each batch of orders to the current state of a table reloaded per batch.
+    """Join each batch of orders to the current state of a table that is reloaded as it changes.
 
     ``load_table()`` returns the changelog rows of the table (key, value,
     timestamp, partition, offset); it is reduced to the current row per key
-    and fully loaded before the batch's orders are joined.
+    and fully loaded before the batch's orders are joined. Before each batch
+    the table's input files are listed: when they are the ones the current
+    state was built from, that state is reused, otherwise it is rebuilt, so
+    a quiet table is not reduced again for every batch.
     """
+    built: dict[str, object] = {}
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        joined = joins.global_join(batch, load_table(), max_broadcast_rows=max_broadcast_rows)
+        rows = load_table()
+        files = tuple(sorted(rows.inputFiles()))
+        if built.get("files") != files:
+            built["table"] = joins.prepare_lookup(
+                joins.current_addresses(rows), max_broadcast_rows=max_broadcast_rows
+            )
+            built["files"] = files
+        joined = joins.global_join(batch, None, prepared=built["table"])
         write_batch(joined, f"{root}/order_join", batch_id)
 
     return start(unique_records(orders), checkpoint, foreach_batch=step, trigger=trigger)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 import tempfile
@@ -128,3 +129,32 @@ def test_live_arrival_differs_only_for_late_orders(spark, medium, sliced):
     assert {(r.order_partition, r.order_offset): r.value for r in one_batch} == exact
     live = _result(sj.order_join_table_live_arrival, spark, sliced, maxFilesPerTrigger="1").collect()
     assert len(live) >= 0.9 * len(exact)
+
+
+def test_global_join_rebuilds_the_table_only_when_its_files_change(spark, medium, sliced):
+    from recordflow.operators import joins
+    from recordflow.sources.records import read_record_stream, read_records
+    from recordflow.streaming import jobs
+    from recordflow.streaming.runner import run_to_end
+
+    order_files = sorted(glob.glob(os.path.join(sliced, "order_log.parquet", "*.parquet")))
+    address_files = sorted(glob.glob(os.path.join(sliced, "address_log.parquet", "*.parquet")))
+    early, late = address_files[:1], address_files
+    calls = []
+
+    def load_table():
+        calls.append(1)
+        paths = early if len(calls) <= 2 else late
+        return read_records(spark, paths, topics=["address_v2"])
+
+    target = tempfile.mkdtemp(prefix="global-")
+    orders = read_record_stream(spark, os.path.join(sliced, "order_log.parquet"), maxFilesPerTrigger="1")
+    run_to_end(jobs.start_global_join(orders, load_table, target, f"{target}/checkpoint"))
+    got = rows(spark.read.parquet(f"{target}/order_join").drop("batch_id").collect())
+
+    def batch_result(files, table_paths):
+        batch_orders = read_records(spark, files).distinct()
+        return joins.global_join(batch_orders, read_records(spark, table_paths, topics=["address_v2"])).collect()
+
+    want = rows(batch_result(order_files[:2], early) + batch_result(order_files[2:], late))
+    assert len(calls) == len(order_files) and got == want
