@@ -103,6 +103,7 @@ def bucketed_scan(
     next_value: Mapping[str, Column] | None = None,
     group_max: Mapping[str, Column] | None = None,
     group_min: Mapping[str, Column] | None = None,
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """Add scan results to every row of ``df``.
 
@@ -115,7 +116,15 @@ def bucketed_scan(
     - ``rank``: 1-based position of the row within its group.
     - ``next_value[name]``: the expression on the next row of the group.
     - ``group_max[name]`` / ``group_min[name]``: over the whole group.
+
+    With ``drop_repeats``, ``df`` may hold exact copies of a row (repeated
+    deliveries, equal in the order columns); only the first of each is
+    returned. Maxima and minima do not change with copies, so no separate
+    de-duplication shuffle is needed; ``rank`` and ``next_value`` would, and
+    cannot be combined with it.
     """
+    if drop_repeats and (rank is not None or next_value):
+        raise ValueError("drop_repeats works with max_before, group_max and group_min only")
     max_before = dict(max_before or {})
     next_value = dict(next_value or {})
     group_max = dict(group_max or {})
@@ -131,6 +140,8 @@ def bucketed_scan(
     for i, (name, expr) in enumerate(max_before.items()):
         d = d.withColumn(f"_in_max{i}", F.max(expr).over(before))
         summary_aggs.append(F.max(expr).alias(f"_s_max{i}"))
+    if drop_repeats:
+        d = d.withColumn("_in_prev", F.lag(order_struct).over(inner))
     if rank is not None:
         d = d.withColumn("_in_rank", F.row_number().over(inner))
         summary_aggs.append(F.count(F.lit(1)).alias("_s_n"))
@@ -159,6 +170,8 @@ def bucketed_scan(
         carry_cols.append(F.min(f"_s_gmin{i}").over(whole).alias(f"_c_gmin{i}"))
     carry = summary.select(*carry_cols)
 
+    if drop_repeats:
+        d = d.where(~F.coalesce(F.col("_in_prev") == order_struct, F.lit(False)))
     out = d.join(carry, on=keys, how="left")
     for i, name in enumerate(max_before):
         out = out.withColumn(name, F.greatest(F.col(f"_in_max{i}"), F.col(f"_c_max{i}")))

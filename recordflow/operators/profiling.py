@@ -82,13 +82,18 @@ def offset_continuity(rows: DataFrame) -> DataFrame:
 
 
 def late_records(records: DataFrame, offset_bucket: int = OFFSET_BUCKET) -> DataFrame:
-    """Records older than some earlier record of their partition, and by how much."""
+    """Records older than some earlier record of their partition, and by how much.
+
+    ``records`` may hold repeated deliveries: each position is reported once,
+    and the scan drops the copies itself instead of shuffling for them first.
+    """
     scanned = bucketed_scan(
         records.select(*POSITION, "timestamp"),
         ["topic", "partition"],
         ["offset"],
         number_bucket(F.col("offset"), offset_bucket),
         max_before={"prior_max": F.col("timestamp")},
+        drop_repeats=True,
     )
     return scanned.where(F.col("timestamp") < F.col("prior_max")).select(
         *POSITION,

@@ -111,7 +111,7 @@ def offset_continuity_check(spark: SparkSession, base: str) -> DataFrame:
 
 def late_record_report(spark: SparkSession, base: str) -> DataFrame:
     """Records older than an earlier record of their partition."""
-    return profiling.late_records(records(spark, base, ["timestamp"]))
+    return profiling.late_records(logs(spark, base))
 
 
 def partition_skew_report(spark: SparkSession, base: str) -> DataFrame:

@@ -48,9 +48,12 @@ def test_against_expected_sql(spark, scale, job, sql, request):
     assert_same(job(spark, base), base, sql)
 
 
-def test_late_records_small_offset_buckets(spark, medium):
-    out = profiling.late_records(lj.records(spark, medium), offset_bucket=7)
-    assert assert_same(out, medium, lj.LATE_RECORD_REPORT_SQL) > 0
+@pytest.mark.parametrize("scale", SCALES)
+def test_late_records_small_offset_buckets(spark, scale, request):
+    base = request.getfixturevalue(scale)
+    for source in (lj.records(spark, base), lj.logs(spark, base)):
+        out = profiling.late_records(source, offset_bucket=7)
+        assert assert_same(out, base, lj.LATE_RECORD_REPORT_SQL) > 0
 
 
 def _murmur2(data: bytes) -> int:
