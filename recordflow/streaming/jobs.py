@@ -12,7 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from recordflow.operators import joins, lines
 from recordflow.operators.processing import RecordProcessor, process_records
 from recordflow.operators.records import long_values, retopic
-from recordflow.operators.sizing import broadcast_if_small
+from recordflow.operators.sizing import (
+    DEFAULT_BROADCAST_BYTES,
+    DEFAULT_BROADCAST_ROWS,
+    broadcast_if_small,
+    estimated_size,
+)
 from recordflow.schema import POSITION, RECORD_COLUMNS
 from recordflow.sinks.tables import is_committed
 from recordflow.sinks.text import write_lines
@@ -193,6 +198,7 @@ def tagged_union(orders: DataFrame, addresses: DataFrame) -> DataFrame:
 def start_table_join(
     orders: DataFrame, addresses: DataFrame, root: str, checkpoint: str, *,
     live: bool = False, trigger: Trigger = None, bucket_micros: int = joins.HOUR_MICROS,
+    prune_ratio: float = 4.0,
 ) -> StreamingQuery:
     """The as-of order join on live streams, keeping address state across batches.
 
@@ -201,7 +207,9 @@ def start_table_join(
     meets the latest one at or before its timestamp. With ``live=True`` only
     each key's latest address is kept (``root``/table) and an order meets the
     state at its arrival: addresses of earlier batches count whatever their
-    timestamps, so a late order sees later addresses.
+    timestamps, so a late order sees later addresses. Stored state is cut to
+    the keys of a batch's orders when it holds more than ``prune_ratio`` rows
+    per such key.
     """
     spark = orders.sparkSession
 
@@ -209,18 +217,26 @@ def start_table_join(
         batch = batch.persist()
         new_orders = batch.where(F.col("_side") == "order").drop("_side")
         new_addresses = batch.where(F.col("_side") == "address").drop("_side").where(F.col("key").isNotNull())
-        # Only the keys of this batch's orders need address state: earlier
-        # state is cut to them before it is shuffled, so a batch's cost follows
-        # its own orders, not everything seen so far.
-        # The batch's key set is kept for the step and measured before it is broadcast.
+        # Only the keys of this batch's orders need address state. Once the
+        # stored state holds several rows per key of the batch, it is cut to
+        # those keys before it is shuffled, so a batch's cost follows its own
+        # orders, not everything seen so far; the key set is kept for the step
+        # and measured before it is broadcast.
         keys = new_orders.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select("key").distinct()
         keys = keys.persist()
-        order_keys = broadcast_if_small(keys)
+        key_rows, key_bytes = estimated_size(keys)
+
+        def for_batch_keys(state: DataFrame) -> DataFrame:
+            if state.count() <= prune_ratio * key_rows:
+                return state
+            small = key_rows <= DEFAULT_BROADCAST_ROWS and key_bytes <= DEFAULT_BROADCAST_BYTES
+            return state.join(F.broadcast(keys) if small else keys, "key", "left_semi")
+
         if live:
-            earlier = _read_or_empty(
+            earlier = for_batch_keys(_read_or_empty(
                 spark, f"{root}/table",
                 "key string, value string, timestamp timestamp, partition int, offset bigint",
-            ).where(F.col(BATCH) < batch_id).join(order_keys, "key", "left_semi")
+            ).where(F.col(BATCH) < batch_id))
             state = earlier.groupBy("key").agg(
                 F.max(F.struct(BATCH, "timestamp", "partition", "offset", "value")).alias("_s")
             ).select("key", *[F.col(f"_s.{c}").alias(c) for c in ("value", "timestamp", "partition", "offset")])
@@ -232,7 +248,7 @@ def start_table_join(
         else:
             write_batch(new_addresses, f"{root}/addresses", batch_id)
             history = read_batches(spark, f"{root}/addresses", batch_id).drop(BATCH)
-            history = history.join(order_keys, "key", "left_semi")
+            history = for_batch_keys(history)
             joined = joins.table_join(new_orders, history, bucket_micros=bucket_micros)
         write_batch(joined, f"{root}/order_join", batch_id)
         keys.unpersist()

@@ -158,3 +158,21 @@ def test_global_join_rebuilds_the_table_only_when_its_files_change(spark, medium
 
     want = rows(batch_result(order_files[:2], early) + batch_result(order_files[2:], late))
     assert len(calls) == len(order_files) and got == want
+
+
+@pytest.mark.parametrize("live", [False, True])
+def test_table_join_cut_to_batch_keys_gives_the_same_rows(spark, sliced, live):
+    from recordflow.sources.records import read_record_stream
+    from recordflow.streaming import jobs
+    from recordflow.streaming.runner import run_to_end
+
+    results = []
+    for ratio in (0.0, 1e12):
+        target = tempfile.mkdtemp(prefix="pruned-")
+        orders = read_record_stream(spark, os.path.join(sliced, "order_log.parquet"), maxFilesPerTrigger="1")
+        addresses = read_record_stream(spark, os.path.join(sliced, "address_log.parquet"), maxFilesPerTrigger="1")
+        addresses = addresses.where("topic = 'address'")
+        run_to_end(jobs.start_table_join(orders, addresses, target, f"{target}/checkpoint", live=live,
+                                         prune_ratio=ratio))
+        results.append(rows(spark.read.parquet(f"{target}/order_join").drop("batch_id").collect()))
+    assert results[0] and results[0] == results[1]
