@@ -56,10 +56,13 @@ def offset_continuity(rows: DataFrame) -> DataFrame:
     ``rows`` are the rows as delivered. A conflict is an offset delivered
     with differing content.
     """
-    content = F.struct("key", "value", "timestamp")
-    per_offset = rows.groupBy(*POSITION).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        (~F.min(content).eqNullSafe(F.max(content))).cast("int").alias("_conflict"),
+    # Distinct rows first (hash aggregate over every column, copies combined
+    # map-side), then a narrow aggregate per position: how many rows were
+    # delivered and how many distinct versions exist.
+    per_row = rows.groupBy(*POSITION, "key", "value", "timestamp").agg(F.count(F.lit(1)).alias("_n"))
+    per_offset = per_row.groupBy(*POSITION).agg(
+        F.sum("_n").alias("_rows"),
+        (F.count(F.lit(1)) > 1).cast("int").alias("_conflict"),
     )
     agg = per_offset.groupBy("topic", "partition").agg(
         F.sum("_rows").alias("delivered_rows"),

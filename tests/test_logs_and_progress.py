@@ -299,3 +299,20 @@ def test_replacing_a_table_keeps_the_earlier_version(spark, tmp_path):
     assert current_version(spark, target) == second
     assert sorted(r.n for r in read_current(spark, target).collect()) == [2, 3]
     assert [r.n for r in spark.read.parquet(first).collect()] == [1]
+
+
+def test_offset_continuity_counts_repeats_gaps_and_conflicts(spark):
+    import datetime as dt
+
+    from recordflow.schema import RECORD_SCHEMA
+
+    ts = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    # Made-up rows of one partition: offset 0 twice (copies), 3 in two versions,
+    # 5 once with a NULL key and once with a key; 1, 2 and 4 are missing.
+    rows = [
+        (None, "a", "t", 0, 0, ts), (None, "a", "t", 0, 0, ts),
+        ("k", "b", "t", 0, 3, ts), ("k", "c", "t", 0, 3, ts),
+        (None, "d", "t", 0, 5, ts), ("k", "d", "t", 0, 5, ts),
+    ]
+    got = profiling.offset_continuity(spark.createDataFrame(rows, RECORD_SCHEMA)).collect()
+    assert [tuple(r) for r in got] == [("t", 0, 6, 3, 3, 0, 5, 3, 2)]
