@@ -24,6 +24,7 @@ from recordflow.operators.ordered import (
     with_adaptive_time_bucket,
 )
 from recordflow.operators.records import distinct_records
+from recordflow.operators.sizing import broadcast_if_small
 
 DAY_MICROS = 86_400 * 1_000_000
 
@@ -103,12 +104,16 @@ def history(
     Either way a key with very many versions is split over many tasks.
     """
     rows = distinct_records(df.where(F.col("key").isNotNull()))
-    spread = rows.groupBy("topic", "key").agg(
-        (F.min("partition") != F.max("partition")).alias("_multi")
+    # Keys whose rows span partitions are usually few: their list is written
+    # once, measured, and broadcast when small, so splitting the rows by it
+    # moves no row; a large list is joined by shuffle instead.
+    keyed_rows = df.where(F.col("key").isNotNull())
+    spread = keyed_rows.groupBy("topic", "key").agg(F.min("partition").alias("_lo"), F.max("partition").alias("_hi"))
+    multi_keys = broadcast_if_small(
+        spread.where(F.col("_lo") != F.col("_hi")).select("topic", "key"), materialize=True
     )
-    rows = rows.join(spread, ["topic", "key"])
-    single = rows.where(~F.col("_multi"))
-    multi = rows.where(F.col("_multi"))
+    single = rows.join(multi_keys, ["topic", "key"], "left_anti")
+    multi = rows.join(multi_keys, ["topic", "key"], "left_semi")
     nxt = {"valid_to": F.col("timestamp")}
     by_offset = bucketed_scan(
         single,
