@@ -155,19 +155,32 @@ def routing_mismatches(catalog: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def record_problems(catalog: DataFrame, rows: DataFrame) -> DataFrame:
-    """Rows (distinct content) with the array ``reasons`` of rules they break."""
-    distinct_rows = rows.distinct()
+    """Rows (distinct content) with the array ``reasons`` of rules they break.
+
+    One shuffle by position: within a position the rows are sorted by
+    content, exact copies are dropped by comparing each row with the one
+    before, and the number of distinct versions is the highest dense rank.
+    """
     position_known = F.col("topic").isNotNull() & F.col("partition").isNotNull() & F.col("offset").isNotNull()
     # Rows without a full position cannot conflict; spreading them by a row hash
     # keeps them from gathering in one window partition.
     spread = F.when(position_known, F.lit(0).cast("bigint")).otherwise(
         F.xxhash64("key", "value", "topic", "partition", "offset", "timestamp")
     )
-    versions = F.when(
-        position_known, F.count(F.lit(1)).over(Window.partitionBy(spread, *[F.col(c) for c in POSITION]))
-    ).otherwise(F.lit(1))
+    content = F.struct("key", "value", "timestamp")
+    group = [spread.alias("_spread"), *[F.col(c) for c in POSITION]]
+    in_position = Window.partitionBy("_spread", *POSITION).orderBy("key", "value", "timestamp")
+    whole_position = Window.partitionBy("_spread", *POSITION)
+    distinct_rows = (
+        rows.select(*group, "key", "value", "timestamp")
+        .withColumn("_prev", F.lag(content).over(in_position))
+        .withColumn("_version", F.dense_rank().over(in_position))
+        .withColumn("_versions", F.max("_version").over(whole_position))
+        .where(~F.coalesce(F.col("_prev") == content, F.lit(False)))
+        .drop("_spread", "_prev", "_version")
+    )
     cat = broadcast_if_small(catalog.select("topic", F.col("partition_count").alias("_n")))
-    checked = distinct_rows.join(cat, "topic", "left").withColumn("_versions", versions)
+    checked = distinct_rows.join(cat, "topic", "left")
     reasons = F.array_compact(
         F.array(
             F.when(F.col("_n").isNull(), F.lit("unknown_topic")),
