@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.config import work_dir
-from recordflow.functions.text import longer_than
 from recordflow.operators.processing import RecordProcessor
 from recordflow.schema import RECORD_COLUMNS, SNAPSHOT_SCHEMA
 from recordflow.sources.records import (
