@@ -19,6 +19,14 @@ def _fs_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (none when it does not exist)."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a completed Spark write has left its success marker in ``path``."""
     fs, hpath = _fs_path(spark, path)
@@ -45,14 +53,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The folder of the newest complete version of the table at ``path``, or None."""
-    fs, hpath = _fs_path(spark, path)
-    if not fs.exists(hpath):
-        return None
-    names = sorted(
-        (st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()),
-        reverse=True,
-    )
-    for name in names:
+    for name in sorted(folder_names(spark, path), reverse=True):
         folder = f"{path.rstrip('/')}/{name}"
         if name.startswith(f"{VERSION}=") and is_committed(spark, folder):
             return folder

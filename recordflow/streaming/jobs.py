@@ -21,7 +21,14 @@ from recordflow.operators.sizing import (
 from recordflow.schema import POSITION, RECORD_COLUMNS
 from recordflow.sinks.tables import is_committed
 from recordflow.sinks.text import write_lines
-from recordflow.streaming.runner import BATCH, batch_path, read_batches, start, write_batch
+from recordflow.streaming.runner import (
+    BATCH,
+    batch_path,
+    latest_committed_batch,
+    read_batches,
+    start,
+    write_batch,
+)
 
 Trigger = Mapping[str, object] | None
 
@@ -195,10 +202,33 @@ def tagged_union(orders: DataFrame, addresses: DataFrame) -> DataFrame:
     return unique_records(both)
 
 
+_LIVE_STATE = "key string, value string, timestamp timestamp, partition int, offset bigint"
+
+
+def _live_changes(spark: SparkSession, root: str, before: int) -> DataFrame:
+    """Per-batch table changes of batches below ``before``, from the latest snapshot on."""
+    changes = _read_or_empty(spark, f"{root}/table", _LIVE_STATE).where(F.col(BATCH) < before)
+    snap = latest_committed_batch(spark, f"{root}/table_snapshots", before)
+    if snap is None:
+        return changes
+    table = spark.read.parquet(batch_path(f"{root}/table_snapshots", snap))
+    return changes.where(F.col(BATCH) > snap).unionByName(
+        table.select("key", "value", "timestamp", "partition", "offset", F.col("changed_in").alias(BATCH))
+    )
+
+
+def _latest_change(changes: DataFrame) -> DataFrame:
+    """Each key's change from the latest batch (deletes kept, value NULL), with its batch id."""
+    fields = (BATCH, "timestamp", "partition", "offset", "value")
+    return changes.groupBy("key").agg(F.max(F.struct(*fields)).alias("_s")).select(
+        "key", *[F.col(f"_s.{c}").alias(c) for c in ("value", "timestamp", "partition", "offset", BATCH)]
+    )
+
+
 def start_table_join(
     orders: DataFrame, addresses: DataFrame, root: str, checkpoint: str, *,
     live: bool = False, trigger: Trigger = None, bucket_micros: int = joins.HOUR_MICROS,
-    prune_ratio: float = 4.0,
+    prune_ratio: float = 4.0, snapshot_every: int = 100,
 ) -> StreamingQuery:
     """The as-of order join on live streams, keeping address state across batches.
 
@@ -209,7 +239,10 @@ def start_table_join(
     state at its arrival: addresses of earlier batches count whatever their
     timestamps, so a late order sees later addresses. Stored state is cut to
     the keys of a batch's orders when it holds more than ``prune_ratio`` rows
-    per such key.
+    per such key. In live mode every ``snapshot_every`` batches the whole
+    table is written as a snapshot (``root``/table_snapshots), and later
+    batches read the latest snapshot plus the changes after it instead of
+    every change since the start.
     """
     spark = orders.sparkSession
 
@@ -233,18 +266,16 @@ def start_table_join(
             return state.join(F.broadcast(keys) if small else keys, "key", "left_semi")
 
         if live:
-            earlier = for_batch_keys(_read_or_empty(
-                spark, f"{root}/table",
-                "key string, value string, timestamp timestamp, partition int, offset bigint",
-            ).where(F.col(BATCH) < batch_id))
-            state = earlier.groupBy("key").agg(
-                F.max(F.struct(BATCH, "timestamp", "partition", "offset", "value")).alias("_s")
-            ).select("key", *[F.col(f"_s.{c}").alias(c) for c in ("value", "timestamp", "partition", "offset")])
+            earlier = for_batch_keys(_live_changes(spark, root, batch_id))
+            state = _latest_change(earlier).drop(BATCH)
             joined = joins.table_join(new_orders, new_addresses, initial=state, bucket_micros=bucket_micros)
             latest = new_addresses.groupBy("key").agg(
                 F.max(F.struct("timestamp", "partition", "offset", "value")).alias("_s")
             ).select("key", *[F.col(f"_s.{c}").alias(c) for c in ("value", "timestamp", "partition", "offset")])
             write_batch(latest, f"{root}/table", batch_id)
+            if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
+                whole = _latest_change(_live_changes(spark, root, batch_id + 1))
+                write_batch(whole.withColumnRenamed(BATCH, "changed_in"), f"{root}/table_snapshots", batch_id)
         else:
             write_batch(new_addresses, f"{root}/addresses", batch_id)
             history = read_batches(spark, f"{root}/addresses", batch_id).drop(BATCH)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from recordflow.sinks.tables import is_committed
+from recordflow.sinks.tables import folder_names, is_committed
 
 BATCH = "batch_id"
 
@@ -67,3 +67,15 @@ def read_batches(spark: SparkSession, root: str, upto: int | None = None) -> Dat
     if upto is not None:
         df = df.where(df[BATCH] <= upto)
     return df
+
+
+def latest_committed_batch(spark: SparkSession, root: str, before: int) -> int | None:
+    """The highest batch id below ``before`` whose folder under ``root`` holds a completed write."""
+    ids = sorted(
+        (int(name.split("=", 1)[1]) for name in folder_names(spark, root) if name.startswith(f"{BATCH}=")),
+        reverse=True,
+    )
+    for batch_id in ids:
+        if batch_id < before and is_committed(spark, batch_path(root, batch_id)):
+            return batch_id
+    return None

@@ -176,3 +176,22 @@ def test_table_join_cut_to_batch_keys_gives_the_same_rows(spark, sliced, live):
                                          prune_ratio=ratio))
         results.append(rows(spark.read.parquet(f"{target}/order_join").drop("batch_id").collect()))
     assert results[0] and results[0] == results[1]
+
+
+def test_live_join_reading_snapshots_gives_the_same_rows(spark, sliced):
+    from recordflow.sources.records import read_record_stream
+    from recordflow.streaming import jobs
+    from recordflow.streaming.runner import run_to_end
+
+    results = []
+    for every in (1, 0):
+        target = tempfile.mkdtemp(prefix="snapshots-")
+        orders = read_record_stream(spark, os.path.join(sliced, "order_log.parquet"), maxFilesPerTrigger="1")
+        addresses = read_record_stream(spark, os.path.join(sliced, "address_log.parquet"), maxFilesPerTrigger="1")
+        addresses = addresses.where("topic = 'address'")
+        run_to_end(jobs.start_table_join(orders, addresses, target, f"{target}/checkpoint", live=True,
+                                         snapshot_every=every))
+        results.append(rows(spark.read.parquet(f"{target}/order_join").drop("batch_id").collect()))
+        if every:
+            assert len(glob.glob(os.path.join(target, "table_snapshots", "batch_id=*", "_SUCCESS"))) >= 2
+    assert results[0] and results[0] == results[1]
