@@ -3,29 +3,30 @@
 Jobs that cut lineage, keep streaming checkpoints or write intermediate
 tables put them under the shared folder named by the session's
 ``spark.checkpoint.dir``; on a cluster that folder must be visible to every
-executor, so nothing here falls back to a machine-local temporary folder.
+executor. A session that names none gets a folder under its warehouse, which
+is shared as well, never a machine-local temporary folder.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, or an error if none is set."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder shared by all executors"
-        )
-    return root.rstrip("/")
+    """The shared checkpoint folder of the session, set under its warehouse if it has none."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+    return context.getCheckpointDir().rstrip("/")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

@@ -17,6 +17,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.config import cut_lineage
 from recordflow.operators.changelog import latest_by_key
 from recordflow.operators.ordered import ADAPTIVE_BUCKET, adaptive_time_slices
 from recordflow.operators.sizing import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, broadcast_if_small
@@ -244,7 +245,7 @@ def asof_vs_current(
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
-    return df.checkpoint(eager=True)
+    return cut_lineage(df)
 
 
 def prepare_lookup(

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordflow.config import cut_lineage
+
 # Limits under which a lookup side is copied to every task: rows and estimated bytes.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -52,7 +54,7 @@ def broadcast_if_small(
     adaptive execution still splits hot keys at run time.
     """
     if materialize:
-        df = df.checkpoint(eager=True)
+        df = cut_lineage(df)
     rows, size = estimated_size(df)
     if rows <= max_rows and size <= max_bytes:
         return F.broadcast(df)

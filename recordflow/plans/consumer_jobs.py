@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.config import work_dir
+from recordflow.config import cut_lineage, work_dir
 from recordflow.functions.text import audit_line
 from recordflow.operators import progress
 from recordflow.operators.ordered import bucketed_scan, number_bucket
@@ -98,7 +98,7 @@ def consumer_log_job(
 ) -> DataFrame:
     """Log every unread record of ``topic`` as one line, then commit the new positions."""
     target = target or work_dir(spark, "consumer_log")
-    read = _unread_for_group(spark, base, target, group_id, topic, "lines").checkpoint(eager=True)
+    read = cut_lineage(_unread_for_group(spark, base, target, group_id, topic, "lines"))
     run = work_dir(spark, "run").rsplit("/", 1)[-1]
     out = os.path.join(target, "lines", run)
     lines = read.select(
@@ -121,7 +121,7 @@ def worker_pool_consumer_job(
 ) -> DataFrame:
     """Hand every unread value to ``action`` in parallel, then record progress."""
     target = target or work_dir(spark, "worker_pool")
-    read = _unread_for_group(spark, base, target, group_id, topic, "results").checkpoint(eager=True)
+    read = cut_lineage(_unread_for_group(spark, base, target, group_id, topic, "results"))
     handed = map_values(read.select("partition", "offset", "value"), action, parallelism=parallelism)
     run = work_dir(spark, "run").rsplit("/", 1)[-1]
     out = os.path.join(target, "results", run)
@@ -142,7 +142,7 @@ def multi_reader_consumer_job(
     an offset-range scan, so a large partition is still read by many tasks.
     """
     target = target or work_dir(spark, "multi_reader")
-    read = _unread_for_group(spark, base, target, group_id, topic, "results").checkpoint(eager=True)
+    read = cut_lineage(_unread_for_group(spark, base, target, group_id, topic, "results"))
     scanned = bucketed_scan(
         read.select("topic", "partition", "offset", "value"),
         ["topic", "partition"],

@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.config import work_dir
+from recordflow.config import cut_lineage, work_dir
 from recordflow.operators import lines
 from recordflow.plans.common import topic_records
 from recordflow.schema import SOURCE_POSITION_SCHEMA
@@ -50,7 +50,7 @@ def _run_dir(spark: SparkSession, target: str, name: str) -> str:
 
 def _ingest(spark: SparkSession, base: str, target: str, files: str, topic: str):
     snaps = lines.latest_snapshots(read_snapshots(spark, base).where(lines.glob_filter(files)))
-    snaps = lines.with_stored_positions(snaps, _positions(spark, base, target)).checkpoint(eager=True)
+    snaps = cut_lineage(lines.with_stored_positions(snaps, _positions(spark, base, target)))
     after = F.coalesce(F.col("stored_position"), F.lit(0).cast("bigint"))
     emitted = lines.new_lines(snaps, after, topic)
     invalid = snaps.where(~lines.is_valid_text(F.col("content"))).select("filename", "read_at")
@@ -91,7 +91,7 @@ def file_source_replay(spark: SparkSession, base: str, target: str | None = None
     target = target or work_dir(spark, "file_replay")
     snaps = read_snapshots(spark, base)
     start = read_source_positions(spark, base)
-    plan = lines.replay_plan(snaps, start).checkpoint(eager=True)
+    plan = cut_lineage(lines.replay_plan(snaps, start))
     emitted, final = lines.replay(snaps, start, plan=plan)
     stopped = plan.where(~F.col("valid")).groupBy("filename").agg(F.min("read_at").alias("stopped_at"))
     append_table(stopped, os.path.join(target, "stopped_files"))

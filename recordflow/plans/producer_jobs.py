@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordflow.config import work_dir
+from recordflow.config import cut_lineage, work_dir
 from recordflow.operators import routing
 from recordflow.operators.progress import end_offsets
 from recordflow.plans.common import topic_records
@@ -73,7 +73,7 @@ def producer_pinned_send_job(spark: SparkSession, base: str, target: str | None
     routed = routing.with_partition_count(pending, read_catalog(spark, base))
     partition, error = routing.route_pinned(F.col("partition_count"))
     routed = routed.withColumn("partition", partition).withColumn("error", error).drop("partition_count")
-    routed = routed.checkpoint(eager=True)
+    routed = cut_lineage(routed)
     counts = Observation("sends")
     observed = routed.observe(
         counts,
