@@ -14,5 +14,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     when an executor is lost.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
