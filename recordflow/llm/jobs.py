@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from recordflow.llm import exact_duplicates as exact
 from recordflow.llm import near_duplicates as near
 from recordflow.llm import source_mixing as mixing
+from recordflow.llm import token_files, word_pieces
+from recordflow.llm.tokens import default_tokenizer
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +31,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "source", mixing.word_count("text").alias("words"))
     mixed = mixing.mix_sources(docs, F.col("words"))
     return mixed.select("doc.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as token files in ascending doc_id order, and read back."""
+    read = token_files.encode_to_files(_table(spark, folder, "documents"), default_tokenizer())
+    return read.withColumnRenamed("id", "doc_id")
+
+
+def word_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and word pieces of every document."""
+    return word_pieces.count_word_pieces(_table(spark, folder, "documents"), default_tokenizer())
