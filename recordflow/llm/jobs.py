@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recordflow.llm import exact_duplicates as exact
 from recordflow.llm import near_duplicates as near
 from recordflow.llm import source_mixing as mixing
-from recordflow.llm import token_files, word_pieces
+from recordflow.llm import decontamination, languages, main_text, token_files, word_pieces
 from recordflow.llm.tokens import default_tokenizer
 
 
@@ -42,3 +42,23 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def word_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and word pieces of every document."""
     return word_pieces.count_word_pieces(_table(spark, folder, "documents"), default_tokenizer())
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark text found in a document, up to a few edits."""
+    return decontamination.benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of every document, learned from three quarters of the labelled ones."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = languages.learn_languages(docs.where(~F.col("held_out")), "text", "lang")
+    found = languages.predict_languages(docs, model, keep=["doc_id", "held_out"])
+    return found.select("doc.doc_id", "doc.held_out", "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = main_text.extract_main_text(_table(spark, folder, "pages"), keep=["page_id", "url"])
+    return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))

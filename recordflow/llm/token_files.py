@@ -103,7 +103,7 @@ def read_documents(file) -> Iterator[np.ndarray]:
     file.seek(tables)
     ends = np.frombuffer(file.read(8 * documents), "<u8")
     index = [*np.frombuffer(file.read(8 * blocks), "<u8").tolist(), tables]
-    held, first, at = np.zeros(0, np.uint32), 0, 0
+    held, first, at, begin = np.zeros(0, np.uint32), 0, 0, 0
     for end in ends.tolist():
         parts = [held[begin - first : end - first]]
         while first + len(held) < end:
@@ -113,6 +113,7 @@ def read_documents(file) -> Iterator[np.ndarray]:
             at += 1
             parts.append(held[: end - first])
         yield np.concatenate(parts)
+        begin = end
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:

@@ -41,18 +41,19 @@ class WordEncoder:
         self._leads = np.zeros(max(vocabulary.values()) + 1, bool)
         self._leads[[i for token, i in vocabulary.items() if token[0] in "ĠĊ"]] = True
         self._known: dict[str, bytes] = {}
+        self._first: dict[str, bytes] = {"": b""}
         self._limit = limit
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+    def _ids(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words in one call; the tokens that begin with white space mark where each begins."""
         led = [w if w[0] == "\n" else " " + w for w in words]
-        data = self._whole("".join(led))
+        data = self._ids("".join(led))
         starts = np.flatnonzero(self._leads[np.frombuffer(data, "<u4")])
         if len(starts) != len(words):
-            self._known.update(zip(words, map(self._whole, led)))
+            self._known.update(zip(words, map(self._ids, led)))
             return
         cuts = [*(starts * 4).tolist(), len(data)]
         self._known.update((w, data[a:b]) for w, a, b in zip(words, cuts, cuts[1:]))
@@ -61,20 +62,23 @@ class WordEncoder:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         parts: list[list[str] | str] = []
         new: set[str] = set()
-        if len(self._known) > self._limit:
+        if len(self._known) + len(self._first) > self._limit:
             self._known.clear()
+            self._first = {"": b""}
         for text in texts:
             if _LOOSE_SPACE.search(text) or (self._special and self._special.search(text)):
                 parts.append(text)
                 continue
             first, *words = text.replace("\n", " \n").split(" ")
+            if first not in self._first:
+                self._first[first] = self._ids(first)
             parts.append([first, *words])
             new.update(w for w in words if w not in self._known)
         if new:
             self._learn(list(new))
         known = self._known.__getitem__
         return [
-            self._whole(p) if isinstance(p, str) else self._whole(p[0]) + b"".join(map(known, p[1:])) for p in parts
+            self._ids(p) if isinstance(p, str) else self._first[p[0]] + b"".join(map(known, p[1:])) for p in parts
         ]
 
 
