@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from recordflow.llm.tokens import PerWorker, WordEncoder, read_definition
 
@@ -144,7 +144,7 @@ def format_conversations(
 
     kind = turns.schema["conv_id"].dataType.simpleString()
     fields = [("window", pa.int32()), ("n_repeated", pa.int32()), ("text", pa.string()), ("loss_spans", pa.list_(pa.list_(pa.int32())))]
-    schema = pa.schema([("conv_id", pa.string() if kind == "string" else pa.int32() if kind == "int" else pa.int64()), *fields])
+    schema = pa.schema([("conv_id", to_arrow_type(turns.schema["conv_id"].dataType)), *fields])
     rows = _grouped(turns.select("conv_id", "turn", "role", "text"), "turn", "role", "text")
     return rows.mapInArrow(run, f"conv_id {kind}, window int, n_repeated int, text string, loss_spans array<array<int>>")
 
@@ -185,7 +185,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     kind = formatted.schema["conv_id"].dataType.simpleString()
     schema = pa.schema(
         [
-            ("conv_id", pa.string() if kind == "string" else pa.int32() if kind == "int" else pa.int64()),
+            ("conv_id", to_arrow_type(formatted.schema["conv_id"].dataType)),
             ("n_turns", pa.int64()),
             ("turns_sha256", pa.string()),
             ("loss_chars", pa.int64()),

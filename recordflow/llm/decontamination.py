@@ -8,6 +8,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from recordflow.llm.tokens import PerWorker
 
@@ -145,13 +146,14 @@ def benchmark_matches(
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kinds = [rows.schema["id"].dataType.simpleString(), benchmark.schema[item_column].dataType.simpleString()]
     schema = f"id {kinds[0]}, item {kinds[1]}, edits int"
+    item_type = to_arrow_type(benchmark.schema[item_column].dataType)
     found = docs.sparkSession.createDataFrame([], schema)
     for passages in _blocks(benchmark, item_column, item_text_column, block_chars):
-        found = found.union(rows.mapInArrow(_search(docs, passages, edits), schema))
+        found = found.union(rows.mapInArrow(_search(docs, passages, edits, item_type), schema))
     return found.select(F.col("id").alias(id_column), F.col("item").alias(item_column), "edits")
 
 
-def _search(docs: DataFrame, passages: list[tuple[object, str]], edits: float):
+def _search(docs: DataFrame, passages: list[tuple[object, str]], edits: float, item_type: pa.DataType):
     finder = PerWorker(docs.sparkSession, lambda: PassageFinder(passages, edits))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,9 +165,8 @@ def _search(docs: DataFrame, passages: list[tuple[object, str]], edits: float):
                     items.append(item)
                     distances.append(distance)
             ids = batch.column(0).take(pa.array(places, pa.int64()))
-            kind = pa.array([passages[0][0]]).type
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(items, kind), pa.array(distances, pa.int32())], ["id", "item", "edits"]
+                [ids, pa.array(items, item_type), pa.array(distances, pa.int32())], ["id", "item", "edits"]
             )
 
     return run

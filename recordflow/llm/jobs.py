@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recordflow.llm import exact_duplicates as exact
 from recordflow.llm import near_duplicates as near
 from recordflow.llm import source_mixing as mixing
-from recordflow.llm import decontamination, languages, main_text, token_files, word_pieces
+from recordflow.llm import decontamination, languages, main_text, repeated_passages, token_files, word_pieces
 from recordflow.llm.tokens import default_tokenizer
 
 
@@ -62,3 +62,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     found = main_text.extract_main_text(_table(spark, folder, "pages"), keep=["page_id", "url"])
     return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing every repeated string of 400 bytes takes from each document."""
+    return repeated_passages.remove_repeated_passages(_table(spark, folder, "documents")).drop("kept")

@@ -126,12 +126,14 @@ def best_stretch(scored: list[tuple[float, float]]) -> tuple[int, int]:
 def learn_weights(pages: Iterable[str], rounds: int = 5) -> dict[str, float]:
     """Weights of words (positive) and tags (negative) under which labelled pages give their labelled text.
 
+    Words that are aside count nothing: they are left out wherever they stand.
+
     A page labels itself if it has exactly one ``article`` or ``main``
     element. Where the best stretch is another than the labelled one, the tags
     of the wrong stretch lose weight and those of the right one gain some (a
     structured perceptron).
     """
-    weights = {"word": 1.0, "aside word": -1.0, "tag": -1.0}
+    weights = {"word": 1.0, "aside word": 0.0, "tag": -1.0}
     labelled = [p for p in map(Page, pages) if any(p.labels[label] == 1 for label in LABELS) and any(b[1] for b in p.blocks)]
     for _ in range(rounds):
         wrong = 0
@@ -163,8 +165,11 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", *, keep: list
     themselves, picked by a hash of their html. Null html has no text.
     """
     html = F.col(html_column)
-    labelled = pages.where(html.rlike(r"(?i)<(article|main)\b")).select(html.alias("html"), F.xxhash64(html).alias("place"))
-    sample = labelled.orderBy("place", "html").limit(labelled_pages).collect()
+    place = F.xxhash64(html)
+    labelled = pages.where(html.rlike(r"(?i)<(article|main)\b"))
+    picked = labelled.select(place.alias("place")).distinct().orderBy("place").limit(labelled_pages)
+    last = picked.agg(F.max("place")).first()[0]
+    sample = labelled.where(place <= F.lit(last)).select(html.alias("html")).distinct().orderBy("html").collect()
     weights = learn_weights(row.html for row in sample)
     rows = pages.select(F.struct(*(keep or ["*"])).alias("page"), html.alias("text"))
 

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from recordflow.config import work_dir
 from recordflow.llm.tokens import PerWorker, WordEncoder, read_definition
@@ -135,8 +136,8 @@ def write_token_files(
 
     ``tokenizer`` is the path of a byte-level BPE definition of the tokenizers
     library. Null texts are empty; every document ends with ``end_id``. Rows
-    without an identifier come first, rows that repeat one in the order of
-    their texts.
+    without an identifier come first, rows that repeat one in the order
+    of a hash of their texts.
 
     Returns the list of files in order, also kept as a table under
     ``path``/files: ``file``, ``start`` (ids in all files before it),
@@ -150,7 +151,7 @@ def write_token_files(
     folder = f"{path.rstrip('/')}/tokens"
     kind = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    order = [F.col("id").asc_nulls_first(), F.col("text")]
+    order = [F.col("id").asc_nulls_first(), F.xxhash64("text")]
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +171,7 @@ def write_token_files(
                 writer.finish()
             yield pa.RecordBatch.from_pydict({"file": [name], "n_tokens": [count], "ids": [ids]}, schema)
 
-    id_type = pa.int64() if kind == "bigint" else pa.int32() if kind == "int" else pa.string()
+    id_type = to_arrow_type(docs.schema[id_column].dataType)
     schema = pa.schema([("file", pa.string()), ("n_tokens", pa.int64()), ("ids", pa.list_(id_type))])
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     written = ordered.mapInArrow(write, f"file string, n_tokens long, ids array<{kind}>")

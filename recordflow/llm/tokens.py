@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterable
+from itertools import filterfalse
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -50,7 +51,8 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         """Encode new words in one call; the tokens that begin with white space mark where each begins."""
         led = [w if w[0] == "\n" else " " + w for w in words]
-        data = self._ids("".join(led))
+        found = self._tokenizer.encode_batch_fast(["".join(led)], add_special_tokens=False)[0]
+        data = np.array(found.ids, "<u4").tobytes()
         starts = np.flatnonzero(self._leads[np.frombuffer(data, "<u4")])
         if len(starts) != len(words):
             self._known.update(zip(words, map(self._ids, led)))
@@ -73,7 +75,7 @@ class WordEncoder:
             if first not in self._first:
                 self._first[first] = self._ids(first)
             parts.append([first, *words])
-            new.update(w for w in words if w not in self._known)
+            new.update(filterfalse(self._known.__contains__, words))
         if new:
             self._learn(list(new))
         known = self._known.__getitem__
