@@ -97,7 +97,8 @@ def _branches(sides: list[bytes]) -> list[list[tuple[int, int]]]:
             path.pop()
         # The ends on this string's way: where it leaves the next ones, nearest last.
         ahead, low = [], len(sides[row]) + 1
-        for shared in common[place + 1 :]:
+        for after in range(place + 1, len(common)):
+            shared = common[after]
             if shared < low:
                 if shared <= (path[-1][0] if path else 0):
                     break
@@ -112,9 +113,10 @@ def repeated_stretches(contexts: list[tuple[bytes, bytes]], length: int) -> list
     """For each context the stretches of ``length`` bytes or more that another one has at the same place.
 
     A context is the text before a mark, reversed, and the text from the mark
-    on; places count from the mark. What a context shares with no other is cut off,
-    and the rest is written as one symbol per part in which no two contexts
-    part ways. The suffix array of all these strings gives for every part
+    on; places count from the mark. What a context shares with no other is cut off.
+    If less than ``length`` bytes are left, it has no such stretch and completes
+    no other's. The rest is written as one symbol per part in which no two
+    contexts part ways. The suffix array of all these strings gives for every part
     the longest stretch from there that occurs in another context.
     """
     left = _branches([a for a, _ in contexts])
@@ -123,6 +125,8 @@ def repeated_stretches(contexts: list[tuple[bytes, bytes]], length: int) -> list
     places: list[tuple[int, int, int]] = []
     names: dict[tuple[int, int, int], int] = {}
     for row, (before, after) in enumerate(zip(left, right)):
+        if (before[-1][0] if before else 0) + (after[-1][0] if after else 0) < length:
+            continue
         begin = 0
         parts = []
         for end, name in before:
