@@ -137,7 +137,7 @@ def history(
     cols = [
         "topic",
         "key",
-        "version",
+        F.col("version").cast("int").alias("version"),
         "value",
         F.col("timestamp").alias("valid_from"),
         "valid_to",

@@ -186,8 +186,8 @@ def truncations(snapshots: DataFrame, bucket_micros: int = DAY_MICROS) -> DataFr
 
 
 def glob_filter(pattern: str) -> Column:
-    """Filenames matching a glob pattern (``*`` any text, ``?`` one character)."""
+    """Filenames matching a glob pattern (``*`` any text, ``?`` one character, line breaks included)."""
     regex = "".join(
         ".*" if ch == "*" else "." if ch == "?" else "\\" + ch if not ch.isalnum() else ch for ch in pattern
     )
-    return F.col("filename").rlike(f"^{regex}$")
+    return F.col("filename").rlike(f"(?s)\\A{regex}\\z")

@@ -18,6 +18,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.operators.sizing import broadcast_if_small
+
 _BUCKET = "_scan_bucket"
 
 
@@ -62,7 +64,7 @@ def adaptive_time_slices(
         F.lit(float(MAX_SPLIT)),
     ).cast("bigint")
     cuts = counts.where(F.col("_n") > max_rows).select(*group, "_coarse", cut.alias("_cut"))
-    d = d.join(cuts, [*group, "_coarse"], "left")
+    d = d.join(broadcast_if_small(cuts, materialize=True), [*group, "_coarse"], "left")
     within = F.unix_micros(ts) - F.col("_coarse") * F.lit(coarse_micros)
     fine = F.floor(within * F.coalesce(F.col("_cut"), F.lit(1)) / F.lit(float(coarse_micros))).cast("bigint")
     sliced = d.withColumn(ADAPTIVE_BUCKET, F.col("_coarse") * F.lit(MAX_SPLIT) + fine).drop("_coarse", "_cut")
@@ -176,7 +178,7 @@ def bucketed_scan(
     for i, name in enumerate(max_before):
         out = out.withColumn(name, F.greatest(F.col(f"_in_max{i}"), F.col(f"_c_max{i}")))
     if rank is not None:
-        out = out.withColumn(rank, (F.col("_in_rank") + F.col("_c_n")).cast("int"))
+        out = out.withColumn(rank, (F.col("_in_rank") + F.col("_c_n")).cast("bigint"))
     for i, name in enumerate(next_value):
         out = out.withColumn(name, F.coalesce(F.col(f"_in_next{i}"), F.col(f"_c_next{i}")))
     for i, name in enumerate(group_max):

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.hashing import key_hash
-from recordflow.functions.text import normal_key, utf16_length
+from recordflow.functions.text import normal_key
 from recordflow.operators.ordered import bucketed_scan, number_bucket
 from recordflow.operators.progress import partitions_of
 from recordflow.operators.sizing import broadcast_if_small
@@ -231,11 +231,9 @@ def approx_distinct_keys(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_length_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_length_quantiles(lengths: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of value length in UTF-16 units."""
-    lengths = records.where(F.col("value").isNotNull()).select(
-        "topic", utf16_length(F.col("value")).alias("_len")
-    )
+    lengths = lengths.where(F.col("utf16_length").isNotNull()).select("topic", F.col("utf16_length").alias("_len"))
     agg = lengths.groupBy("topic").agg(
         F.percentile_approx("_len", [0.5, 0.9, 0.99], accuracy).alias("_q")
     )

@@ -71,6 +71,6 @@ def assign_offsets(
         number_bucket(F.col(order_by), id_bucket),
         rank="_rank",
     )
-    with_end = numbered.join(ends, ["topic", "partition"], "left")
+    with_end = numbered.join(broadcast_if_small(ends, materialize=True), ["topic", "partition"], "left")
     offset = F.coalesce(F.col("end_offset"), F.lit(0).cast("bigint")) + F.col("_rank") - 1
     return with_end.withColumn("offset", offset.cast("bigint")).drop("_rank", "end_offset")

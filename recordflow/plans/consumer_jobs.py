@@ -7,9 +7,10 @@ new commits: greatest offset read + 1 per partition read. Partitions with
 nothing read keep their stored commit. Running the job again on the same
 ``target`` continues from there.
 
-The output already written under ``target`` counts as progress too, so a
-run that stopped after writing its output but before committing does not
-hand the same records over again on the next run.
+A run that stopped after completing its output but before committing counts
+as a commit made when its output was completed, so its records are not handed
+over again. Output that a run did not complete counts for nothing. The latest
+commit of a partition decides, also one that moves the group back.
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ from recordflow.functions.text import audit_line
 from recordflow.operators import progress
 from recordflow.operators.ordered import bucketed_scan, number_bucket
 from recordflow.operators.processing import map_values
+from recordflow.operators.sizing import broadcast_if_small
 from recordflow.plans.common import DEFAULT_INSTANT, logs, records, topic_records
-from recordflow.schema import COMMIT_SCHEMA
-from recordflow.sinks.tables import append_table, read_if_present, read_output
+from recordflow.sinks.tables import completed_runs, read_runs
 from recordflow.sources.records import read_catalog, read_commits, timestamp_literal
 
 
@@ -58,38 +59,43 @@ def _group_commits(
     spark: SparkSession, base: str, target: str, group_id: str, topic: str, output: str
 ) -> DataFrame:
     commits = read_commits(spark, base)
-    stored = read_if_present(spark, os.path.join(target, "commits"), COMMIT_SCHEMA)
+    stored = read_runs(spark, os.path.join(target, "commits"))
     if stored is not None:
         commits = commits.unionByName(stored)
-    written = read_output(spark, os.path.join(target, output))
-    if written is not None:
-        done = written.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset")).select(
-            F.lit(group_id).alias("group_id"),
-            F.lit(topic).alias("topic"),
-            F.col("partition").cast("int").alias("partition"),
-            F.col("next_offset").cast("bigint").alias("next_offset"),
-            F.current_timestamp().alias("committed_at"),
-        )
-        commits = commits.unionByName(done)
+    committed = completed_runs(spark, os.path.join(target, "commits"))
+    for run, written_at in completed_runs(spark, os.path.join(target, output)).items():
+        if run not in committed:
+            written = spark.read.parquet(os.path.join(target, output, run))
+            done = written.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset")).select(
+                F.lit(group_id).alias("group_id"),
+                F.lit(topic).alias("topic"),
+                F.col("partition").cast("int").alias("partition"),
+                F.col("next_offset").cast("bigint").alias("next_offset"),
+                F.timestamp_micros(F.lit(written_at)).alias("committed_at"),
+            )
+            commits = commits.unionByName(done)
     return commits
 
 
 def _unread_for_group(
     spark: SparkSession, base: str, target: str, group_id: str, topic: str, output: str
 ) -> DataFrame:
+    """The topic's records at or after the group's position; partitions without a commit are read whole."""
     starts = progress.group_start_positions(
         _group_commits(spark, base, target, group_id, topic, output), read_catalog(spark, base), group_id, topic
+    ).select("topic", "partition", "position")
+    read = topic_records(spark, base, "topic_log", topic).join(
+        broadcast_if_small(starts), ["topic", "partition"], "left"
     )
-    # A group without any commit for the topic starts every partition at 0.
-    all_parts = progress.partitions_of(read_catalog(spark, base).where(F.col("topic") == topic))
-    starts = all_parts.select("topic", "partition").join(
-        starts.select("topic", "partition", "position"), ["topic", "partition"], "left"
-    ).select("topic", "partition", F.coalesce("position", F.lit(0).cast("bigint")).alias("position"))
-    return progress.unread(topic_records(spark, base, "topic_log", topic), starts)
+    return read.where(F.col("position").isNull() | (F.col("offset") >= F.col("position"))).drop("position")
+
+
+def _new_run(spark: SparkSession) -> str:
+    return work_dir(spark, "run").rsplit("/", 1)[-1]
 
 
-def _commit(read: DataFrame, target: str, group_id: str) -> None:
-    append_table(progress.progress_after(read, group_id), os.path.join(target, "commits"))
+def _commit(read: DataFrame, target: str, group_id: str, run: str) -> None:
+    progress.progress_after(read, group_id).write.parquet(os.path.join(target, "commits", run))
 
 
 def consumer_log_job(
@@ -99,13 +105,13 @@ def consumer_log_job(
     """Log every unread record of ``topic`` as one line, then commit the new positions."""
     target = target or work_dir(spark, "consumer_log")
     read = cut_lineage(_unread_for_group(spark, base, target, group_id, topic, "lines"))
-    run = work_dir(spark, "run").rsplit("/", 1)[-1]
+    run = _new_run(spark)
     out = os.path.join(target, "lines", run)
     lines = read.select(
         "topic", "partition", "offset", "key", "value", "timestamp", audit_line().alias("line")
     )
     lines.write.parquet(out)
-    _commit(read, target, group_id)
+    _commit(read, target, group_id, run)
     return spark.read.parquet(out)
 
 
@@ -123,10 +129,10 @@ def worker_pool_consumer_job(
     target = target or work_dir(spark, "worker_pool")
     read = cut_lineage(_unread_for_group(spark, base, target, group_id, topic, "results"))
     handed = map_values(read.select("partition", "offset", "value"), action, parallelism=parallelism)
-    run = work_dir(spark, "run").rsplit("/", 1)[-1]
+    run = _new_run(spark)
     out = os.path.join(target, "results", run)
     handed.write.parquet(out)
-    _commit(read, target, group_id)
+    _commit(read, target, group_id, run)
     return spark.read.parquet(out)
 
 
@@ -154,10 +160,10 @@ def multi_reader_consumer_job(
         F.lit("consumer-thread-"), F.pmod(F.col("partition"), F.lit(workers)).cast("string")
     )
     out_df = scanned.select(worker.alias("worker"), "partition", "offset", "value", "previous_offset")
-    run = work_dir(spark, "run").rsplit("/", 1)[-1]
+    run = _new_run(spark)
     out = os.path.join(target, "results", run)
     out_df.write.parquet(out)
-    _commit(read, target, group_id)
+    _commit(read, target, group_id, run)
     return spark.read.parquet(out)
 
 

@@ -6,8 +6,9 @@ are written; ``file_sink_job`` exports a topic's values as text;
 ``file_relay_job`` does both in a row. Positions are kept under ``target``
 as an append-only table, the greatest position per file being current, so
 positions never go back and a second run over unchanged files emits nothing.
-Records already written under ``target`` count as read, so a run that
-stopped before storing its positions does not emit those lines again.
+Records that a run completed under ``target`` count as read, so a run that
+stopped before storing its positions does not emit those lines again. The
+relay first exports the records of earlier runs that were not exported.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from recordflow.config import cut_lineage, work_dir
 from recordflow.operators import lines
 from recordflow.plans.common import topic_records
 from recordflow.schema import SOURCE_POSITION_SCHEMA
-from recordflow.sinks.tables import append_table, read_if_present, read_output
+from recordflow.sinks.tables import append_table, completed_runs, read_if_present, read_runs
 from recordflow.sinks.text import write_lines
 from recordflow.sources.records import read_snapshots, read_source_positions
 
@@ -38,7 +39,7 @@ def _positions(spark: SparkSession, base: str, target: str) -> DataFrame:
     stored = read_if_present(spark, os.path.join(target, "positions"), SOURCE_POSITION_SCHEMA)
     if stored is not None:
         start = start.unionByName(stored)
-    written = read_output(spark, os.path.join(target, "records"))
+    written = read_runs(spark, os.path.join(target, "records"))
     if written is not None:
         start = start.unionByName(written.groupBy("filename").agg(F.max("position").alias("position")))
     return start.groupBy("filename").agg(F.max("position").alias("position"))
@@ -134,17 +135,24 @@ def file_relay_job(
 ) -> DataFrame:
     """File to records to file: ingest new lines into ``topic``, export them as text.
 
-    New positions are stored only after the export is written.
+    Every run of records is exported once, those of earlier runs that stopped
+    before their export first. New positions are stored after the export.
+    Returns the lines exported.
     """
     files, topic = source_options(files, topic)
     target = target or work_dir(spark, "file_relay")
     emitted, invalid, new_positions = _ingest(spark, base, target, files, topic)
-    records_dir = _run_dir(spark, target, "records")
-    emitted.write.parquet(records_dir)
+    emitted.write.parquet(_run_dir(spark, target, "records"))
     append_table(invalid, os.path.join(target, "quarantine"))
-    records = spark.read.parquet(records_dir)
-    write_lines(records, _run_dir(spark, target, "files"), order=("filename", "position"))
+    # An export is named after its run and attempt; an attempt that was not completed does not count.
+    exported = {name.split(".")[0] for name in completed_runs(spark, os.path.join(target, "files"))}
+    waiting = sorted(set(completed_runs(spark, os.path.join(target, "records"))) - exported)
+    for run in waiting:
+        attempt = f"{run}.{work_dir(spark, 'attempt').rsplit('-', 1)[-1]}"
+        records = spark.read.parquet(os.path.join(target, "records", run))
+        write_lines(records, os.path.join(target, "files", attempt), order=("filename", "position"))
     append_table(new_positions, os.path.join(target, "positions"))
+    records = spark.read.parquet(*(os.path.join(target, "records", run) for run in waiting))
     return records.select("filename", "position", F.col("value").alias("line"))
 
 

@@ -14,7 +14,7 @@ from recordflow.operators.records import with_deliveries
 from recordflow.plans.common import logs, records, topic_records
 from recordflow.schema import POSITION, RECORD_COLUMNS
 from recordflow.sinks.tables import replace_table
-from recordflow.sources.records import read_catalog, read_outbox, read_records, table_path
+from recordflow.sources.records import read_catalog, read_outbox, read_records, read_snapshots, table_path
 
 
 def scan_records(spark: SparkSession, base: str) -> DataFrame:
@@ -36,11 +36,14 @@ def format_records(spark: SparkSession, base: str) -> DataFrame:
     return records(spark, base, ["key", "value"]).select(*POSITION, audit_line().alias("line"))
 
 
+def _value_lengths(delivered: DataFrame) -> DataFrame:
+    """Value length of every record; repeated deliveries are dropped by position and length, not by text."""
+    return delivered.select(*POSITION, utf16_length(F.col("value")).alias("utf16_length")).distinct()
+
+
 def value_utf16_lengths(spark: SparkSession, base: str) -> DataFrame:
     """Length of every topic_log value in UTF-16 code units."""
-    return topic_records(spark, base, "topic_log", columns=["value"]).select(
-        *POSITION, utf16_length(F.col("value")).alias("utf16_length")
-    )
+    return _value_lengths(read_records(spark, table_path(base, "topic_log")))
 
 
 def encode_records(spark: SparkSession, base: str) -> DataFrame:
@@ -53,19 +56,8 @@ def encode_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def decode_records(spark: SparkSession, base: str) -> DataFrame:
-    """Keys and values of topic_log as a consumer reads them back.
-
-    Each record is stored as the string serializer writes it (UTF-8 bytes)
-    and decoded as the string deserializer reads it: every invalid byte
-    sequence becomes U+FFFD and NULL stays NULL, so a text that went out
-    valid comes back unchanged.
-    """
-    stored = encode_records(spark, base)
-    return stored.select(
-        *POSITION,
-        utf8_text(F.col("key_bytes")).alias("key"),
-        utf8_text(F.col("value_bytes")).alias("value"),
-    )
+    """The text of every file read, decoded from its bytes; invalid sequences become U+FFFD."""
+    return read_snapshots(spark, base).select("filename", "read_at", utf8_text(F.col("content")).alias("text"))
 
 
 def _all_keys(spark: SparkSession, base: str) -> DataFrame:
@@ -176,7 +168,7 @@ def approx_distinct_keys(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_value_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Estimated median, p90 and p99 of value length per topic."""
-    return profiling.approx_length_quantiles(records(spark, base, ["value"]))
+    return profiling.approx_length_quantiles(_value_lengths(logs(spark, base)))
 
 
 def approx_heavy_keys(spark: SparkSession, base: str) -> DataFrame:
@@ -218,11 +210,6 @@ SELECT topic, CAST("partition" AS INTEGER) AS "partition", CAST("offset" AS BIGI
 FROM (SELECT DISTINCT * FROM topic_log)
 """
 
-DECODE_RECORDS_SQL = """
-SELECT topic, CAST("partition" AS INTEGER) AS "partition", CAST("offset" AS BIGINT) AS "offset", key, value
-FROM (SELECT DISTINCT * FROM topic_log)
-"""
-
 RECORDS_FOR_KEY_SQL = f"""
 SELECT key, value, topic, CAST("partition" AS INTEGER) AS "partition",
        CAST("offset" AS BIGINT) AS "offset", "timestamp"

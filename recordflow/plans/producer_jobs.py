@@ -25,6 +25,7 @@ from recordflow.sinks.tables import read_if_present
 from recordflow.sources.records import read_catalog, read_outbox
 
 SENT_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [T.StructField("request_id", T.LongType(), True)])
+REJECT_SCHEMA = "request_id long, topic string, error string"
 
 
 def _pending(spark: SparkSession, base: str, target: str) -> tuple[DataFrame, DataFrame | None]:
@@ -32,6 +33,9 @@ def _pending(spark: SparkSession, base: str, target: str) -> tuple[DataFrame, Da
     sent = read_if_present(spark, os.path.join(target, "records"), SENT_SCHEMA)
     if sent is not None:
         outbox = outbox.join(sent.select("request_id"), "request_id", "left_anti")
+    rejected = read_if_present(spark, os.path.join(target, "rejects"), REJECT_SCHEMA)
+    if rejected is not None:
+        outbox = outbox.join(rejected.select("request_id"), "request_id", "left_anti")
     return outbox, sent
 
 
@@ -86,9 +90,10 @@ def producer_pinned_send_job(spark: SparkSession, base: str, target: str | None
     accepted = routed.where(F.col("error").isNull()).drop("error")
     _append(routing.assign_offsets(accepted, _ends(spark, base, sent), "request_id"), target)
     figures = counts.get
-    spark.createDataFrame(
-        [(int(figures["accepted"]), int(figures["rejected"]))], "accepted long, rejected long"
-    ).write.mode("append").parquet(os.path.join(target, "counts"))
+    if any(figures.values()):
+        spark.createDataFrame(
+            [(int(figures["accepted"]), int(figures["rejected"]))], "accepted long, rejected long"
+        ).write.mode("append").parquet(os.path.join(target, "counts"))
     receipts = spark.read.schema(SENT_SCHEMA).parquet(os.path.join(target, "records")).select(
         "request_id", "topic", "partition", "offset", F.lit(None).cast("string").alias("error")
     )

@@ -24,7 +24,7 @@ from recordflow.sources.records import (
     table_path,
 )
 from recordflow.streaming import jobs
-from recordflow.streaming.runner import BATCH, run_to_end
+from recordflow.streaming.runner import BATCH, read_batches, run_to_end
 
 
 def _log_stream(spark: SparkSession, base: str, table: str, **options: str) -> DataFrame:
@@ -99,7 +99,7 @@ def stream_file_sink(spark: SparkSession, base: str, target: str | None = None,
     target = target or work_dir(spark, "stream_file_sink")
     stream = _log_stream(spark, base, "topic_log", **options).where(F.col("topic") == topic)
     run_to_end(jobs.start_text_export(stream, f"{target}/out", f"{target}/checkpoint"))
-    return _without_batch(spark.read.parquet(f"{target}/out/written"))
+    return _without_batch(read_batches(spark, f"{target}/out/written"))
 
 
 def stream_file_source(spark: SparkSession, base: str, target: str | None = None, **options: str) -> DataFrame:
@@ -108,7 +108,7 @@ def stream_file_source(spark: SparkSession, base: str, target: str | None = None
     snapshots = read_stream_table(spark, table_path(base, "file_snapshots"), SNAPSHOT_SCHEMA, **options)
     run_to_end(jobs.start_line_source(snapshots, read_source_positions(spark, base), f"{target}/out",
                                       f"{target}/checkpoint"))
-    return _without_batch(spark.read.parquet(f"{target}/out/lines"))
+    return _without_batch(read_batches(spark, f"{target}/out/lines"))
 
 
 def _order_streams(spark: SparkSession, base: str, topic: str, **options: str) -> tuple[DataFrame, DataFrame]:
@@ -117,25 +117,25 @@ def _order_streams(spark: SparkSession, base: str, topic: str, **options: str) -
     return orders, addresses
 
 
-def _start_table_join(spark, base, root, live, **options):
+def _start_table_join(spark, base, root, live, output=None, **options):
     orders, addresses = _order_streams(spark, base, "address", **options)
-    return jobs.start_table_join(orders, addresses, root, f"{root}/checkpoint", live=live)
+    return jobs.start_table_join(orders, addresses, root, f"{root}/checkpoint", live=live, output=output)
 
 
-def _start_global_join(spark, base, root, **options):
+def _start_global_join(spark, base, root, output=None, **options):
     def load_table() -> DataFrame:
         rows = read_records(spark, table_path(base, "address_log"))
         return rows.where((F.col("topic") == "address_v2") & F.col("key").isNotNull())
 
     return jobs.start_global_join(_log_stream(spark, base, "order_log", **options), load_table, root,
-                                  f"{root}/checkpoint")
+                                  f"{root}/checkpoint", output=output)
 
 
 def order_join_table_job(spark: SparkSession, base: str, target: str | None = None, **options: str) -> DataFrame:
     """Orders joined to the address each customer had at the order's time, on live streams."""
     target = target or work_dir(spark, "order_join_table")
     run_to_end(_start_table_join(spark, base, target, live=False, **options))
-    return _without_batch(spark.read.parquet(f"{target}/order_join"))
+    return _without_batch(read_batches(spark, f"{target}/order_join"))
 
 
 def order_join_table_live_arrival(spark: SparkSession, base: str, target: str | None = None,
@@ -143,24 +143,25 @@ def order_join_table_live_arrival(spark: SparkSession, base: str, target: str |
     """The as-of order join where each order meets the address state at its arrival."""
     target = target or work_dir(spark, "order_join_live")
     run_to_end(_start_table_join(spark, base, target, live=True, **options))
-    return _without_batch(spark.read.parquet(f"{target}/order_join"))
+    return _without_batch(read_batches(spark, f"{target}/order_join"))
 
 
 def order_join_global_job(spark: SparkSession, base: str, target: str | None = None, **options: str) -> DataFrame:
     """Orders joined to their customer's current address_v2 value, the table reloaded per batch."""
     target = target or work_dir(spark, "order_join_global")
     run_to_end(_start_global_join(spark, base, target, **options))
-    return _without_batch(spark.read.parquet(f"{target}/order_join"))
+    return _without_batch(read_batches(spark, f"{target}/order_join"))
 
 
 def order_join_fan_in_job(spark: SparkSession, base: str, target: str | None = None, **options: str) -> DataFrame:
     """Both order joins running together into one order_join target, each with its own checkpoint."""
     target = target or work_dir(spark, "order_join_fan_in")
-    table_q = _start_table_join(spark, base, f"{target}/from_table", live=False, **options)
-    global_q = _start_global_join(spark, base, f"{target}/from_global", **options)
+    outputs = [f"{target}/order_join/join={name}" for name in ("table", "global")]
+    table_q = _start_table_join(spark, base, f"{target}/from_table", live=False, output=outputs[0], **options)
+    global_q = _start_global_join(spark, base, f"{target}/from_global", output=outputs[1], **options)
     run_to_end(table_q, global_q)
-    parts = [spark.read.parquet(f"{target}/{name}/order_join") for name in ("from_table", "from_global")]
-    return _without_batch(parts[0]).unionByName(_without_batch(parts[1]))
+    parts = [_without_batch(read_batches(spark, output)) for output in outputs]
+    return parts[0].unionByName(parts[1])
 
 
 # DuckDB queries stating each job's expected result, over views named after the tables.

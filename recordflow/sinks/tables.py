@@ -5,7 +5,6 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -27,6 +26,28 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder, in whatever store it lies."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def completed_runs(spark: SparkSession, path: str) -> dict[str, int]:
+    """The folders under ``path`` that hold a completed write, with its time in microseconds."""
+    fs, hpath = _fs_path(spark, path)
+    found = {}
+    for name in folder_names(spark, path):
+        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, f"{name}/_SUCCESS")
+        if fs.exists(marker):
+            found[name] = fs.getFileStatus(marker).getModificationTime() * 1000
+    return found
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a completed Spark write has left its success marker in ``path``."""
     fs, hpath = _fs_path(spark, path)
@@ -74,17 +95,15 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
-def read_output(spark: SparkSession, path: str) -> DataFrame | None:
-    """All Parquet files written under ``path`` (in any run folder), or None when there are none."""
-    try:
-        return spark.read.option("recursiveFileLookup", "true").parquet(path)
-    except AnalysisException:
-        return None
+def read_runs(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of all completed runs under ``path``, or None when there are none.
+
+    What a run left behind that stopped while writing does not count.
+    """
+    runs = completed_runs(spark, path)
+    return spark.read.parquet(*(f"{path.rstrip('/')}/{name}" for name in sorted(runs))) if runs else None
 
 
 def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None

@@ -23,6 +23,7 @@ from recordflow.schema import (
     SNAPSHOT_SCHEMA,
     SOURCE_POSITION_SCHEMA,
 )
+from recordflow.sinks.tables import is_folder
 
 # The three record logs: general topics, the order stream and the address changelogs.
 LOG_TABLES = ("topic_log", "order_log", "address_log")
@@ -97,7 +98,7 @@ def read_record_stream(
     is watched with a filter on the file's name.
     """
     reader = spark.readStream.format(fmt).schema(RECORD_SCHEMA).options(**options)
-    if fmt == "parquet" and path.endswith(".parquet") and not os.path.isdir(path):
+    if fmt == "parquet" and path.endswith(".parquet") and not is_folder(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         _check_schema(spark.read.parquet(path).schema, RECORD_SCHEMA, path)
         return reader.option("pathGlobFilter", name).load(folder).select(*RECORD_COLUMNS)
@@ -109,7 +110,7 @@ def read_stream_table(
 ) -> DataFrame:
     """Read any Parquet table as a stream with a declared schema."""
     reader = spark.readStream.format("parquet").schema(schema).options(**options)
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if path.endswith(".parquet") and not is_folder(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         _check_schema(spark.read.parquet(path).schema, schema, path)
         return reader.option("pathGlobFilter", name).load(folder)

@@ -4,27 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.operators import joins, lines
+from recordflow.operators.changelog import latest_rows
 from recordflow.operators.processing import RecordProcessor, process_records
 from recordflow.operators.records import long_values, retopic
-from recordflow.operators.sizing import (
-    DEFAULT_BROADCAST_BYTES,
-    DEFAULT_BROADCAST_ROWS,
-    broadcast_if_small,
-    estimated_size,
-)
+from recordflow.operators.sizing import broadcast_if_small
 from recordflow.schema import POSITION, RECORD_COLUMNS
-from recordflow.sinks.tables import is_committed
 from recordflow.sinks.text import write_lines
 from recordflow.streaming.runner import (
     BATCH,
-    batch_path,
+    completed_attempt,
     latest_committed_batch,
+    new_attempt,
     read_batches,
     start,
     write_batch,
@@ -128,9 +123,8 @@ def start_text_export(stream: DataFrame, root: str, checkpoint: str, *, trigger:
     def export(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         kept = batch.where(F.col("value").isNotNull())
-        files = batch_path(f"{root}/files", batch_id)
-        if not is_committed(batch.sparkSession, files):
-            write_lines(kept, files)
+        if completed_attempt(batch.sparkSession, f"{root}/files", batch_id) is None:
+            write_lines(kept, new_attempt(f"{root}/files", batch_id))
         write_batch(kept.select("partition", "offset", F.col("value").alias("line")), f"{root}/written", batch_id)
         write_batch(batch.where(F.col("value").isNull()).select(*POSITION, "key"), f"{root}/rejects", batch_id)
         batch.unpersist()
@@ -138,13 +132,6 @@ def start_text_export(stream: DataFrame, root: str, checkpoint: str, *, trigger:
     return start(unique_records(stream), checkpoint, foreach_batch=export, trigger=trigger)
 
 
-def _read_or_empty(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], schema + f", {BATCH} int")
-
-
 def start_line_source(
     snapshots: DataFrame, initial_positions: DataFrame, root: str, checkpoint: str, *,
     topic: str = "test", trigger: Trigger = None,
@@ -163,8 +150,9 @@ def start_line_source(
         batch = batch.persist()
         # Positions of the files read in this batch only; other files' state is not touched.
         files = broadcast_if_small(batch.select("filename").distinct())
-        state = _read_or_empty(spark, f"{root}/state", "filename string, position bigint, stopped boolean")
-        state = state.where(F.col(BATCH) < batch_id).join(files, "filename", "left_semi")
+        state = read_batches(
+            spark, f"{root}/state", batch_id - 1, schema="filename string, position bigint, stopped boolean"
+        ).join(files, "filename", "left_semi")
         known = state.groupBy("filename").agg(
             F.max("position").alias("position"), F.max(F.col("stopped").cast("int")).alias("_stopped")
         )
@@ -179,7 +167,7 @@ def start_line_source(
         emitted, final = lines.replay(live, positions, plan=plan)
         newly_stopped = plan.where(~F.col("valid")).select("filename").distinct()
         write_batch(emitted, f"{root}/lines", batch_id)
-        written = spark.read.parquet(batch_path(f"{root}/lines", batch_id))
+        written = read_batches(spark, f"{root}/lines", batch_id, after=batch_id - 1)
         write_batch(
             written.select("filename", "position", F.lit(topic).alias("topic"),
                            F.lit(None).cast("string").alias("key"), "value"),
@@ -207,14 +195,12 @@ _LIVE_STATE = "key string, value string, timestamp timestamp, partition int, off
 
 def _live_changes(spark: SparkSession, root: str, before: int) -> DataFrame:
     """Per-batch table changes of batches below ``before``, from the latest snapshot on."""
-    changes = _read_or_empty(spark, f"{root}/table", _LIVE_STATE).where(F.col(BATCH) < before)
     snap = latest_committed_batch(spark, f"{root}/table_snapshots", before)
+    changes = read_batches(spark, f"{root}/table", before - 1, after=snap, schema=_LIVE_STATE)
     if snap is None:
         return changes
-    table = spark.read.parquet(batch_path(f"{root}/table_snapshots", snap))
-    return changes.where(F.col(BATCH) > snap).unionByName(
-        table.select("key", "value", "timestamp", "partition", "offset", F.col("changed_in").alias(BATCH))
-    )
+    table = read_batches(spark, f"{root}/table_snapshots", snap, after=snap - 1).drop(BATCH)
+    return changes.unionByName(table.withColumnRenamed("changed_in", BATCH))
 
 
 def _latest_change(changes: DataFrame) -> DataFrame:
@@ -228,18 +214,17 @@ def _latest_change(changes: DataFrame) -> DataFrame:
 def start_table_join(
     orders: DataFrame, addresses: DataFrame, root: str, checkpoint: str, *,
     live: bool = False, trigger: Trigger = None, bucket_micros: int = joins.HOUR_MICROS,
-    prune_ratio: float = 4.0, snapshot_every: int = 100,
+    snapshot_every: int = 100, output: str | None = None,
 ) -> StreamingQuery:
     """The as-of order join on live streams, keeping address state across batches.
 
-    Joined records go to ``root``/order_join per batch. With ``live=False``
+    Joined records go to ``output``, by default ``root``/order_join, per batch. With ``live=False``
     every address seen so far is kept (``root``/addresses) and each order
     meets the latest one at or before its timestamp. With ``live=True`` only
     each key's latest address is kept (``root``/table) and an order meets the
     state at its arrival: addresses of earlier batches count whatever their
     timestamps, so a late order sees later addresses. Stored state is cut to
-    the keys of a batch's orders when it holds more than ``prune_ratio`` rows
-    per such key. In live mode every ``snapshot_every`` batches the whole
+    the keys of a batch's orders. In live mode every ``snapshot_every`` batches the whole
     table is written as a snapshot (``root``/table_snapshots), and later
     batches read the latest snapshot plus the changes after it instead of
     every change since the start.
@@ -250,28 +235,21 @@ def start_table_join(
         batch = batch.persist()
         new_orders = batch.where(F.col("_side") == "order").drop("_side")
         new_addresses = batch.where(F.col("_side") == "address").drop("_side").where(F.col("key").isNotNull())
-        # Only the keys of this batch's orders need address state. Once the
-        # stored state holds several rows per key of the batch, it is cut to
-        # those keys before it is shuffled, so a batch's cost follows its own
-        # orders, not everything seen so far; the key set is kept for the step
-        # and measured before it is broadcast.
+        # Only the keys of this batch's orders need address state: it is cut to
+        # them before it is shuffled, so a batch's cost follows its own orders.
         keys = new_orders.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select("key").distinct()
         keys = keys.persist()
-        key_rows, key_bytes = estimated_size(keys)
+        wanted = broadcast_if_small(keys)
 
         def for_batch_keys(state: DataFrame) -> DataFrame:
-            if state.count() <= prune_ratio * key_rows:
-                return state
-            small = key_rows <= DEFAULT_BROADCAST_ROWS and key_bytes <= DEFAULT_BROADCAST_BYTES
-            return state.join(F.broadcast(keys) if small else keys, "key", "left_semi")
+            return state.join(wanted, "key", "left_semi")
 
         if live:
             earlier = for_batch_keys(_live_changes(spark, root, batch_id))
             state = _latest_change(earlier).drop(BATCH)
             joined = joins.table_join(new_orders, new_addresses, initial=state, bucket_micros=bucket_micros)
-            latest = new_addresses.groupBy("key").agg(
-                F.max(F.struct("timestamp", "partition", "offset", "value")).alias("_s")
-            ).select("key", *[F.col(f"_s.{c}").alias(c) for c in ("value", "timestamp", "partition", "offset")])
+            # Within a batch as between batches, the change that arrived last counts, whatever its timestamp.
+            latest = latest_rows(new_addresses, ["key"]).select("key", "value", "timestamp", "partition", "offset")
             write_batch(latest, f"{root}/table", batch_id)
             if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
                 whole = _latest_change(_live_changes(spark, root, batch_id + 1))
@@ -281,7 +259,7 @@ def start_table_join(
             history = read_batches(spark, f"{root}/addresses", batch_id).drop(BATCH)
             history = for_batch_keys(history)
             joined = joins.table_join(new_orders, history, bucket_micros=bucket_micros)
-        write_batch(joined, f"{root}/order_join", batch_id)
+        write_batch(joined, output or f"{root}/order_join", batch_id)
         keys.unpersist()
         batch.unpersist()
 
@@ -290,28 +268,31 @@ def start_table_join(
 
 def start_global_join(
     orders: DataFrame, load_table: Callable[[], DataFrame], root: str, checkpoint: str, *,
-    trigger: Trigger = None, max_broadcast_rows: int = 2_000_000,
+    trigger: Trigger = None, max_broadcast_rows: int = 2_000_000, output: str | None = None,
 ) -> StreamingQuery:
     """Join each batch of orders to the current state of a table that is reloaded as it changes.
 
     ``load_table()`` returns the changelog rows of the table (key, value,
     timestamp, partition, offset); it is reduced to the current row per key
     and fully loaded before the batch's orders are joined. Before each batch
-    the table's input files are listed: when they are the ones the current
-    state was built from, that state is reused, otherwise it is rebuilt, so
-    a quiet table is not reduced again for every batch.
+    the names, sizes and times of the table's files are summed up: while they
+    are those the current state was built from, that state is reused, so a
+    quiet table is not reduced again for every batch. Joined records go to
+    ``output``, by default ``root``/order_join.
     """
     built: dict[str, object] = {}
 
     def step(batch: DataFrame, batch_id: int) -> None:
         rows = load_table()
-        files = tuple(sorted(rows.inputFiles()))
+        parts = [f"_metadata.{c}" for c in ("file_path", "file_size", "file_modification_time")]
+        listed = rows.select(F.xxhash64(*parts).alias("file")).distinct()
+        files = tuple(listed.agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first())
         if built.get("files") != files:
             built["table"] = joins.prepare_lookup(
                 joins.current_addresses(rows), max_broadcast_rows=max_broadcast_rows
             )
             built["files"] = files
         joined = joins.global_join(batch, None, prepared=built["table"])
-        write_batch(joined, f"{root}/order_join", batch_id)
+        write_batch(joined, output or f"{root}/order_join", batch_id)
 
     return start(unique_records(orders), checkpoint, foreach_batch=step, trigger=trigger)

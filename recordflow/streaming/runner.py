@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from recordflow.sinks.tables import folder_names, is_committed
+from recordflow.sinks.tables import completed_runs, folder_names
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
 
 
 def start(
@@ -46,36 +48,49 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{BATCH}={batch_id}"
 
 
+def completed_attempt(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """The folder of the completed write of one batch under ``root``, or None."""
+    path = batch_path(root, batch_id)
+    runs = completed_runs(spark, path)
+    return f"{path}/{min(runs)}" if runs else None
+
+
+def new_attempt(root: str, batch_id: int) -> str:
+    """A folder for one more attempt to write a batch."""
+    return f"{batch_path(root, batch_id)}/{ATTEMPT}={uuid.uuid4().hex}"
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, *, fmt: str = "parquet", **options: str) -> None:
     """Write one batch's rows under ``root`` exactly once.
 
     A streaming query replays a batch with the same id and input after a
-    failure. When that batch's folder already holds a completed write (its
-    success marker), the retry writes nothing; otherwise the rows are added
-    to the folder, which a failed attempt leaves without visible files.
-    Nothing is ever removed.
+    failure. When a write of the batch was completed, the retry writes
+    nothing; otherwise it writes to a folder of its own, and readers pass over
+    what the failed attempt left. Nothing is ever removed.
     """
-    path = batch_path(root, batch_id)
-    if is_committed(df.sparkSession, path):
-        return
-    df.write.mode("append").format(fmt).options(**options).save(path)
+    if completed_attempt(df.sparkSession, root, batch_id) is None:
+        df.write.format(fmt).options(**options).save(new_attempt(root, batch_id))
 
 
-def read_batches(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
-    """Rows of all batches written under ``root`` (up to ``upto`` inclusive), with ``batch_id``."""
-    df = spark.read.parquet(root)
-    if upto is not None:
-        df = df.where(df[BATCH] <= upto)
-    return df
+def read_batches(
+    spark: SparkSession, root: str, upto: int | None = None, *, after: int | None = None, schema: str | None = None
+) -> DataFrame:
+    """Rows of the completed batches under ``root`` (above ``after``, up to ``upto`` inclusive), with ``batch_id``.
+
+    With ``schema`` the result is empty when there are none.
+    """
+    ids = [int(n.split("=", 1)[1]) for n in folder_names(spark, root) if n.startswith(f"{BATCH}=")]
+    ids = [i for i in ids if (upto is None or i <= upto) and (after is None or i > after)]
+    folders = [f for i in sorted(ids) if (f := completed_attempt(spark, root, i))]
+    if not folders and schema:
+        return spark.createDataFrame([], f"{schema}, {BATCH} int")
+    return spark.read.option("basePath", root).parquet(*folders).drop(ATTEMPT)
 
 
 def latest_committed_batch(spark: SparkSession, root: str, before: int) -> int | None:
-    """The highest batch id below ``before`` whose folder under ``root`` holds a completed write."""
+    """The highest batch id below ``before`` whose write under ``root`` was completed."""
     ids = sorted(
         (int(name.split("=", 1)[1]) for name in folder_names(spark, root) if name.startswith(f"{BATCH}=")),
         reverse=True,
     )
-    for batch_id in ids:
-        if batch_id < before and is_committed(spark, batch_path(root, batch_id)):
-            return batch_id
-    return None
+    return next((i for i in ids if i < before and completed_attempt(spark, root, i)), None)

@@ -21,7 +21,6 @@ CASES = [
     (lj.format_records, lj.FORMAT_RECORDS_SQL),
     (lj.value_utf16_lengths, lj.VALUE_UTF16_LENGTHS_SQL),
     (lj.encode_records, lj.ENCODE_RECORDS_SQL),
-    (lj.decode_records, lj.DECODE_RECORDS_SQL),
     (lj.records_for_key, lj.RECORDS_FOR_KEY_SQL),
     (lj.dedupe_redelivered_records, lj.DEDUPE_REDELIVERED_RECORDS_SQL),
     (lj.read_positions, lj.READ_POSITIONS_SQL),

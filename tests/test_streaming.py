@@ -150,7 +150,7 @@ def test_global_join_rebuilds_the_table_only_when_its_files_change(spark, medium
     target = tempfile.mkdtemp(prefix="global-")
     orders = read_record_stream(spark, os.path.join(sliced, "order_log.parquet"), maxFilesPerTrigger="1")
     run_to_end(jobs.start_global_join(orders, load_table, target, f"{target}/checkpoint"))
-    got = rows(spark.read.parquet(f"{target}/order_join").drop("batch_id").collect())
+    got = rows(spark.read.parquet(f"{target}/order_join").drop("batch_id", "attempt").collect())
 
     def batch_result(files, table_paths):
         batch_orders = read_records(spark, files).distinct()
@@ -161,20 +161,25 @@ def test_global_join_rebuilds_the_table_only_when_its_files_change(spark, medium
 
 
 @pytest.mark.parametrize("live", [False, True])
-def test_table_join_cut_to_batch_keys_gives_the_same_rows(spark, sliced, live):
+def test_batches_left_half_written_are_written_again(spark, sliced, live):
     from recordflow.sources.records import read_record_stream
     from recordflow.streaming import jobs
-    from recordflow.streaming.runner import run_to_end
+    from recordflow.streaming.runner import read_batches, run_to_end
 
     results = []
-    for ratio in (0.0, 1e12):
-        target = tempfile.mkdtemp(prefix="pruned-")
+    for broken in (False, True):
+        target = tempfile.mkdtemp(prefix="attempts-")
+        if broken:
+            # Made-up remains of an attempt that stopped: rows of an earlier run without a success marker.
+            for name in ("order_join", "table" if live else "addresses"):
+                shutil.copytree(os.path.join(earlier, name, "batch_id=0"), os.path.join(target, name, "batch_id=0"),
+                                ignore=shutil.ignore_patterns("_SUCCESS", "._SUCCESS.crc"))
         orders = read_record_stream(spark, os.path.join(sliced, "order_log.parquet"), maxFilesPerTrigger="1")
         addresses = read_record_stream(spark, os.path.join(sliced, "address_log.parquet"), maxFilesPerTrigger="1")
-        addresses = addresses.where("topic = 'address'")
-        run_to_end(jobs.start_table_join(orders, addresses, target, f"{target}/checkpoint", live=live,
-                                         prune_ratio=ratio))
-        results.append(rows(spark.read.parquet(f"{target}/order_join").drop("batch_id").collect()))
+        run_to_end(jobs.start_table_join(orders, addresses.where("topic = 'address'"), target,
+                                         f"{target}/checkpoint", live=live))
+        results.append(rows(read_batches(spark, f"{target}/order_join").drop("batch_id").collect()))
+        earlier = target
     assert results[0] and results[0] == results[1]
 
 
@@ -191,7 +196,7 @@ def test_live_join_reading_snapshots_gives_the_same_rows(spark, sliced):
         addresses = addresses.where("topic = 'address'")
         run_to_end(jobs.start_table_join(orders, addresses, target, f"{target}/checkpoint", live=True,
                                          snapshot_every=every))
-        results.append(rows(spark.read.parquet(f"{target}/order_join").drop("batch_id").collect()))
+        results.append(rows(spark.read.parquet(f"{target}/order_join").drop("batch_id", "attempt").collect()))
         if every:
-            assert len(glob.glob(os.path.join(target, "table_snapshots", "batch_id=*", "_SUCCESS"))) >= 2
+            assert len(glob.glob(os.path.join(target, "table_snapshots", "batch_id=*", "attempt=*", "_SUCCESS"))) >= 2
     assert results[0] and results[0] == results[1]
