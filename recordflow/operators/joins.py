@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 from recordflow.config import cut_lineage
 from recordflow.operators.changelog import latest_by_key
-from recordflow.operators.ordered import ADAPTIVE_BUCKET, adaptive_time_slices
+from recordflow.operators.ordered import (
+    ADAPTIVE_BUCKET,
+    adaptive_time_slices,
+    bucketed_scan,
+    with_adaptive_time_bucket,
+    with_arrival,
+)
 from recordflow.operators.sizing import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 HOUR_MICROS = 3_600 * 1_000_000
@@ -243,6 +249,51 @@ def asof_vs_current(
     )
 
 
+def late_address_corrections(
+    orders: DataFrame, addresses: DataFrame, *, bucket_micros: int = HOUR_MICROS, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
+    """Orders that were joined before an address change older than them had arrived.
+
+    A row arrives at the greatest timestamp of its partition so far. The
+    address written for an order is the latest by (timestamp, partition,
+    offset) of those that had arrived by the order's time, the right one the latest
+    of all at or before that time. Returns key, ``written_value``, ``value``
+    (the right text), timestamp, order_partition and order_offset where they
+    differ; a text is NULL where the join writes nothing.
+
+    Only keys with a late address row can differ, so only their orders are joined.
+    """
+    arrived = cut_lineage(with_arrival(addresses).where(F.col("key").isNotNull()))
+    late = arrived.where(F.col("arrival") > F.col("timestamp")).select("key").distinct()
+    late = broadcast_if_small(late, materialize=True)
+    table = arrived.join(late, "key", "left_semi")
+    probe = orders.where(F.col("value").isNotNull()).join(late, "key", "left_semi")
+    right = asof_join(
+        probe, table.drop("arrival"), bucket_micros=bucket_micros, slice_rows=slice_rows
+    ).withColumnRenamed("match", "right_match").drop("key_known")
+
+    # The address table as readers saw it: at each arrival the latest row known by then.
+    row = F.struct("timestamp", "partition", "offset", "value")
+    by_arrival = with_adaptive_time_bucket(
+        table, ["key"], F.col("arrival"), coarse_micros=bucket_micros, max_rows=slice_rows
+    )
+    seen = bucketed_scan(
+        by_arrival, ["key"], ["arrival", "partition", "offset"], F.col(ADAPTIVE_BUCKET), max_before={"_known": row}
+    ).select(
+        "key", F.greatest("_known", row)["value"].alias("value"), F.col("arrival").alias("timestamp"),
+        "partition", "offset",
+    )
+    both = asof_join(right, seen, bucket_micros=bucket_micros, slice_rows=slice_rows)
+    return both.select(
+        "key",
+        send_to(F.col("value"), F.col("match.value")).alias("written_value"),
+        send_to(F.col("value"), F.col("right_match.value")).alias("value"),
+        "timestamp",
+        F.col("partition").alias("order_partition"),
+        F.col("offset").alias("order_offset"),
+    ).where(~F.col("written_value").eqNullSafe(F.col("value")))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
     return cut_lineage(df)

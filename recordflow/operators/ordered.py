@@ -189,3 +189,19 @@ def bucketed_scan(
         c for c in out.columns if c.startswith(("_in_", "_c_", "_s_")) or c in (_BUCKET, ADAPTIVE_BUCKET)
     ]
     return out.drop(*internal)
+
+
+def with_arrival(records: DataFrame, *, offset_bucket: int = 1_000_000) -> DataFrame:
+    """Add ``arrival``: the greatest timestamp of a record's partition up to and including its own offset.
+
+    Repeated deliveries are returned once each.
+    """
+    scanned = bucketed_scan(
+        records,
+        ["topic", "partition"],
+        ["offset"],
+        number_bucket(F.col("offset"), offset_bucket),
+        max_before={"arrival": F.col("timestamp")},
+        drop_repeats=True,
+    )
+    return scanned.withColumn("arrival", F.greatest("arrival", "timestamp"))

@@ -7,9 +7,13 @@ latest commit there (greatest ``committed_at``, then greatest
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.config import cut_lineage
+from recordflow.operators.ordered import bucketed_scan, number_bucket
 from recordflow.operators.sizing import broadcast_if_small
 
 TRIPLE = ["group_id", "topic", "partition"]
@@ -90,24 +94,116 @@ def end_offsets(records: DataFrame) -> DataFrame:
     )
 
 
-def consumer_lag(commits: DataFrame, records: DataFrame, *, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def per_interval(records: DataFrame, positions: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """``figures`` of the records between neighbouring positions of their partition.
+
+    ``positions`` has topic, partition and ``next_offset``, a few per
+    partition. Records are grouped by ``keys`` and ``from_position``, the
+    greatest position at or below their offset (NULL below all). What any reader
+    has still to read is then a sum over intervals, so the records are read
+    once however many readers there are.
+    """
+    cuts = positions.groupBy("topic", "partition").agg(F.collect_set("next_offset").alias("_cuts"))
+    cut = F.array_max(F.filter("_cuts", lambda c: c <= F.col("offset")))
+    placed = records.join(broadcast_if_small(cuts, materialize=True), ["topic", "partition"], "left")
+    return placed.groupBy(*keys, cut.alias("from_position")).agg(*figures)
+
+
+def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     """How far each group trails each partition it committed for."""
     pos = latest_commits(commits).withColumnRenamed("next_offset", "committed")
-    pending = (
-        unread(records.select("topic", "partition", "offset"),
-               pos.withColumnRenamed("committed", "position"), max_broadcast_rows=max_broadcast_rows)
-        .groupBy(*TRIPLE)
-        .agg(F.count(F.lit(1)).alias("pending_records"))
+    parts = cut_lineage(
+        per_interval(
+            records.select("topic", "partition", "offset"),
+            latest_commits(commits),
+            ["topic", "partition"],
+            F.count(F.lit(1)).alias("records"),
+            (F.max("offset") + 1).alias("end"),
+        )
     )
-    ends = end_offsets(records)
-    out = pos.join(ends, ["topic", "partition"], "left").join(pending, TRIPLE, "left")
+    waiting = F.when(F.col("from_position") >= F.col("committed"), F.col("records"))
     lag = F.col("end_offset") - F.col("committed")
-    return out.select(
-        *TRIPLE,
-        "committed",
-        "end_offset",
-        F.when(lag > 0, lag).otherwise(F.lit(0).cast("bigint")).alias("offset_lag"),
-        F.coalesce(F.col("pending_records"), F.lit(0).cast("bigint")).alias("pending_records"),
+    return (
+        pos.join(parts, ["topic", "partition"], "left")
+        .groupBy(*TRIPLE, "committed")
+        .agg(F.max("end").alias("end_offset"), F.coalesce(F.sum(waiting), F.lit(0)).alias("pending_records"))
+        .select(
+            *TRIPLE,
+            "committed",
+            "end_offset",
+            F.when(lag > 0, lag).otherwise(F.lit(0).cast("bigint")).alias("offset_lag"),
+            "pending_records",
+        )
+    )
+
+
+def commit_delays(commits: DataFrame, records: DataFrame, *, offset_bucket: int = 1_000_000) -> DataFrame:
+    """For every distinct commit, how long the next record had been waiting when it was made.
+
+    The next record is the one with the least offset at or above
+    ``next_offset``. If it is not older than the commit, or there is none, the group had
+    caught up: ``waiting_since`` is NULL and ``delay_us`` 0. Each partition is scanned once
+    from its end, in offset ranges, so neither a long partition nor many
+    commits meet in one task.
+    """
+    none = F.lit(None)
+    events = records.select(
+        "topic", "partition", (-F.col("offset")).alias("_back"), F.lit(0).alias("_commit"), "timestamp",
+        none.cast("string").alias("group_id"), none.cast("timestamp").alias("committed_at"),
+    ).unionByName(
+        commits.distinct().select(
+            "topic", "partition", (-F.col("next_offset")).alias("_back"), F.lit(1).alias("_commit"),
+            none.cast("timestamp").alias("timestamp"), "group_id", "committed_at",
+        )
+    )
+    scanned = bucketed_scan(
+        events,
+        ["topic", "partition"],
+        ["_back", "_commit"],
+        number_bucket(F.col("_back"), offset_bucket),
+        max_before={"_next": F.when(F.col("_commit") == 0, F.struct("_back", "timestamp"))},
+    ).where(F.col("_commit") == 1)
+    since = F.col("_next.timestamp")
+    waiting = F.when(since <= F.col("committed_at"), since)
+    delay = F.unix_micros("committed_at") - F.unix_micros("waiting_since")
+    return scanned.select(
+        *TRIPLE, "committed_at", (-F.col("_back")).alias("next_offset"), waiting.alias("waiting_since")
+    ).withColumn("delay_us", F.coalesce(delay, F.lit(0).cast("bigint")))
+
+
+def carried_positions(commits: DataFrame, moved: DataFrame, partition_count: int) -> DataFrame:
+    """Each group's position on every partition of a topic whose records were moved.
+
+    ``moved`` holds the records with their new ``partition`` and ``offset`` and
+    the ``old_partition`` and ``old_offset`` that the commits speak of. A group
+    continues at its first unread record, or at the partition's end; records
+    after it that it has read already are read again, none is skipped.
+    Returns group_id, partition, next_offset and ``unread`` records.
+    """
+    positions = cut_lineage(latest_commits(commits))
+    parts = cut_lineage(
+        per_interval(
+            moved.select(
+                "topic", F.col("old_partition").alias("partition"), F.col("old_offset").alias("offset"),
+                F.col("partition").alias("new_partition"), F.col("offset").alias("new_offset"),
+            ),
+            positions,
+            ["topic", "partition", "new_partition"],
+            F.count(F.lit(1)).alias("records"),
+            F.min("new_offset").alias("first"),
+        )
+    )
+    groups = commits.select("group_id", "topic").distinct()
+    slots = groups.withColumn("new_partition", F.explode(F.sequence(F.lit(0), F.lit(partition_count - 1))))
+    waiting = F.col("next_offset").isNull() | (F.col("from_position") >= F.col("next_offset"))
+    return (
+        slots.join(parts, ["topic", "new_partition"], "left")
+        .join(positions, TRIPLE, "left")
+        .groupBy("group_id", F.col("new_partition").alias("partition"))
+        .agg(
+            F.coalesce(F.min(F.when(waiting, F.col("first"))), F.sum("records"), F.lit(0)).alias("next_offset"),
+            F.coalesce(F.sum(F.when(waiting, F.col("records"))), F.lit(0)).alias("unread"),
+        )
     )
 
 

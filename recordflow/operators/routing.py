@@ -24,6 +24,8 @@ from recordflow.operators.sizing import broadcast_if_small
 
 # Error of a keyless record under the pinned router.
 NEED_KEY = "Need Message Key"
+# Error of a request to a topic that the catalog does not name.
+UNKNOWN_TOPIC = "Unknown Topic"
 # Keys the pinned router sends to a fixed partition.
 PINNED_KEYS = {"message-key": 0}
 

@@ -50,6 +50,11 @@ def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
     return progress.consumer_lag(read_commits(spark, base), records(spark, base, []))
 
 
+def consumer_delay_history(spark: SparkSession, base: str) -> DataFrame:
+    """How long the next record had been waiting for a group at each of its commits."""
+    return progress.commit_delays(read_commits(spark, base), logs(spark, base))
+
+
 def positions_for_time(spark: SparkSession, base: str, instant: str = DEFAULT_INSTANT) -> DataFrame:
     """First offset at or after ``instant`` in every partition with records."""
     return progress.positions_for_time(logs(spark, base), timestamp_literal(instant))
@@ -235,6 +240,19 @@ SELECT cur.group_id, cur.topic, CAST(cur."partition" AS INTEGER) AS "partition",
 FROM cur LEFT JOIN ends ON cur.topic = ends.topic AND cur."partition" = ends."partition"
 """
 
+CONSUMER_DELAY_HISTORY_SQL = f"""
+WITH c AS (SELECT DISTINCT * FROM group_commits),
+waiting AS (
+  SELECT c.*, r."timestamp" AS since
+  FROM c ASOF LEFT JOIN {_RECORDS} r
+    ON c.topic = r.topic AND c."partition" = r."partition" AND c.next_offset <= r."offset")
+SELECT group_id, topic, CAST("partition" AS INTEGER) AS "partition", committed_at,
+       CAST(next_offset AS BIGINT) AS next_offset,
+       CASE WHEN since <= committed_at THEN since END AS waiting_since,
+       CASE WHEN since <= committed_at THEN epoch_us(committed_at) - epoch_us(since) ELSE 0 END AS delay_us
+FROM waiting
+"""
+
 POSITIONS_FOR_TIME_SQL = f"""
 SELECT topic, CAST("partition" AS INTEGER) AS "partition",
        CAST(min(CASE WHEN "timestamp" >= TIMESTAMPTZ '2026-03-16 00:00:00+00' THEN "offset" END) AS BIGINT) AS "offset"

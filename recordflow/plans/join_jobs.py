@@ -48,6 +48,13 @@ def order_join_unmatched(spark: SparkSession, base: str, target: str | None = No
     return spark.read.parquet(replace_table(unmatched, target))
 
 
+def order_join_corrections_job(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Orders written with an outdated address, with both texts, as a table for the readers of order_join."""
+    target = target or work_dir(spark, "order_join_corrections")
+    found = joins.late_address_corrections(order_rows(spark, base), address_rows(spark, base, "address"))
+    return spark.read.parquet(replace_table(found, target))
+
+
 def asof_vs_current_diff(spark: SparkSession, base: str) -> DataFrame:
     """Orders whose address at order time differs from the current one."""
     return joins.asof_vs_current(order_rows(spark, base), address_rows(spark, base, "address"))
@@ -89,6 +96,21 @@ FROM as_of LEFT JOIN known ON as_of.key = known.key
 WHERE address_value IS NULL
 """
 
+ORDER_JOIN_CORRECTIONS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM order_log WHERE key IS NOT NULL AND value IS NOT NULL),
+a AS (SELECT *, max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset") AS arrival
+      FROM (SELECT DISTINCT * FROM address_log WHERE topic = 'address')),
+m AS (
+  SELECT o.key, o.value, o."timestamp", o."partition" AS op, o."offset" AS oo,
+         arg_max(struct_pack(v := a.value), (a."timestamp", a."partition", a."offset")) AS best,
+         arg_max(struct_pack(v := a.value), (a."timestamp", a."partition", a."offset"))
+           FILTER (a.arrival <= o."timestamp") AS seen
+  FROM o JOIN a ON o.key = a.key AND a."timestamp" <= o."timestamp" GROUP BY ALL)
+SELECT key, value || ' send to ' || seen.v AS written_value, value || ' send to ' || best.v AS value,
+       "timestamp", CAST(op AS INTEGER) AS order_partition, CAST(oo AS BIGINT) AS order_offset
+FROM m WHERE seen.v IS DISTINCT FROM best.v
+"""
+
 _CURRENT_CTE = """
 spread AS (SELECT key, min("partition") AS lo, max("partition") AS hi FROM a GROUP BY key),
 cur AS (

@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordflow.config import cut_lineage, work_dir
+from recordflow.functions.hashing import partition_for_key
 from recordflow.operators import routing
-from recordflow.operators.progress import end_offsets
+from recordflow.operators.ordered import ADAPTIVE_BUCKET, bucketed_scan, with_adaptive_time_bucket, with_arrival
+from recordflow.operators.progress import carried_positions, end_offsets
+from recordflow.operators.sizing import broadcast_if_small
 from recordflow.plans.common import topic_records
 from recordflow.schema import RECORD_SCHEMA
 from recordflow.sinks.records import write_records
-from recordflow.sinks.tables import read_if_present
-from recordflow.sources.records import read_catalog, read_outbox
+from recordflow.sinks.tables import read_if_present, replace_table
+from recordflow.sources.records import read_catalog, read_commits, read_outbox, read_records, table_path
 
 SENT_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [T.StructField("request_id", T.LongType(), True)])
 REJECT_SCHEMA = "request_id long, topic string, error string"
@@ -104,6 +107,64 @@ def producer_pinned_send_job(spark: SparkSession, base: str, target: str | None
     return receipts.unionByName(rejects).dropDuplicates(["request_id"])
 
 
+def delivery_outcomes(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """A receipt or an error for every outbox request, in one table, with the counts of its topic.
+
+    Requests are routed by the pinned router. Those without a key or to a topic
+    that the catalog does not name fail and use no offset.
+    """
+    target = target or work_dir(spark, "delivery_outcomes")
+    requests = read_outbox(spark, base).select("request_id", "topic", "key")
+    routed = routing.with_partition_count(requests, read_catalog(spark, base))
+    partition, error = routing.route_pinned(F.col("partition_count"))
+    unknown = F.when(F.col("partition_count").isNull(), F.lit(routing.UNKNOWN_TOPIC))
+    routed = cut_lineage(
+        routed.select("request_id", "topic", partition.alias("partition"), F.coalesce(error, unknown).alias("error"))
+    )
+    failed = F.col("error").isNotNull()
+    sent = routing.assign_offsets(routed.where(~failed), _ends(spark, base, None), "request_id")
+    errors = routed.where(failed).withColumns(
+        {"partition": F.lit(None).cast("int"), "offset": F.lit(None).cast("bigint")}
+    )
+    counts = routed.groupBy("topic").agg(
+        F.count_if(~failed).alias("topic_sent"), F.count_if(failed).alias("topic_failed")
+    )
+    outcomes = sent.unionByName(errors).join(broadcast_if_small(counts, materialize=True), "topic")
+    columns = ["request_id", "topic", "partition", "offset", "error", "topic_sent", "topic_failed"]
+    return spark.read.parquet(replace_table(outcomes.select(*columns), target))
+
+
+def stream_log_repartition_job(
+    spark: SparkSession, base: str, target: str | None = None, topic: str = "stream_log", partition_count: int = 12
+) -> DataFrame:
+    """Move ``topic`` to ``partition_count`` partitions and carry every group's position over.
+
+    Keyless records go to their old partition modulo the new count. In each
+    new partition records keep the order of their arrival. The positions are
+    derived from the written records and stored after them.
+    """
+    target = target or work_dir(spark, "repartitioned")
+    arrived = with_arrival(read_records(spark, table_path(base, "topic_log"), topics=[topic]))
+    new = F.coalesce(
+        partition_for_key(F.col("key"), partition_count), F.pmod(F.col("partition"), F.lit(partition_count))
+    )
+    routed = cut_lineage(arrived.withColumn("new_partition", new.cast("int")))
+    sliced = with_adaptive_time_bucket(
+        routed, ["new_partition"], F.col("arrival"), coarse_micros=3_600_000_000, max_rows=2_000_000
+    )
+    numbered = bucketed_scan(
+        sliced, ["new_partition"], ["arrival", "partition", "offset"], F.col(ADAPTIVE_BUCKET), rank="_rank"
+    )
+    moved = numbered.select(
+        "key", "value", "topic", F.col("new_partition").alias("partition"), (F.col("_rank") - 1).alias("offset"),
+        "timestamp", F.col("partition").alias("old_partition"), F.col("offset").alias("old_offset"),
+    )
+    written = spark.read.parquet(replace_table(moved, f"{target}/records", ["partition"]))
+    commits = read_commits(spark, base).where(F.col("topic") == topic)
+    positions = carried_positions(commits, written, partition_count)
+    return spark.read.parquet(replace_table(positions, f"{target}/positions"))
+
+
 def route_records_to_partitions(
     spark: SparkSession, base: str, topic: str = "stream_log", partition_count: int = 12
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from recordflow.operators.records import long_values, retopic
 from recordflow.operators.sizing import broadcast_if_small
 from recordflow.schema import POSITION, RECORD_COLUMNS
 from recordflow.sinks.text import write_lines
+from recordflow.sources.kafka import from_kafka_rows
 from recordflow.streaming.runner import (
     BATCH,
     completed_attempt,
@@ -57,6 +58,24 @@ def start_dedupe(stream: DataFrame, path: str, checkpoint: str, *, trigger: Trig
     return start(unique_records(stream).select(*RECORD_COLUMNS), checkpoint, path=path, trigger=trigger)
 
 
+ARCHIVE_SCHEMA = "key string, value string, partition int, offset bigint, timestamp timestamp, topic string, day date"
+
+
+def start_archive(messages: DataFrame, path: str, checkpoint: str, *, trigger: Trigger = None) -> StreamingQuery:
+    """Archive a message broker's rows (key and value as bytes) as records, in folders by topic and UTC day.
+
+    Every message is written once, under the day of its own timestamp, however late it comes.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.expr("unix_micros(timestamp) div 86400000000").cast("int"))
+    records = from_kafka_rows(unique_records(messages)).withColumn("day", day)
+    return start(records, checkpoint, path=path, trigger=trigger, partition_by=["topic", "day"])
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """All archived records; a filter on topic or day reads only its folders."""
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select(*RECORD_COLUMNS, "day")
+
+
 def start_partition_counts(stream: DataFrame, root: str, checkpoint: str, *, trigger: Trigger = None) -> StreamingQuery:
     """Running records, last offset and newest timestamp per partition; updates per batch under ``root``."""
     figures = unique_records(stream).groupBy("topic", "partition").agg(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +23,7 @@ def start(
     mode: str = "append",
     trigger: Mapping[str, object] | None = None,
     fmt: str = "parquet",
+    partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Start ``df`` into a file sink at ``path`` or through ``foreach_batch``.
 
@@ -34,7 +35,7 @@ def start(
     if foreach_batch is not None:
         writer = writer.foreachBatch(foreach_batch)
     else:
-        writer = writer.format(fmt).option("path", path)
+        writer = writer.format(fmt).option("path", path).partitionBy(*partition_by)
     return writer.start()
 
 

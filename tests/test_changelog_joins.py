@@ -76,6 +76,15 @@ def test_asof_vs_current_diff(spark, scale, request):
     assert assert_same(jj.asof_vs_current_diff(spark, base), base, jj.ASOF_VS_CURRENT_DIFF_SQL) > 0
 
 
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("width, rows", [(joins.HOUR_MICROS, joins.SLICE_ROWS), (5_000_000, 2)])
+def test_late_address_corrections(spark, scale, width, rows, request):
+    base = request.getfixturevalue(scale)
+    orders, addresses = jj.order_rows(spark, base), jj.address_rows(spark, base)
+    out = joins.late_address_corrections(orders, addresses, bucket_micros=width, slice_rows=rows)
+    assert_same(out, base, jj.ORDER_JOIN_CORRECTIONS_SQL)
+
+
 def test_asof_vs_current_small_buckets(spark, medium):
     out = joins.asof_vs_current(
         jj.orders(spark, medium), jj.addresses(spark, medium), bucket_micros=5_000_000

@@ -33,6 +33,7 @@ CASES = [
     (cj.committed_positions, cj.COMMITTED_POSITIONS_SQL),
     (cj.unread_records, cj.UNREAD_RECORDS_SQL),
     (cj.consumer_lag, cj.CONSUMER_LAG_SQL),
+    (cj.consumer_delay_history, cj.CONSUMER_DELAY_HISTORY_SQL),
     (cj.positions_for_time, cj.POSITIONS_FOR_TIME_SQL),
     (cj.consumer_log_job, cj.CONSUMER_LOG_JOB_SQL),
     (cj.worker_pool_consumer_job, cj.WORKER_POOL_CONSUMER_JOB_SQL),

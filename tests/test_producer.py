@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 
 from recordflow.plans import producer_jobs as pj
+from recordflow.sinks.tables import read_current
 from tests.brute import murmur2, table
 
 SCALES = ["medium", "odd"]
@@ -115,3 +117,51 @@ def test_route_records_to_partitions(spark, scale, request):
             assert 0 <= r.new_partition < 12
     again = {(r.partition, r.offset): r.new_partition for r in pj.route_records_to_partitions(spark, base).collect()}
     assert again == {(r.partition, r.offset): r.new_partition for r in got}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_delivery_outcomes(spark, scale, request):
+    base = request.getfixturevalue(scale)
+    counts, ends = _context(base)
+    outbox = {r["request_id"]: r for r in table(base, "outbox")}
+    found = pj.delivery_outcomes(spark, base).collect()
+    assert sorted(r.request_id for r in found) == sorted(outbox)
+    sent, failed = Counter(), Counter()
+    for r in found:
+        key, topic = outbox[r.request_id]["key"], outbox[r.request_id]["topic"]
+        error = "Need Message Key" if key is None else None if topic in counts else "Unknown Topic"
+        assert (r.topic, r.error) == (topic, error)
+        (failed if error else sent)[topic] += 1
+        if error:
+            assert r.partition is None and r.offset is None
+        else:
+            assert r.partition == (0 if key == "message-key" else murmur2(key.encode()) % counts[topic])
+    assert all((r.topic_sent, r.topic_failed) == (sent[r.topic], failed[r.topic]) for r in found)
+    _check_offsets([r for r in found if not r.error], ends)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_stream_log_repartition_job(spark, scale, request):
+    base = request.getfixturevalue(scale)
+    rows = {(r["partition"], r["offset"]): r for r in table(base, "topic_log") if r["topic"] == "stream_log"}
+    newest, moved = {}, {}
+    for (part, offset), r in sorted(rows.items()):
+        newest[part] = max(newest.get(part, r["timestamp"]), r["timestamp"])
+        new = part % 12 if r["key"] is None else murmur2(r["key"].encode()) % 12
+        moved.setdefault(new, []).append((newest[part], part, offset))
+    latest = {}
+    for c in table(base, "group_commits"):
+        if c["topic"] == "stream_log":
+            at = latest.setdefault(c["group_id"], {})
+            at[c["partition"]] = max(at.get(c["partition"], (c["committed_at"], -1)), (c["committed_at"], c["next_offset"]))
+    want = []
+    for group, at in latest.items():
+        for new in range(12):
+            order = sorted(moved.get(new, []))
+            unread = [i for i, (_, p, o) in enumerate(order) if p not in at or o >= at[p][1]]
+            want.append((group, new, unread[0] if unread else len(order), len(unread)))
+    target = tempfile.mkdtemp(prefix="repartition-")
+    got = pj.stream_log_repartition_job(spark, base, target)
+    assert got.columns == ["group_id", "partition", "next_offset", "unread"]
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+    assert read_current(spark, os.path.join(target, "records")).count() == len(rows)
