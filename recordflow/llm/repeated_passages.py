@@ -7,6 +7,10 @@ compare the surroundings of equal marks. Surroundings that are equal as a whole
 are settled by counting hashes. The others are sorted as suffixes: where a
 suffix shares ``length`` bytes or more with its neighbour in the order, that
 stretch occurs twice.
+
+Marks inside a very common passage can have any number of different
+surroundings. Those are not gathered in one place: the hashes of all strings of
+``length`` bytes over such a mark are counted across the cluster instead.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 
 from recordflow.llm.storage import stored
 from recordflow.llm.suffix_array import common_prefixes, suffix_array
+from recordflow.operators.sizing import broadcast_if_small
 
 # An odd number whose powers weigh the bytes of a rolling hash modulo 2**64, and its inverse.
 _BASE = 0x9E3779B97F4A7C15
@@ -219,6 +224,44 @@ def _surroundings(texts: DataFrame, length: int, width: int) -> DataFrame:
     return texts.mapInArrow(run, "gram long, around long, before binary, after binary")
 
 
+def _windows(texts: DataFrame, length: int, width: int) -> DataFrame:
+    """(gram, around, back, window) for each string of ``length`` bytes over a mark in ``wanted``.
+
+    ``back`` is how far before the mark the string begins, ``window`` its hash.
+    """
+    span = length - width + 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, wanted in zip(batch.column(0), batch.column(1)):
+                text = text.as_py()
+                hashes = Hashes(text)
+                for mark in wanted.as_py():
+                    at = mark["at"]
+                    begins = np.arange(max(at - span + 1, 0), min(at, len(text) - length) + 1)
+                    same = [np.full(len(begins), mark[name]) for name in ("gram", "around")]
+                    found = hashes.of(begins, begins + length).view(np.int64)
+                    columns = [*same, (at - begins).astype(np.int32), found]
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["gram", "around", "back", "window"])
+
+    return texts.mapInArrow(run, "gram long, around long, back int, window long")
+
+
+def _count_windows(windows: DataFrame, length: int) -> DataFrame:
+    """(gram, around, spans) of the surroundings that share a string of ``length`` bytes with other ones."""
+    same = ["gram", "back", "window"]
+    again = windows.groupBy(*same).agg(F.count("*").alias("times")).where("times > 1").select(*same)
+    backs = windows.join(again, same, "left_semi").groupBy("gram", "around").agg(F.collect_list("back").alias("backs"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = [_merged([(-back, length - back) for back in found]) for found in batch.column(2).to_pylist()]
+            columns = [batch.column(0), batch.column(1), pa.array(spans, pa.list_(pa.list_(pa.int64())))]
+            yield pa.RecordBatch.from_arrays(columns, ["gram", "around", "spans"])
+
+    return backs.mapInArrow(run, "gram long, around long, spans array<array<long>>")
+
+
 def _compare(contexts: DataFrame, length: int) -> DataFrame:
     """(gram, around, spans) of the contexts that share a stretch with another one of their mark."""
 
@@ -246,7 +289,8 @@ def _compare(contexts: DataFrame, length: int) -> DataFrame:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", *, length: int = 400, width: int = 100
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", *, length: int = 400, width: int = 100,
+    crowd: int = 1000,
 ) -> DataFrame:
     """What is left of each text without the bytes in any string of ``length`` bytes that starts twice.
 
@@ -254,23 +298,32 @@ def remove_repeated_passages(
     included, and may overlap; null texts are empty. Returns the identifier,
     ``n_bytes``, ``n_removed``, ``n_spans`` (stretches removed),
     ``kept`` (the bytes left, binary) and ``kept_sha256`` for every row.
+
+    Marks of ``width`` bytes with more than ``crowd`` different surroundings are
+    settled by counting strings, others by sorting; the result is the same.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"), F.unhex(F.md5(text)).alias("key"), text.cast("binary").alias("text"))
     found = stored(_mark_texts(rows.select("key", "text"), length, width), "text-marks")
-    kinds = found.groupBy("gram", "around").agg(
-        F.count("*").alias("times"), F.min(F.struct("key", "at")).alias("first")
-    )
     kinds = stored(
-        kinds.withColumn("kinds", F.count("*").over(Window.partitionBy("gram"))).where("times > 1 OR kinds > 1"), "mark-kinds"
-    )
-    wanted = (
-        kinds.where("kinds > 1")
-        .groupBy(F.col("first.key").alias("key"))
-        .agg(F.collect_list(F.struct("first.at", "gram", "around")).alias("wanted"))
+        found.groupBy("gram", "around").agg(F.count("*").alias("times"), F.min(F.struct("key", "at")).alias("first")),
+        "mark-kinds",
     )
-    sources = rows.select("key", "text").join(stored(wanted, "marks-wanted"), "key").dropDuplicates(["key"])
-    spans = _compare(_surroundings(sources.select("text", "wanted"), length, width), length)
+    crowded = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where(F.col("kinds") > crowd).select("gram")
+    crowded = broadcast_if_small(crowded, materialize=True)
+    few = kinds.join(crowded, "gram", "left_anti")
+    few = few.withColumn("kinds", F.count("*").over(Window.partitionBy("gram"))).where("kinds > 1")
+
+    def with_text(marks: DataFrame) -> DataFrame:
+        """(text, wanted): the texts that hold the first of each surroundings, with their places."""
+        wanted = marks.groupBy(F.col("first.key").alias("key")).agg(
+            F.collect_list(F.struct("first.at", "gram", "around")).alias("wanted")
+        )
+        held = rows.select("key", "text").join(stored(wanted, "marks-wanted"), "key")
+        return held.dropDuplicates(["key"]).select("text", "wanted")
+
+    windows = stored(_windows(with_text(kinds.join(crowded, "gram", "left_semi")), length, width), "mark-windows")
+    spans = _compare(_surroundings(with_text(few), length, width), length).unionByName(_count_windows(windows, length))
     # Surroundings that occur twice as a whole are repeated from end to end.
     settled = kinds.where("times > 1").select("gram", "around", F.lit(None).cast("array<array<long>>").alias("spans"))
     partly = spans.join(settled.select("gram", "around"), ["gram", "around"], "left_anti")

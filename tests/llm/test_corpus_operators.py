@@ -317,17 +317,18 @@ def brute_repeats(texts: list[bytes], length: int) -> list[tuple[int, int, bytes
     return out
 
 
-def test_repeated_passages_match_brute_force(spark, docs, empty):
+@pytest.mark.parametrize("crowd", [1000, 1, 3])
+def test_repeated_passages_match_brute_force(spark, docs, empty, crowd):
     rng = random.Random(8)
     pool = [words(rng, 25, 30) for _ in range(12)]
     made = ["".join(rng.choice(pool)[rng.randint(0, 9) : rng.randint(20, 90)] for _ in range(rng.randint(0, 9))) for _ in range(60)]
     made += ["é" * 200, "ab" * 90, "x" * 39, made[5]]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(made)], "doc_id long, text string").repartition(4)
-    found = repeated_passages.remove_repeated_passages(df, length=40, width=10).orderBy("doc_id").collect()
+    found = repeated_passages.remove_repeated_passages(df, length=40, width=10, crowd=crowd).orderBy("doc_id").collect()
     expected = brute_repeats([t.encode() for t in made], 40)
     assert [(r.n_removed, r.n_spans, bytes(r.kept)) for r in found] == expected
     rows = [r.text for r in docs.collect()]
-    found = repeated_passages.remove_repeated_passages(docs).collect()
+    found = repeated_passages.remove_repeated_passages(docs, crowd=crowd).collect()
     expected = brute_repeats([(t or "").encode() for t in rows], 400)
     assert Counter((r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == Counter(expected)
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
