@@ -16,7 +16,7 @@ surroundings. Those are not gathered in one place: the hashes of all strings of
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -224,42 +224,84 @@ def _surroundings(texts: DataFrame, length: int, width: int) -> DataFrame:
     return texts.mapInArrow(run, "gram long, around long, before binary, after binary")
 
 
-def _windows(texts: DataFrame, length: int, width: int) -> DataFrame:
-    """(gram, around, back, window) for each string of ``length`` bytes over a mark in ``wanted``.
+def _blocks(texts: DataFrame, length: int, width: int) -> DataFrame:
+    """Strings of ``length`` bytes over each mark in ``wanted``, by neighbouring places.
 
-    ``back`` is how far before the mark the string begins, ``window`` its hash.
+    A string is named by how far before the mark it begins. A block covers
+    those from ``low`` to ``high``: ``core`` is the hash of the bytes that all
+    have in common, ``whole`` of all bytes that they cover.
     """
     span = length - width + 1
+    step = max(span // 10, 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = np.arange(0, span, step)
+        last = np.minimum(first + step, span) - 1
         for batch in batches:
             for text, wanted in zip(batch.column(0), batch.column(1)):
-                text = text.as_py()
+                text, out = text.as_py(), []
                 hashes = Hashes(text)
                 for mark in wanted.as_py():
                     at = mark["at"]
-                    begins = np.arange(max(at - span + 1, 0), min(at, len(text) - length) + 1)
-                    same = [np.full(len(begins), mark[name]) for name in ("gram", "around")]
-                    found = hashes.of(begins, begins + length).view(np.int64)
-                    columns = [*same, (at - begins).astype(np.int32), found]
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["gram", "around", "back", "window"])
+                    least, most = max(at + length - len(text), 0), min(at, span - 1)
+                    block = np.flatnonzero((last >= least) & (first <= most))
+                    low, high = np.maximum(first[block], least), np.minimum(last[block], most)
+                    core = hashes.of(at - first[block], at + length - last[block])
+                    whole = hashes.of(at - high, at + length - low) + (low * 1009 + high).astype(np.uint64)
+                    same = [np.full(len(block), mark[name]) for name in ("gram", "around")]
+                    out.append((*same, block, low, high, core.view(np.int64), whole.view(np.int64)))
+                columns = [pa.array(np.concatenate(c)) for c in zip(*out)]
+                yield pa.RecordBatch.from_arrays(columns, ["gram", "around", "block", "low", "high", "core", "whole"])
+
+    return texts.mapInArrow(run, "gram long, around long, block long, low long, high long, core long, whole long")
 
-    return texts.mapInArrow(run, "gram long, around long, back int, window long")
 
+def _windows(texts: DataFrame, length: int) -> DataFrame:
+    """(gram, around, low, window): the hash of each string in the ``blocks`` of the marks in ``wanted``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, wanted in zip(batch.column(0), batch.column(1)):
+                hashes, out = Hashes(text.as_py()), []
+                for mark in wanted.as_py():
+                    low = np.concatenate([np.arange(b["low"], b["high"] + 1) for b in mark["blocks"]])
+                    window = hashes.of(mark["at"] - low, mark["at"] - low + length).view(np.int64)
+                    out.append((*(np.full(len(low), mark[name]) for name in ("gram", "around")), low, window))
+                columns = [pa.array(np.concatenate(c)) for c in zip(*out)]
+                yield pa.RecordBatch.from_arrays(columns, ["gram", "around", "low", "window"])
 
-def _count_windows(windows: DataFrame, length: int) -> DataFrame:
-    """(gram, around, spans) of the surroundings that share a string of ``length`` bytes with other ones."""
-    same = ["gram", "back", "window"]
-    again = windows.groupBy(*same).agg(F.count("*").alias("times")).where("times > 1").select(*same)
-    backs = windows.join(again, same, "left_semi").groupBy("gram", "around").agg(F.collect_list("back").alias("backs"))
+    return texts.mapInArrow(run, "gram long, around long, low long, window long")
+
+
+def _more_than_one(rows: DataFrame, *same: str) -> DataFrame:
+    """Rows that share the values of the columns ``same`` with another row."""
+    return rows.join(rows.groupBy(*same).agg(F.count("*").alias("times")).where("times > 1").select(*same), [*same], "left_semi")
+
+
+def _count_strings(marks: DataFrame, with_text: Callable[..., DataFrame], length: int, width: int) -> DataFrame:
+    """(gram, around, spans) of the surroundings that share a string of ``length`` bytes with other ones.
+
+    Surroundings with an equal block have all its strings twice. One of them
+    stands for all when strings are compared one by one, which is only done in
+    blocks whose core occurs in another one.
+    """
+    blocks = stored(_blocks(with_text(marks), length, width), "mark-blocks")
+    equal = _more_than_one(blocks, "gram", "block", "whole").select("gram", "around", "low", "high")
+    kinds = blocks.groupBy("gram", "block", "whole").agg(F.min(F.struct("around", "low", "high", "core")).alias("one"))
+    kinds = stored(kinds.select("gram", "block", "one.*"), "block-kinds")
+    compared = _more_than_one(kinds, "gram", "block", "core").groupBy("gram", "around")
+    compared = marks.join(compared.agg(F.collect_list(F.struct("low", "high")).alias("blocks")), ["gram", "around"])
+    windows = stored(_windows(with_text(compared, "blocks"), length), "mark-strings")
+    single = _more_than_one(windows, "gram", "low", "window").select("gram", "around", "low", F.col("low").alias("high"))
+    found = equal.unionByName(single).groupBy("gram", "around").agg(F.collect_list(F.struct("low", "high")).alias("found"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = [_merged([(-back, length - back) for back in found]) for found in batch.column(2).to_pylist()]
+            spans = [_merged([(-f["high"], length - f["low"]) for f in row]) for row in batch.column(2).to_pylist()]
             columns = [batch.column(0), batch.column(1), pa.array(spans, pa.list_(pa.list_(pa.int64())))]
             yield pa.RecordBatch.from_arrays(columns, ["gram", "around", "spans"])
 
-    return backs.mapInArrow(run, "gram long, around long, spans array<array<long>>")
+    return found.mapInArrow(run, "gram long, around long, spans array<array<long>>")
 
 
 def _compare(contexts: DataFrame, length: int) -> DataFrame:
@@ -314,16 +356,16 @@ def remove_repeated_passages(
     few = kinds.join(crowded, "gram", "left_anti")
     few = few.withColumn("kinds", F.count("*").over(Window.partitionBy("gram"))).where("kinds > 1")
 
-    def with_text(marks: DataFrame) -> DataFrame:
+    def with_text(marks: DataFrame, *more: str) -> DataFrame:
         """(text, wanted): the texts that hold the first of each surroundings, with their places."""
         wanted = marks.groupBy(F.col("first.key").alias("key")).agg(
-            F.collect_list(F.struct("first.at", "gram", "around")).alias("wanted")
+            F.collect_list(F.struct("first.at", "gram", "around", *more)).alias("wanted")
         )
         held = rows.select("key", "text").join(stored(wanted, "marks-wanted"), "key")
         return held.dropDuplicates(["key"]).select("text", "wanted")
 
-    windows = stored(_windows(with_text(kinds.join(crowded, "gram", "left_semi")), length, width), "mark-windows")
-    spans = _compare(_surroundings(with_text(few), length, width), length).unionByName(_count_windows(windows, length))
+    many = _count_strings(kinds.join(crowded, "gram", "left_semi"), with_text, length, width)
+    spans = _compare(_surroundings(with_text(few), length, width), length).unionByName(many)
     # Surroundings that occur twice as a whole are repeated from end to end.
     settled = kinds.where("times > 1").select("gram", "around", F.lit(None).cast("array<array<long>>").alias("spans"))
     partly = spans.join(settled.select("gram", "around"), ["gram", "around"], "left_anti")
