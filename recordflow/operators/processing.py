@@ -5,7 +5,9 @@
 - ``map_values``: a function of the value alone, applied in parallel in no
   set order, batched through Arrow.
 - ``process_ordered``: a function that must see each partition's records in
-  rising offset order.
+  rising offset order, one task per partition.
+- ``process_runs``: the same for a function that needs no memory beyond what its
+  rows carry, so a large partition is shared by many tasks.
 
 Python only runs here because the user code is Python; everything around it
 (filters, projections, repartitioning, sorting) stays in the JVM. Select
@@ -18,7 +20,10 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -128,3 +133,37 @@ def process_ordered(
             yield from worker(worker_name.format(wid), (piece for _, piece in group))
 
     return arranged.mapInPandas(run, schema)
+
+
+def process_runs(
+    df: DataFrame,
+    worker: Callable[[str, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: T.StructType | str,
+    *,
+    workers: int = 3,
+    worker_name: str = "consumer-thread-{}",
+) -> DataFrame:
+    """Share the partitions among named workers, which get their records in runs of rising offsets.
+
+    A run holds records of one (topic, partition) that lie in one Spark
+    partition of ``df``. ``worker(name, batches)`` is called once for each run, as
+    often as a large partition is split; what it must know of the records
+    before a run has to come with the rows, such as a previous offset.
+    """
+    place = ["topic", "partition"]
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            changed = np.zeros(max(batch.num_rows - 1, 0), bool)
+            for column in map(batch.column, place):
+                changed |= pc.fill_null(pc.not_equal(column[1:], column[:-1]), True).to_numpy(zero_copy_only=False)
+            cuts = [0, *(np.flatnonzero(changed) + 1).tolist(), batch.num_rows]
+            for begin, end in zip(cuts, cuts[1:]):
+                if end > begin:
+                    yield tuple(batch.column(c)[begin].as_py() for c in place), batch.slice(begin, end - begin)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (_, partition), group in itertools.groupby(pieces(batches), key=lambda item: item[0]):
+            yield from worker(worker_name.format((partition or 0) % workers), (piece for _, piece in group))
+
+    return df.sortWithinPartitions(*place, "offset").mapInArrow(run, schema)

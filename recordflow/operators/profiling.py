@@ -14,21 +14,23 @@ from recordflow.functions.hashing import key_hash
 from recordflow.functions.text import normal_key
 from recordflow.operators.ordered import bucketed_scan, number_bucket
 from recordflow.operators.progress import partitions_of
+from recordflow.operators.records import content_hashes
 from recordflow.operators.sizing import broadcast_if_small
 from recordflow.schema import POSITION
 
 OFFSET_BUCKET = 1_000_000
 
 
-def partition_stats(records: DataFrame) -> DataFrame:
-    """Per (topic, partition): records, first and last offset, bytes of keys and values."""
+def partition_sizes(rows: DataFrame) -> DataFrame:
+    """Per (topic, partition): records, and bytes of their keys and values.
+
+    ``rows`` are the rows as delivered. Copies are dropped by position and
+    hashes of the content, so only numbers are shuffled.
+    """
+    size = F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))
+    records = rows.select(*POSITION, size.alias("_bytes"), *content_hashes("key", "value")).distinct()
     return records.groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.min("offset").alias("first_offset"),
-        F.max("offset").alias("last_offset"),
-        F.sum(
-            F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))
-        ).cast("bigint").alias("bytes"),
+        F.count(F.lit(1)).alias("records"), F.sum("_bytes").cast("bigint").alias("bytes")
     )
 
 
@@ -56,13 +58,11 @@ def offset_continuity(rows: DataFrame) -> DataFrame:
     ``rows`` are the rows as delivered. A conflict is an offset delivered
     with differing content.
     """
-    # Distinct rows first (hash aggregate over every column, copies combined
-    # map-side), then a narrow aggregate per position: how many rows were
-    # delivered and how many distinct versions exist.
-    per_row = rows.groupBy(*POSITION, "key", "value", "timestamp").agg(F.count(F.lit(1)).alias("_n"))
-    per_offset = per_row.groupBy(*POSITION).agg(
-        F.sum("_n").alias("_rows"),
-        (F.count(F.lit(1)) > 1).cast("int").alias("_conflict"),
+    # Content is compared by hashes, so the one wide shuffle carries only numbers.
+    hashed = rows.select(*POSITION, *content_hashes("key", "value", "timestamp"))
+    differs = (F.min("_hash_1") != F.max("_hash_1")) | (F.min("_hash_2") != F.max("_hash_2"))
+    per_offset = hashed.groupBy(*POSITION).agg(
+        F.count(F.lit(1)).alias("_rows"), differs.cast("int").alias("_conflict")
     )
     agg = per_offset.groupBy("topic", "partition").agg(
         F.sum("_rows").alias("delivered_rows"),
@@ -106,9 +106,9 @@ def late_records(records: DataFrame, offset_bucket: int = OFFSET_BUCKET) -> Data
     )
 
 
-def partition_skew(catalog: DataFrame, records: DataFrame) -> DataFrame:
+def partition_skew(catalog: DataFrame, rows: DataFrame) -> DataFrame:
     """Per partition of each catalog topic with records: records, bytes, share and skew."""
-    stats = partition_stats(records)
+    stats = partition_sizes(rows)
     totals = stats.groupBy("topic").agg(F.sum("records").alias("_topic_records"))
     parts = partitions_of(catalog).join(totals, "topic")
     out = parts.join(stats, ["topic", "partition"], "left")

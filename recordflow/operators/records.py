@@ -25,6 +25,15 @@ def distinct_records(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     return df.select(*keep).distinct()
 
 
+def content_hashes(*columns: str) -> list[Column]:
+    """Two independent 64-bit hashes (``_hash_1``, ``_hash_2``) of a row's ``columns``, to compare texts by number.
+
+    Spark's hashes pass over NULLs, so which columns are NULL is hashed as well.
+    """
+    nulls = [F.col(c).isNull() for c in columns]
+    return [F.xxhash64(F.lit(seed), *nulls, *columns).alias(f"_hash_{seed}") for seed in (1, 2)]
+
+
 def with_deliveries(df: DataFrame) -> DataFrame:
     """One row per position with ``deliveries``, the number of rows delivered for it.
 

@@ -16,8 +16,9 @@ commit of a partition decides, also one that moves the group back.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from recordflow.config import cut_lineage, work_dir
 from recordflow.functions.text import audit_line
 from recordflow.operators import progress
 from recordflow.operators.ordered import bucketed_scan, number_bucket
-from recordflow.operators.processing import map_values
+from recordflow.operators.processing import map_values, process_runs
 from recordflow.operators.sizing import broadcast_if_small
 from recordflow.plans.common import DEFAULT_INSTANT, logs, records, topic_records
 from recordflow.sinks.tables import completed_runs, read_runs
@@ -141,16 +142,27 @@ def worker_pool_consumer_job(
     return spark.read.parquet(out)
 
 
+def hand_on(name: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The user worker of the multi-reader job: passes every record on under its own name."""
+    for batch in batches:
+        columns = [pa.repeat(name, batch.num_rows), *map(batch.column, READ_COLUMNS)]
+        yield pa.RecordBatch.from_arrays(columns, ["worker", *READ_COLUMNS])
+
+
+READ_COLUMNS = ("partition", "offset", "value", "previous_offset")
+
+
 def multi_reader_consumer_job(
     spark: SparkSession, base: str, target: str | None = None,
     group_id: str = "test-group-2", topic: str = "test", workers: int = 3,
-    offset_bucket: int = 1_000_000,
+    offset_bucket: int = 1_000_000, worker=hand_on,
 ) -> DataFrame:
     """Share the topic's partitions among ``workers`` named readers, each in offset order.
 
-    Each partition belongs to one worker; ``previous_offset`` is the
-    greatest offset read before a record in its partition. It is computed by
-    an offset-range scan, so a large partition is still read by many tasks.
+    Each partition belongs to one worker, whose function gets its records in
+    rising offset order. ``previous_offset`` is the greatest offset read before a
+    record in its partition. An offset-range scan attaches it to every record,
+    so a large partition is read in several runs by several tasks.
     """
     target = target or work_dir(spark, "multi_reader")
     read = cut_lineage(_unread_for_group(spark, base, target, group_id, topic, "results"))
@@ -161,36 +173,17 @@ def multi_reader_consumer_job(
         number_bucket(F.col("offset"), offset_bucket),
         max_before={"previous_offset": F.col("offset")},
     )
-    worker = F.concat(
-        F.lit("consumer-thread-"), F.pmod(F.col("partition"), F.lit(workers)).cast("string")
+    handed = process_runs(
+        scanned.select("topic", *READ_COLUMNS), worker,
+        "worker string, partition int, offset bigint, value string, previous_offset bigint", workers=workers,
     )
-    out_df = scanned.select(worker.alias("worker"), "partition", "offset", "value", "previous_offset")
     run = _new_run(spark)
     out = os.path.join(target, "results", run)
-    out_df.write.parquet(out)
+    handed.write.parquet(out)
     _commit(read, target, group_id, run)
     return spark.read.parquet(out)
 
 
-def previous_offsets(name: str, batches):
-    """An ordered worker: emits each record with the offset read before it in its partition."""
-    last: dict[tuple, int] = {}
-    for batch in batches:
-        prev = []
-        for t, p, o in zip(batch["topic"], batch["partition"], batch["offset"]):
-            prev.append(last.get((t, p)))
-            last[(t, p)] = o
-        yield pd.DataFrame(
-            {
-                "worker": name,
-                "partition": batch["partition"].astype("int32"),
-                "offset": batch["offset"].astype("int64"),
-                "value": batch["value"],
-                "previous_offset": pd.array(prev, dtype="Int64"),
-            }
-        )
-
-
 # DuckDB queries stating each job's expected result, over views named after the tables.
 _LOGS = """(SELECT * FROM topic_log UNION ALL SELECT * FROM order_log UNION ALL SELECT * FROM address_log)"""
 _RECORDS = f"""(SELECT DISTINCT * FROM {_LOGS})"""

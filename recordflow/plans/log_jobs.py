@@ -108,7 +108,7 @@ def late_record_report(spark: SparkSession, base: str) -> DataFrame:
 
 def partition_skew_report(spark: SparkSession, base: str) -> DataFrame:
     """Records and bytes per partition against the topic mean."""
-    return profiling.partition_skew(read_catalog(spark, base), records(spark, base, ["key", "value"]))
+    return profiling.partition_skew(read_catalog(spark, base), logs(spark, base))
 
 
 def hot_keys(spark: SparkSession, base: str) -> DataFrame:

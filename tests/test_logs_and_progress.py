@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from recordflow.operators import profiling
 from recordflow.plans import consumer_jobs as cj
 from recordflow.plans import log_jobs as lj
+from recordflow.schema import RECORD_SCHEMA
 from recordflow.sinks.tables import current_version, read_current, replace_table
 from tests.oracle import assert_same, duck
 
@@ -316,3 +319,19 @@ def test_offset_continuity_counts_repeats_gaps_and_conflicts(spark):
     ]
     got = profiling.offset_continuity(spark.createDataFrame(rows, RECORD_SCHEMA)).collect()
     assert [tuple(r) for r in got] == [("t", 0, 6, 3, 3, 0, 5, 3, 2)]
+
+
+@pytest.mark.parametrize("job", [lj.offset_continuity_check, lj.partition_skew_report])
+def test_checks_shuffle_numbers_only(spark, small, job, capsys):
+    job(spark, small).explain("formatted")
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert exchanges and not any(re.search(r"\b(key|value)#", columns) for columns in exchanges)
+
+
+def test_conflicts_are_told_from_copies(spark):
+    # Made-up deliveries: a copy, a NULL against an empty text, and texts swapped between key and value.
+    at = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [("a", "b", "t", 0, 0, at), ("a", "b", "t", 0, 0, at), (None, "", "t", 0, 1, at), ("", None, "t", 0, 1, at),
+            ("a", "b", "t", 0, 3, at), ("b", "a", "t", 0, 3, at)]
+    found = profiling.offset_continuity(spark.createDataFrame(rows, RECORD_SCHEMA)).first()
+    assert (found.records, found.repeated_rows, found.missing_offsets, found.conflicts) == (3, 3, 1, 2)

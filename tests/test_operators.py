@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -204,6 +205,21 @@ def test_process_ordered_sees_offsets_in_order(spark):
     assert {w for ws in owners.values() for w in ws} <= {f"consumer-thread-{i}" for i in range(3)}
 
 
+def test_process_runs_hands_over_rising_offsets(spark):
+    def count(name, batches):
+        seen = [o for b in batches for o in b.column("offset").to_pylist()]
+        columns = [pa.array([name]), pa.array([len(seen)]), pa.array([seen == sorted(seen)])]
+        yield pa.RecordBatch.from_arrays(columns, ["worker", "records", "rising"])
+
+    rows = [("k", "v", t, p, o, _at(o)) for t in ("a", "b") for p in (0, 1, 2, 3) for o in range(300)]
+    df = spark.createDataFrame(rows, RECORD_SCHEMA).repartition(5)
+    runs = processing.process_runs(df, count, "worker string, records bigint, rising boolean").collect()
+    assert all(r.rising for r in runs) and sum(r.records for r in runs) == len(rows)
+    assert len(runs) == 5 * 8 and {r.worker for r in runs} == {f"consumer-thread-{i}" for i in range(3)}
+    empty = processing.process_runs(df.limit(0), count, "worker string, records bigint, rising boolean")
+    assert empty.count() == 0
+
+
 def test_broadcast_only_under_both_limits(spark, capsys):
     from recordflow.operators.sizing import broadcast_if_small, estimated_size
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordflow.operators import lines
-from recordflow.sources.kafka import from_kafka_rows, to_kafka_rows
+from recordflow.sources.kafka import from_kafka_rows, read_topics, to_kafka_rows, write_topics
 from recordflow.sources.records import SchemaMismatch, read_records
 from recordflow.sources.text_files import read_file_snapshots, read_text_lines
 from tests.brute import file_lines
@@ -68,6 +68,26 @@ def test_kafka_rows_round_trip(spark):
     assert back[0].key == b"k1" and back[0].value == b"v1" and back[1].key is None
 
 
+def test_topics_are_read_and_written_through_the_kafka_source(spark, monkeypatch):
+    """The session's own reader and writer are replaced: no broker runs here."""
+    from pyspark.sql import DataFrameReader, DataFrameWriter
+
+    now = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    held = spark.createDataFrame([(b"k", b"v", "test", 0, 5, now, 0)], "key binary, value binary, topic string, "
+                                 "partition int, offset bigint, timestamp timestamp, timestampType int")
+    asked, sent = {}, []
+    monkeypatch.setattr(DataFrameReader, "format", lambda self, name: asked.update(format=name) or self)
+    monkeypatch.setattr(DataFrameReader, "options", lambda self, **options: asked.update(options) or self)
+    monkeypatch.setattr(DataFrameReader, "load", lambda self: held)
+    found = read_topics(spark, "broker:9092", ["test", "address"], startingOffsets="earliest")
+    assert [(r.key, r.value, r.offset) for r in found.collect()] == [("k", "v", 5)]
+    assert asked == {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "subscribe": "test,address",
+                     "startingOffsets": "earliest"}
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self: sent.append(self._df.columns))
+    write_topics(found, "broker:9092")
+    assert sent == [["key", "value", "topic", "partition"]]
+
+
 def test_record_reader_rejects_other_schemas(spark, small):
     with pytest.raises(SchemaMismatch):
         read_records(spark, f"{small}/outbox.parquet")
