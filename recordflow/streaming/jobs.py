@@ -22,8 +22,10 @@ from recordflow.streaming.runner import (
     latest_committed_batch,
     new_attempt,
     read_batches,
+    read_state,
     start,
     write_batch,
+    write_snapshot,
 )
 
 Trigger = Mapping[str, object] | None
@@ -96,11 +98,14 @@ def partition_counts_table(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def start_table_updates(stream: DataFrame, root: str, checkpoint: str, *, trigger: Trigger = None) -> StreamingQuery:
+def start_table_updates(
+    stream: DataFrame, root: str, checkpoint: str, *, trigger: Trigger = None, snapshot_every: int = 100
+) -> StreamingQuery:
     """Keep the current row of every (topic, key) of a changelog stream.
 
     Each batch writes the keys it changed: an upsert with the current row,
-    or a delete (``deleted`` true, value NULL) passed on downstream.
+    or a delete (``deleted`` true, value NULL) passed on downstream. Every
+    ``snapshot_every`` batches the whole table is stored, and readers begin there.
     """
     state = stream.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(
         F.max(F.struct("offset", "partition", "timestamp", "value")).alias("_by_offset"),
@@ -117,13 +122,18 @@ def start_table_updates(stream: DataFrame, root: str, checkpoint: str, *, trigge
     changes = state.select(
         "topic", "key", *[pick(f).alias(f) for f in ("value", "timestamp", "partition", "offset")]
     ).withColumn("deleted", F.col("value").isNull())
-    return start(changes, checkpoint, mode="update", trigger=trigger,
-                 foreach_batch=lambda batch, batch_id: write_batch(batch, root, batch_id))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, root, batch_id)
+        write_snapshot(lambda: current_table(batch.sparkSession, root, batch_id).withColumn("deleted", F.lit(False)),
+                       root, batch_id, snapshot_every)
+
+    return start(changes, checkpoint, mode="update", trigger=trigger, foreach_batch=step)
 
 
-def current_table(spark: SparkSession, root: str) -> DataFrame:
-    """The table after all batches: each key's latest change, deleted keys left out."""
-    latest = read_batches(spark, root).groupBy("topic", "key").agg(
+def current_table(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    """The table after all batches, or those up to ``upto``: each key's latest change, deleted keys left out."""
+    latest = read_state(spark, root, upto).groupBy("topic", "key").agg(
         F.max(F.struct(BATCH, "value", "timestamp", "partition", "offset", "deleted")).alias("_c")
     )
     return latest.where(~F.col("_c.deleted")).select(
@@ -153,29 +163,33 @@ def start_text_export(stream: DataFrame, root: str, checkpoint: str, *, trigger:
 
 def start_line_source(
     snapshots: DataFrame, initial_positions: DataFrame, root: str, checkpoint: str, *,
-    topic: str = "test", trigger: Trigger = None,
+    topic: str = "test", trigger: Trigger = None, snapshot_every: int = 100,
 ) -> StreamingQuery:
     """Turn each newly observed file read into records for the lines past its position.
 
     Positions start from ``initial_positions`` and are kept under
-    ``root``/state per batch; a file stops at its first read that is not
+    ``root``/state per batch, all of them every ``snapshot_every`` batches; a file stops at its first read that is not
     valid UTF-8. Lines go to ``root``/lines, records of ``topic`` to
     ``root``/records, stopped files to ``root``/quarantine.
     """
     spark = snapshots.sparkSession
     start_positions = initial_positions.select("filename", "position")
 
+    def positions_upto(batch_id: int) -> DataFrame:
+        state = read_state(
+            spark, f"{root}/state", batch_id, schema="filename string, position bigint, stopped boolean"
+        )
+        return state.drop(BATCH)
+
+    def furthest(state: DataFrame) -> DataFrame:
+        return state.groupBy("filename").agg(F.max("position").alias("position"), F.max("stopped").alias("stopped"))
+
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         # Positions of the files read in this batch only; other files' state is not touched.
         files = broadcast_if_small(batch.select("filename").distinct())
-        state = read_batches(
-            spark, f"{root}/state", batch_id - 1, schema="filename string, position bigint, stopped boolean"
-        ).join(files, "filename", "left_semi")
-        known = state.groupBy("filename").agg(
-            F.max("position").alias("position"), F.max(F.col("stopped").cast("int")).alias("_stopped")
-        )
-        stopped = known.where(F.col("_stopped") > 0).select("filename")
+        known = furthest(positions_upto(batch_id - 1).join(files, "filename", "left_semi"))
+        stopped = known.where("stopped").select("filename")
         positions = start_positions.join(files, "filename", "left_semi").unionByName(
             known.select("filename", "position")
         ).groupBy("filename").agg(
@@ -197,6 +211,7 @@ def start_line_source(
             "filename", "position", F.coalesce(F.col("stopped"), F.lit(False)).alias("stopped")
         )
         write_batch(new_state, f"{root}/state", batch_id)
+        write_snapshot(lambda: furthest(positions_upto(batch_id)), f"{root}/state", batch_id, snapshot_every)
         plan.unpersist()
         batch.unpersist()
 

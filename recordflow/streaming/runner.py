@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
@@ -88,7 +89,27 @@ def read_batches(
     return spark.read.option("basePath", root).parquet(*folders).drop(ATTEMPT)
 
 
-def latest_committed_batch(spark: SparkSession, root: str, before: int) -> int | None:
+def read_state(spark: SparkSession, root: str, upto: int | None = None, *, schema: str | None = None) -> DataFrame:
+    """State kept as changes per batch, as ``read_batches`` gives it, but reading little of the past.
+
+    The latest snapshot (``write_snapshot``) stands for all batches up to its own.
+    """
+    snapshot = latest_committed_batch(spark, f"{root}_snapshots", math.inf if upto is None else upto + 1)
+    if snapshot is None:
+        return read_batches(spark, root, upto, schema=schema)
+    whole = read_batches(spark, f"{root}_snapshots", snapshot, after=snapshot - 1)
+    columns = ", ".join(f"{name} {kind}" for name, kind in whole.drop(BATCH).dtypes)
+    changes = read_batches(spark, root, upto, after=snapshot, schema=columns)
+    return whole.unionByName(changes)
+
+
+def write_snapshot(state: Callable[[], DataFrame], root: str, batch_id: int, every: int) -> None:
+    """Store the whole state reached with a batch, if it is the turn of this one."""
+    if batch_id and batch_id % every == 0:
+        write_batch(state(), f"{root}_snapshots", batch_id)
+
+
+def latest_committed_batch(spark: SparkSession, root: str, before: float) -> int | None:
     """The highest batch id below ``before`` whose write under ``root`` was completed."""
     ids = sorted(
         (int(name.split("=", 1)[1]) for name in folder_names(spark, root) if name.startswith(f"{BATCH}=")),

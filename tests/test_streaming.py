@@ -200,3 +200,24 @@ def test_live_join_reading_snapshots_gives_the_same_rows(spark, sliced):
         if every:
             assert len(glob.glob(os.path.join(target, "table_snapshots", "batch_id=*", "attempt=*", "_SUCCESS"))) >= 2
     assert results[0] and results[0] == results[1]
+
+
+def test_stored_state_is_read_from_its_latest_snapshot(spark, small):
+    from recordflow.sources.records import read_record_stream, read_source_positions, read_stream_table
+    from recordflow.schema import SNAPSHOT_SCHEMA
+    from recordflow.streaming import jobs
+    from recordflow.streaming.runner import read_batches, read_state, run_to_end
+
+    sliced, target = _sliced_copy(small, 3), tempfile.mkdtemp(prefix="snapshots-")
+    changes = read_record_stream(spark, os.path.join(sliced, "address_log.parquet"), maxFilesPerTrigger="1")
+    run_to_end(jobs.start_table_updates(changes, f"{target}/table", f"{target}/table-checkpoint", snapshot_every=2))
+    want = rows(chj.latest_address_by_key(spark, small).collect())
+    assert rows(jobs.current_table(spark, f"{target}/table").collect()) == want
+    read = read_state(spark, f"{target}/table").inputFiles()
+    assert not any("/table/batch_id=0/" in f or "/table/batch_id=1/" in f for f in read)
+
+    reads = read_stream_table(spark, os.path.join(sliced, "file_snapshots.parquet"), SNAPSHOT_SCHEMA, maxFilesPerTrigger="1")
+    run_to_end(jobs.start_line_source(reads, read_source_positions(spark, small), f"{target}/out",
+                                      f"{target}/out-checkpoint", snapshot_every=1))
+    lines = read_batches(spark, f"{target}/out/lines").drop("batch_id")
+    assert rows(lines.collect()) == rows(_result(fj.file_source_replay, spark, small).collect())
