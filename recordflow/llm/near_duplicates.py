@@ -60,6 +60,8 @@ def spanning_links(prints: np.ndarray, distance: int) -> Iterator[tuple[int, int
     Every print reached is compared with those not reached yet, so a dense
     group costs little more than its size and gives one link per member.
     """
+    # numpy counts the bits of a signed number's absolute value.
+    prints = prints.view(np.uint64)
     left = np.arange(len(prints))
     while len(left):
         first, left = int(left[0]), left[1:]

@@ -118,6 +118,13 @@ def test_links_join_a_dense_group():
     assert [reach[i] == reach[j] for i in range(len(reach)) for j in range(i)] == [parent[i] == parent[j] for i in range(len(reach)) for j in range(i)]
 
 
+@pytest.mark.parametrize("bits", [(63,), (63, 0), (63, 31, 5)])
+def test_links_over_the_top_bit(bits):
+    prints = np.array([0x1234, 0x1234 ^ sum(1 << b for b in bits)], np.uint64).view(np.int64)
+    assert list(near_duplicates.spanning_links(prints, 3)) == [(1, 0)]
+    assert list(near_duplicates.spanning_links(prints, len(bits) - 1)) == []
+
+
 def test_mix_comes_near_its_targets(docs, empty, spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 20), (None, 5)], "source string, source_size long")
     targets = {r.source: r.target for r in source_mixing.source_targets(sizes, (1, 2, 3), 3).collect()}
