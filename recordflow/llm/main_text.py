@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,13 +20,15 @@ HIDDEN = {"script", "style", "noscript", "template", "svg", "math", "head", "tit
 # Elements for moving about, entering or trading, wherever they stand.
 ASIDE = {"nav", "aside", "footer", "form", "button", "select", "textarea", "menu", "dialog"}
 
-# Words in an element's class, id or role that mark it as one of these or as readers' comments.
+# Words in an element's class, id or role that mark it as one of these or as readers' comments. "has-sidebar" and
+# "no-sidebar" tell how a page is laid out, and page builders put all text in elements such as "builder-widget-text".
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|modal|nav|navbar"
-    r"|navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|modal|nav|navbar"
+    r"|navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|(?<![_-])widget)"
     r"(?:$|[\s_-])",
     re.IGNORECASE,
 )
+COMMENT_NAMES = re.compile(r"comment|disqus", re.IGNORECASE)
 
 # Elements that do not part the text around them.
 INLINE = {
@@ -35,10 +40,39 @@ INLINE = {
 # Elements without an end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
+# What a head can hold; anything else begins the body, as the head's end tag may be left out.
+HEAD_CONTENT = {"base", "link", "meta", "title", "noscript", "style", "script", "template", "head"}
+
+# Start tags and the open elements that they end, as the end tags of these may be left out.
+ENDS = dict.fromkeys(
+    "address article aside blockquote center details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
+    " header hgroup hr main menu nav ol p pre search section summary table ul".split(),
+    {"p"},
+) | {
+    "li": {"p", "li"}, "dt": {"p", "dt", "dd"}, "dd": {"p", "dt", "dd"}, "option": {"option"},
+    "td": {"p", "td", "th"}, "th": {"p", "td", "th"}, "tr": {"p", "td", "th", "tr", "caption"},
+    **dict.fromkeys(("thead", "tbody", "tfoot"), {"p", "td", "th", "tr", "caption", "thead", "tbody", "tfoot"}),
+}
+
 # Elements whose text is the main text of a page that has exactly one of them: the page's own label.
 LABELS = ("article", "main")
 
 
+@dataclass(slots=True)
+class Part:
+    """An element that is an article, the main element or marked as aside, with its blocks ``first`` to ``end`` - 1."""
+
+    tag: str
+    names: str
+    named: bool
+    marked: bool
+    first: int
+    end: int = 0
+
+    def holds(self, other: Part) -> bool:
+        return self.first <= other.first < other.end <= self.end
+
+
 class Page(HTMLParser):
     """A page as a list of blocks and of the tags between them.
 
@@ -50,55 +84,125 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, bool, bool]] = []
         self.tags: list[list[str]] = [[]]
-        self._open: list[tuple[str, bool, bool]] = []
+        self._open: list[tuple[str, bool, Part | None]] = []
         self._text: list[str] = []
+        self._in_link, self._linked = False, 0
+        # Words outside links in each block, and the blocks before which a first-level heading begins.
+        self._running: list[int] = []
+        self._headings: list[int] = []
+        self._parts: list[Part] = []
         self.labels: Counter[str] = Counter()
         self.feed(html or "")
         self.close()
         self._end_block()
-
-    def _state(self) -> tuple[bool, bool]:
-        """Whether the open elements hide text, and whether they mark it as aside."""
-        return (self._open[-1][1], self._open[-1][2]) if self._open else (False, False)
+        self._end_elements(0)
+        self._mark_aside()
 
     def _end_block(self) -> None:
-        text = " ".join("".join(self._text).split())
-        self._text = []
-        if text:
+        found = "".join(self._text).split()
+        if found:
             inside = any(tag in LABELS for tag, _, _ in self._open)
-            self.blocks.append((text, inside, self._state()[1]))
+            self.blocks.append((" ".join(found), inside, False))
+            self._running.append(max(len(found) - self._linked, 0))
             self.tags.append([])
+        self._text, self._in_link, self._linked = [], False, 0
+
+    def _end_elements(self, place: int) -> None:
+        """Close the open elements from ``place`` on."""
+        for _, _, part in self._open[place:]:
+            if part:
+                part.end = len(self.blocks)
+        del self._open[place:]
+
+    def _end_head(self) -> None:
+        if self._open and self._open[-1][0] == "head":
+            self._end_elements(len(self._open) - 1)
+
+    def _mark_aside(self) -> None:
+        """Mark the blocks of all parts that are aside, but not those of parts that wrap the page's own text.
+
+        A part wraps it if it holds the main element or the longest article.
+        On a page without these, it does if it holds most words outside
+        links; readers often write more than the page itself, so comments
+        need the page's heading too. Elements that are aside by their tag wrap
+        only a main element, except forms, which some sites put around the page.
+        """
+        marked = [p for p in self._parts if p.marked]
+        if not marked:
+            return
+        running = [0, *accumulate(self._running)]
+        mains = [p for p in self._parts if p.tag == "main" and p.first < p.end]
+        articles = [p for p in self._parts if p.tag == "article" and not p.named and p.first < p.end]
+        own = max(articles, key=lambda p: running[p.end] - running[p.first], default=None)
+
+        def wraps(part: Part) -> bool:
+            if mains and part.holds(mains[0]):
+                return True
+            if part.tag == "header" or part.tag in ASIDE - {"form"}:
+                return False
+            if own or mains:
+                return bool(own) and part.holds(own)
+            if COMMENT_NAMES.search(part.names):
+                place = bisect_left(self._headings, part.first)
+                if place == len(self._headings) or self._headings[place] >= part.end:
+                    return False
+            return 2 * (running[part.end] - running[part.first]) > running[-1]
+
+        change = [0] * (len(self.blocks) + 1)
+        for part in marked:
+            if not wraps(part):
+                change[part.first] += 1
+                change[part.end] -= 1
+        self.blocks = [(text, inside, depth > 0) for (text, inside, _), depth in zip(self.blocks, accumulate(change))]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_CONTENT:
+            self._end_head()
         if tag in INLINE:
             if tag == "br":
                 self._text.append(" ")
+            self._in_link |= tag == "a"
             return
         self._end_block()
+        if tag == "body":
+            self._end_elements(next((i for i, (t, _, _) in enumerate(self._open) if t == "head"), len(self._open)))
+        ended = ENDS.get(tag, ())
+        while self._open and self._open[-1][0] in ended:
+            self._end_elements(len(self._open) - 1)
         names = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role"))
-        hidden, aside = self._state()
+        named = tag not in ("html", "body") and bool(ASIDE_NAMES.search(names))
         # A page's header is aside; the header of an article belongs to it.
         outer_header = tag == "header" and not any(t in LABELS for t, _, _ in self._open)
-        aside |= tag in ASIDE or outer_header or (tag not in ("html", "body", *LABELS) and bool(ASIDE_NAMES.search(names)))
-        hidden |= tag in HIDDEN or any(key == "hidden" for key, _ in attrs)
+        marked = tag in ASIDE or outer_header or (named and tag not in LABELS)
+        hidden = (bool(self._open) and self._open[-1][1]) or tag in HIDDEN or any(key == "hidden" for key, _ in attrs)
         self.tags[-1].append(tag)
         self.labels[tag] += tag in LABELS
+        if tag == "h1":
+            self._headings.append(len(self.blocks))
         if tag not in VOID:
-            self._open.append((tag, hidden, aside))
+            part = Part(tag, names, named, marked, len(self.blocks)) if marked or tag in LABELS else None
+            if part:
+                self._parts.append(part)
+            self._open.append((tag, hidden, part))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
+            self._in_link &= tag != "a"
             return
         self._end_block()
         self.tags[-1].append(f"/{tag}")
         for place in range(len(self._open) - 1, -1, -1):
             if self._open[place][0] == tag:
-                del self._open[place:]
+                self._end_elements(place)
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self._state()[0]:
+        if data.strip():
+            self._end_head()
+        if not (self._open and self._open[-1][1]):
             self._text.append(data)
+            if self._in_link:
+                self._linked += len(data.split())
 
 
 def scores(page: Page, weights: dict[str, float]) -> list[tuple[float, float]]:

@@ -303,6 +303,32 @@ def test_main_text(spark, small):
         assert re.sub(r"\s", "", found) == re.sub(r"\s", "", main_text.main_text(f"<article>{inside}</article>", weights))
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><title>T</title><body>{}</body></html>",
+        "<head><title>T</title>{}",
+        "<head><title>T</title></head><p class=notice>We moved{}",
+        "<body><div class='layout has-sidebar'>{}<div class=sidebar>Other things to read here</div></div>",
+        "<body><div class=no-sidebar>{}</div>",
+        "<body><div class='sidebar-layout'>{}</div><div class=sidebar>Other things to read</div>",
+        "<body><form action=x><nav>Home page</nav>{}<select><option>One<option>Two</select></form>",
+        "<body><div class=comments-open>{}<div id=comments><p>" + "I like it. " * 30 + "</div></div>",
+    ],
+)
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_main_text_inside_wrappers(page, tag):
+    weights = main_text.learn_weights([])
+    inside = f"<{tag}><h1>The whole title</h1><p>One two three four five six seven.<p>Eight nine ten eleven.</{tag}>"
+    expected = "The whole title\n\nOne two three four five six seven.\n\nEight nine ten eleven."
+    assert main_text.main_text(page.format(inside), weights) == expected
+
+
+def test_main_text_in_page_builder_parts():
+    page = "<body><article>" + "".join(f"<div class='builder-widget builder-widget-text'><p>{t}</div>" for t in ("One two three four.", "Five six seven eight.")) + "</article>"
+    assert main_text.main_text(page, main_text.learn_weights([])) == "One two three four.\n\nFive six seven eight."
+
+
 def test_suffix_array_order():
     rng = random.Random(7)
     for _ in range(500):
