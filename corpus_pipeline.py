@@ -1,6 +1,6 @@
 """A training corpus from raw documents: stages that each read what the one before wrote.
 
-Languages are identified and texts without one dropped, one document of each
+Languages are identified and texts without letters dropped, one document of each
 group of near duplicates stays, documents with benchmark texts go, the sources
 are mixed to their weights, and the result is written as token files.
 """
@@ -16,10 +16,11 @@ from recordflow.llm.tokens import default_tokenizer
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with letters, with the language found where none was given."""
+    """Documents with letters, with the language found where none was given: null if no document has one to learn from."""
     model = languages.learn_languages(docs, "text", "lang")
-    found = languages.predict_languages(docs, model).where("lang_pred <> 'und'")
-    columns = [F.coalesce("doc.lang", "lang_pred").alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns]
+    found = languages.predict_languages(docs.where(languages.has_letters("text")), model)
+    language = F.coalesce("doc.lang", F.nullif("lang_pred", F.lit("und")))
+    columns = [language.alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns]
     return found.select(*columns)
 
 

@@ -107,6 +107,11 @@ def mixtures(words: np.ndarray, owner: np.ndarray, texts: int, *, rounds: int =
     return shares
 
 
+def has_letters(text_column: str) -> Column:
+    """Whether a text has a letter of any script; false for null."""
+    return F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
+
+
 def predict_languages(
     docs: DataFrame,
     model: tuple[list[str], np.ndarray],
@@ -123,7 +128,7 @@ def predict_languages(
     """
     languages, table = model
     shared = docs.sparkSession.sparkContext.broadcast(np.ascontiguousarray(table.T))
-    letters: Column = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False)) & F.lit(bool(languages))
+    letters = has_letters(text_column) & F.lit(bool(languages))
     known = docs.select(F.struct(*(keep or ["*"])).alias("doc"), F.when(letters, F.col(text_column).cast("binary")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,9 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from recordflow.llm import (
     chat,
     decontamination,
@@ -239,6 +241,17 @@ def test_languages_of_held_out_documents(spark, medium, docs, empty):
     assert {r.lang_pred for r in languages.predict_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_unlabelled_documents_stay(docs, spark):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_languages(spark, unlabelled, "")
+    assert kept.schema.names == docs.schema.names
+    expected = [r.text for r in docs.collect() if r.text and any(c.isalpha() for c in r.text)]
+    assert sorted(r.text for r in kept.collect()) == sorted(expected)
+    assert kept.where("lang IS NOT NULL").count() == 0
+    labelled = corpus_pipeline.identify_languages(spark, docs, "")
+    assert sorted((r.text, r.lang) for r in labelled.collect()) == sorted((t, "en") for t in expected)
+
+
 def test_mixtures_find_both_languages(spark, medium):
     documents = spark.read.parquet(f"{medium}/documents.parquet").where("length(text) > 2000")
     model = languages.learn_languages(documents, "text", "lang")
