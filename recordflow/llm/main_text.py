@@ -40,6 +40,11 @@ INLINE = {
 # Elements without an end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
+# Elements of running text. Their tags part its blocks but never count against it, so that a block of one word stays.
+RUNNING = set(
+    "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th pre blockquote figure figcaption hr".split()
+)
+
 # What a head can hold; anything else begins the body, as the head's end tag may be left out.
 HEAD_CONTENT = {"base", "link", "meta", "title", "noscript", "style", "script", "template", "head"}
 
@@ -235,9 +240,10 @@ def learn_weights(pages: Iterable[str], rounds: int = 5) -> dict[str, float]:
     A page labels itself if it has exactly one ``article`` or ``main``
     element. Where the best stretch is another than the labelled one, the tags
     of the wrong stretch lose weight and those of the right one gain some (a
-    structured perceptron).
+    structured perceptron). The tags of running text keep weight 0.
     """
-    weights = {"word": 1.0, "aside word": 0.0, "tag": -1.0}
+    running = {f"{end}{tag}": 0.0 for tag in RUNNING for end in ("", "/")}
+    weights = {"word": 1.0, "aside word": 0.0, "tag": -1.0} | running
     labelled = [p for p in map(Page, pages) if any(p.labels[label] == 1 for label in LABELS) and any(b[1] for b in p.blocks)]
     for _ in range(rounds):
         wrong = 0
@@ -248,7 +254,7 @@ def learn_weights(pages: Iterable[str], rounds: int = 5) -> dict[str, float]:
                 continue
             wrong += 1
             for (first, last), step in ((guess, -1.0), (right, 1.0)):
-                for tag in (t for tags in page.tags[first + 1 : last] for t in tags):
+                for tag in (t for tags in page.tags[first + 1 : last] for t in tags if t not in running):
                     weights[tag] = min(weights.get(tag, weights["tag"]) + step, -0.01)
         if not wrong:
             break

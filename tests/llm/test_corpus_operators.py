@@ -337,6 +337,17 @@ def test_main_text_inside_wrappers(page, tag):
     assert main_text.main_text(page.format(inside), weights) == expected
 
 
+@pytest.mark.parametrize("labelled", [0, 3])
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize(
+    "last", ["<p>Yes.</p>", "<ul><li>Yes.</li></ul>", "<h3>Yes.</h3>", "<pre>Yes.</pre>", "<table><tr><td></td><td>Yes.</td></tr></table>"]
+)
+def test_main_text_keeps_short_first_and_last_blocks(labelled, tag, last):
+    weights = main_text.learn_weights([PAGE.format(tag="article")] * labelled)
+    page = f"<body><nav>Home page</nav><{tag}><h1>News</h1><p>One two three four five.</p>{last}</{tag}><footer>Someone</footer>"
+    assert main_text.main_text(page, weights) == "News\n\nOne two three four five.\n\nYes."
+
+
 def test_main_text_in_page_builder_parts():
     page = "<body><article>" + "".join(f"<div class='builder-widget builder-widget-text'><p>{t}</div>" for t in ("One two three four.", "Five six seven eight.")) + "</article>"
     assert main_text.main_text(page, main_text.learn_weights([])) == "One two three four.\n\nFive six seven eight."
