@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from recordflow.llm.tokens import PerWorker, WordEncoder, read_definition
@@ -36,16 +37,20 @@ def _role(head: str) -> str:
     return unescape(head.replace("%0A", "\n").replace("%25", "%"))
 
 
+def format_turn(role: str | None, text: str | None) -> tuple[str, tuple[int, int]]:
+    """A formatted turn, and where its text begins and ends in it."""
+    lead, inside = f"{START}{_head(role)}\n", escape(text or "")
+    return f"{lead}{inside}{END}\n", (len(lead), len(lead) + len(inside))
+
+
 class Turn:
     """One formatted turn, with the range of its text inside and its size in tokens."""
 
     __slots__ = ("role", "formatted", "text", "tokens")
 
-    def __init__(self, role: str | None, text: str | None, count: Callable[[list[str]], list[int]]):
-        lead, inside = f"{START}{_head(role)}\n", escape(text or "")
-        self.role, self.formatted = role, f"{lead}{inside}{END}\n"
-        self.text = (len(lead), len(lead) + len(inside))
-        self.tokens = count([self.formatted])[0]
+    def __init__(self, role: str | None, text: str | None, tokens: int):
+        self.role, self.tokens = role, tokens
+        self.formatted, self.text = format_turn(role, text)
 
 
 def windows(turns: Iterator[Turn], budget: int, history: int) -> Iterator[tuple[list[Turn], int]]:
@@ -114,19 +119,24 @@ def format_conversations(
     in code points, of the assistant texts to learn. An assistant text is learned
     only in the window where it is new. Rows without conv_id form one conversation.
 
-    A conversation is read as a stream by one task, which holds a single
-    window of it: its length adds time, not memory.
+    Tokens are counted wherever a turn is stored, so that all tasks share a long
+    conversation. Its windows are then cut by one task, which reads it as a
+    stream and holds a single window: its length adds time, not memory.
     """
     definition = read_definition(tokenizer)
     encoder = PerWorker(turns.sparkSession, lambda: WordEncoder(definition))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def count(texts: list[str]) -> list[int]:
-            return [len(ids) // 4 for ids in encoder.get().encode(texts)]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in (whole.slice(i, 256) for i in range(0, whole.num_rows, 256)):
+                formatted = [format_turn(r["role"], r["text"])[0] for r in batch.select(["role", "text"]).to_pylist()]
+                tokens = pa.array([len(ids) // 4 for ids in encoder.get().encode(formatted)], pa.int64())
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], tokens], batch.schema.names)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[dict] = []
         for name, rows in _conversations(batches):
-            parts = windows((Turn(r["role"], r["text"], count) for r in rows), budget, history)
+            parts = windows((Turn(r["role"], r["text"], r["tokens"]) for r in rows), budget, history)
             for number, (held, repeated) in enumerate(parts):
                 spans, at = [], 0
                 for place, turn in enumerate(held):
@@ -145,7 +155,8 @@ def format_conversations(
     kind = turns.schema["conv_id"].dataType.simpleString()
     fields = [("window", pa.int32()), ("n_repeated", pa.int32()), ("text", pa.string()), ("loss_spans", pa.list_(pa.list_(pa.int32())))]
     schema = pa.schema([("conv_id", to_arrow_type(turns.schema["conv_id"].dataType)), *fields])
-    rows = _grouped(turns.select("conv_id", "turn", "role", "text"), "turn", "role", "text")
+    sized = turns.select("conv_id", "turn", "role", "text", F.lit(0).cast("long").alias("tokens"))
+    rows = _grouped(sized.mapInArrow(count, sized.schema), "turn", "role", "text")
     return rows.mapInArrow(run, f"conv_id {kind}, window int, n_repeated int, text string, loss_spans array<array<int>>")
 
 

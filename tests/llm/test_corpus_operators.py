@@ -8,11 +8,13 @@ import json
 import os
 import random
 import re
+import tempfile
 from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -292,6 +294,21 @@ def test_chat_windows(spark):
     assert chat.conversation_digests(chat.format_conversations(df.limit(0), default_tokenizer())).count() == 0
 
 
+def test_tokens_of_one_conversation_are_counted_by_many_tasks(spark, monkeypatch):
+    made = tempfile.mkdtemp(prefix="token-counts-")
+
+    class Counted(WordEncoder):
+        def encode(self, texts):
+            open(os.path.join(made, str(TaskContext.get().partitionId())), "a").close()
+            return super().encode(texts)
+
+    monkeypatch.setattr(chat, "WordEncoder", Counted)
+    # Made-up turns of a single conversation.
+    turns = spark.range(400, numPartitions=4).selectExpr("1L AS conv_id", "id AS turn", "'user' AS role", "concat('word ', id) AS text")
+    assert chat.format_conversations(turns, default_tokenizer()).count() > 0
+    assert len(os.listdir(made)) == 4
+
+
 PAGE = """<html><head><title>T</title><script>var a="<p>no</p>";</script></head><body>
 <header>Site name and motto of the site</header><nav><ul><li><a href=x>Home page</a></li></ul></nav>
 <{tag}><h1>A &amp; B</h1><p>One  two <b>three</b>
