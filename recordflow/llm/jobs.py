@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recordflow.llm import exact_duplicates as exact
 from recordflow.llm import near_duplicates as near
 from recordflow.llm import source_mixing as mixing
-from recordflow.llm import decontamination, languages, main_text, repeated_passages, token_files, word_pieces
+from recordflow.llm import decontamination, languages, main_text, repeated_passages, token_files, toxicity, word_pieces
 from recordflow.llm.tokens import default_tokenizer
 
 
@@ -67,3 +67,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What removing every repeated string of 400 bytes takes from each document."""
     return repeated_passages.remove_repeated_passages(_table(spark, folder, "documents")).drop("kept")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, learned from four fifths of the labelled ones."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    docs = _table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
+    model = toxicity.learn_toxicity(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    found = toxicity.score_toxicity(docs, model, keep=["doc_id", "held_out"])
+    return found.select("doc.doc_id", "doc.held_out", "score", "predicted")
