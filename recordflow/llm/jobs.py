@@ -73,7 +73,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic every document is, learned from four fifths of the labelled ones."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
     docs = _table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.learn_toxicity(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    model = toxicity.learn_toxicity(docs.where(~F.col("held_out")), _table(spark, folder, "labels"))
     found = toxicity.score_toxicity(docs, model, keep=["doc_id", "held_out"])
     return found.select("doc.doc_id", "doc.held_out", "score", "predicted")

@@ -68,11 +68,9 @@ class ToxicityModel:
     biases: np.ndarray
     passage: int
 
-    def margins(self, words: list[str]) -> np.ndarray:
-        """How much each word by itself speaks for label 1 against label 0, without the biases."""
-        per_gram = self.vectors @ (self.weights[1] - self.weights[0])
-        rows, grams = word_grams(words, len(self.vectors))
-        return np.bincount(rows, per_gram[grams], len(words)) / np.bincount(rows, minlength=len(words))
+    def gram_margins(self) -> np.ndarray:
+        """How much each n-gram speaks for label 1 against label 0, without the biases."""
+        return self.vectors @ (self.weights[1] - self.weights[0])
 
 
 class Scorer:
@@ -83,8 +81,15 @@ class Scorer:
 
     def __init__(self, model: ToxicityModel, limit: int = 500_000):
         self._model, self._limit = model, limit
+        self._grams = model.gram_margins()
         self._known: dict[str, float] = {}
 
+    def _learn(self, words: list[str]) -> None:
+        """Keep what each word by itself speaks for label 1: the mean over its n-grams."""
+        rows, grams = word_grams(words, len(self._grams))
+        margins = np.bincount(rows, self._grams[grams], len(words)) / np.bincount(rows, minlength=len(words))
+        self._known.update(zip(words, margins.tolist()))
+
     def score(self, text: str | None, block: int = 25_000) -> float:
         """The probability of label 1; ``block`` passages are held at a time."""
         size, words, most = self._model.passage, _words(text), -np.inf
@@ -94,7 +99,7 @@ class Scorer:
                 if len(self._known) + len(new) > self._limit:
                     self._known.clear()
                     new = list(set(part))
-                self._known.update(zip(new, self._model.margins(new).tolist()))
+                self._learn(new)
             if part or most == -np.inf:
                 values = np.fromiter(map(self._known.__getitem__, part), float, len(part))
                 most = max(most, float(_passage_means(values, size).max()))
@@ -149,20 +154,26 @@ def train(
 
 
 def learn_toxicity(
-    docs: DataFrame, text_column: str = "text", label_column: str = "toxic", *, sample: int = 1000,
-    longest: int = 20_000,
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text_column: str = "text", label_column: str = "toxic", *,
+    sample: int = 1000, longest: int = 20_000,
 ) -> ToxicityModel:
-    """A model fitted to a sample of the labelled texts of ``docs``.
+    """A model fitted to a sample of the texts of ``docs`` that ``labels`` marks; ``key`` connects the two.
 
     Per label it takes ``sample`` texts of at most ``longest`` characters, those
     of the smallest hashes, so that runs agree; the model then scores texts of any
-    length. Rows whose text or label is null teach nothing; labels are 0 and 1.
+    length. Rows whose key, text or label is null teach nothing; labels are 0 and 1.
+    Only the keys and hashes of texts are joined to the labels, and the texts of
+    the sample are read afterwards.
     """
-    rows = docs.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"))
-    rows = rows.where((F.length("text") <= longest) & F.col("label").isin(0, 1))
-    order = [F.xxhash64("text"), "text"]
-    taken = [row for label in (0, 1) for row in rows.where(F.col("label") == label).orderBy(*order).limit(sample).collect()]
-    return train([row["text"] for row in taken], [row["label"] for row in taken])
+    rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text_column}`").alias("text"))
+    rows = rows.where(F.length("text") <= longest)
+    marks = labels.select(F.col(f"`{key}`").alias("key"), F.col(f"`{label_column}`").cast("int").alias("label"))
+    marked = rows.select("key", F.xxhash64("text").alias("hash")).join(marks.where("label IN (0, 1)"), "key").distinct()
+    chosen = [marked.where(F.col("label") == label).orderBy("hash", "key").limit(sample).collect() for label in (0, 1)]
+    keys = docs.sparkSession.createDataFrame([r for part in chosen for r in part], marked.schema)
+    taken = rows.join(F.broadcast(keys), "key").where(F.xxhash64("text") == F.col("hash")).distinct().orderBy("hash", "key", "label")
+    found = taken.select("text", "label").collect()
+    return train([row["text"] for row in found], [row["label"] for row in found])
 
 
 def score_toxicity(

@@ -27,8 +27,10 @@ def labelled(seed: int, count: int) -> list[tuple[int, str, int]]:
 @pytest.fixture(scope="module")
 def model(spark):
     odd = [(900, None, 1), (901, "blorkhead", None), (902, "", 0)]
-    rows = [(*row, "x", 0.0) for row in labelled(1, 400) + odd]
-    return toxicity.learn_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int, doc string, score double"))
+    rows = [(i, text, "x", 0.0) for i, text, _ in labelled(1, 400) + odd + [(None, "blorkhead", 0)]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, hash string, label double")
+    marks = [(i, toxic) for i, _, toxic in labelled(1, 400) + odd + [(None, "", 0), (5000, "", 1)]]
+    return toxicity.learn_toxicity(docs, spark.createDataFrame(marks, "doc_id long, toxic int"))
 
 
 def test_held_out_texts_are_told_apart(spark, model):
@@ -64,8 +66,8 @@ def test_odd_rows_are_scored(spark, model):
 
 
 def test_one_label_or_none(spark):
-    empty = spark.createDataFrame([], "text string, toxic int")
-    assert toxicity.score_toxicity(empty, toxicity.learn_toxicity(empty)).collect() == []
+    empty = spark.createDataFrame([], "doc_id long, text string, toxic int")
+    assert toxicity.score_toxicity(empty, toxicity.learn_toxicity(empty, empty)).collect() == []
     for labels, expected in (([], 0), ([0, 0], 0), ([1], 1)):
         learned = toxicity.train(["a word"] * len(labels), labels)
         assert round(toxicity.Scorer(learned).score("any text")) == expected
