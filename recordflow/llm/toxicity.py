@@ -109,7 +109,7 @@ class Scorer:
 
 def train(
     texts: Sequence[str], labels: Sequence[int], *, passage: int = 4, buckets: int = 1 << 17, dimensions: int = 8,
-    least: int = 8, steps: int = 100, rate: float = 0.3, seed: int = 7,
+    least: int = 8, steps: int = 40, rate: float = 0.3, seed: int = 7,
 ) -> ToxicityModel:
     """Vectors and softmax fitted to labelled texts by Adagrad, both labels weighing the same.
 
@@ -155,7 +155,7 @@ def train(
 
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text_column: str = "text", label_column: str = "toxic", *,
-    sample: int = 1000, longest: int = 20_000,
+    sample: int = 2500, longest: int = 10_000,
 ) -> ToxicityModel:
     """A model fitted to a sample of the texts of ``docs`` that ``labels`` marks; ``key`` connects the two.
 
