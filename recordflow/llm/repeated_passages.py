@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,26 +32,27 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-@cache
-def _byte_values() -> np.ndarray:
-    return np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
+_BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
 
 
-@cache
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse, at least ``size`` of each."""
+    """``size`` powers of the base and of its inverse."""
     return tuple(
         np.concatenate((np.ones(1, np.uint64), np.multiply.accumulate(np.full(size - 1, base, np.uint64))))
         for base in (_BASE, _INVERSE)
     )
 
 
+# Enough for most texts; longer ones work out their own.
+_POWERS = _powers(1 << 16)
+
+
 class Hashes:
     """Hashes of any stretch of a text, from prefix sums of its weighted bytes."""
 
     def __init__(self, text: bytes):
-        up, self._down = _powers(1 << max(16, len(text).bit_length()))
-        weighted = _byte_values()[np.frombuffer(text, np.uint8)] * up[: len(text)]
+        up, self._down = _POWERS if len(text) < len(_POWERS[0]) else _powers(len(text) + 1)
+        weighted = _BYTE_VALUES[np.frombuffer(text, np.uint8)] * up[: len(text)]
         self._sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(weighted, dtype=np.uint64)))
 
     def of(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -217,7 +217,9 @@ def token_documents(spark: SparkSession, path: str) -> DataFrame:
                 columns = [names.values, pa.array(starts), pa.array(counts, pa.int64()), pa.array(sums, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "start", "n_tokens", "ids_crc32"])
 
-    return files.repartition("file").mapInArrow(read, f"id {kind}, start long, n_tokens long, ids_crc32 long")
+    # With a number given, adaptive execution does not merge the short list of files into one task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(tasks, "file").mapInArrow(read, f"id {kind}, start long, n_tokens long, ids_crc32 long")
 
 
 def encode_to_files(docs: DataFrame, tokenizer: str, path: str | None = None, **columns: str) -> DataFrame:
