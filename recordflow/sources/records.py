@@ -51,13 +51,15 @@ def _check_schema(found: T.StructType, declared: T.StructType, where: str) -> No
 
 
 def read_declared(
-    spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", **options: str
+    spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, fmt: str = "parquet", **options: str
 ) -> DataFrame:
-    """Batch-read ``path`` with ``schema``; for Parquet, fail on a schema mismatch."""
+    """Batch-read one or more paths in one scan with ``schema``; for Parquet, fail on a schema mismatch."""
     reader = spark.read.format(fmt).options(**options)
+    paths = [paths] if isinstance(paths, str) else list(paths)
     if fmt == "parquet":
-        _check_schema(reader.load(path).schema, schema, path)
-    return reader.schema(schema).load(path)
+        for path in paths:
+            _check_schema(reader.load(path).schema, schema, path)
+    return reader.schema(schema).load(paths)
 
 
 def read_records(
@@ -75,13 +77,7 @@ def read_records(
     Spark pushes into the Parquet reader (and prunes by directory when the
     log is written partitioned by topic and partition).
     """
-    if isinstance(paths, str):
-        paths = [paths]
-    frames = [read_declared(spark, p, RECORD_SCHEMA, fmt, **options) for p in paths]
-    df = frames[0]
-    for other in frames[1:]:
-        df = df.unionByName(other)
-    df = df.select(*RECORD_COLUMNS)
+    df = read_declared(spark, paths, RECORD_SCHEMA, fmt, **options).select(*RECORD_COLUMNS)
     if topics is not None:
         df = df.where(F.col("topic").isin(list(topics)))
     if partitions is not None:
