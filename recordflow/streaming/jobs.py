@@ -9,17 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.operators import joins, lines
-from recordflow.operators.changelog import latest_rows
 from recordflow.operators.processing import RecordProcessor, process_records
 from recordflow.operators.records import long_values, retopic
 from recordflow.operators.sizing import broadcast_if_small
 from recordflow.schema import POSITION, RECORD_COLUMNS
 from recordflow.sinks.text import write_lines
 from recordflow.sources.kafka import from_kafka_rows
+from recordflow.streaming.keyed_state import match_as_of
 from recordflow.streaming.runner import (
     BATCH,
     completed_attempt,
-    latest_committed_batch,
     new_attempt,
     read_batches,
     read_state,
@@ -224,80 +223,24 @@ def tagged_union(orders: DataFrame, addresses: DataFrame) -> DataFrame:
     return unique_records(both)
 
 
-_LIVE_STATE = "key string, value string, timestamp timestamp, partition int, offset bigint"
-
-
-def _live_changes(spark: SparkSession, root: str, before: int) -> DataFrame:
-    """Per-batch table changes of batches below ``before``, from the latest snapshot on."""
-    snap = latest_committed_batch(spark, f"{root}/table_snapshots", before)
-    changes = read_batches(spark, f"{root}/table", before - 1, after=snap, schema=_LIVE_STATE)
-    if snap is None:
-        return changes
-    table = read_batches(spark, f"{root}/table_snapshots", snap, after=snap - 1).drop(BATCH)
-    return changes.unionByName(table.withColumnRenamed("changed_in", BATCH))
-
-
-def _latest_change(changes: DataFrame) -> DataFrame:
-    """Each key's change from the latest batch (deletes kept, value NULL), with its batch id."""
-    fields = (BATCH, "timestamp", "partition", "offset", "value")
-    return changes.groupBy("key").agg(F.max(F.struct(*fields)).alias("_s")).select(
-        "key", *[F.col(f"_s.{c}").alias(c) for c in ("value", "timestamp", "partition", "offset", BATCH)]
-    )
-
-
 def start_table_join(
     orders: DataFrame, addresses: DataFrame, root: str, checkpoint: str, *,
-    live: bool = False, trigger: Trigger = None, bucket_micros: int = joins.HOUR_MICROS,
-    snapshot_every: int = 100, output: str | None = None,
+    live: bool = False, trigger: Trigger = None, output: str | None = None,
 ) -> StreamingQuery:
-    """The as-of order join on live streams, keeping address state across batches.
+    """The as-of order join on live streams, with each key's addresses in the state store.
 
     Joined records go to ``output``, by default ``root``/order_join, per batch. With ``live=False``
-    every address seen so far is kept (``root``/addresses) and each order
-    meets the latest one at or before its timestamp. With ``live=True`` only
-    each key's latest address is kept (``root``/table) and an order meets the
-    state at its arrival: addresses of earlier batches count whatever their
-    timestamps, so a late order sees later addresses. Stored state is cut to
-    the keys of a batch's orders. In live mode every ``snapshot_every`` batches the whole
-    table is written as a snapshot (``root``/table_snapshots), and later
-    batches read the latest snapshot plus the changes after it instead of
-    every change since the start.
+    every address seen so far is kept and each order meets the latest one at
+    or before its timestamp. With ``live=True`` only each key's latest address
+    is kept and an order meets the state at its arrival: addresses of earlier
+    batches count whatever their timestamps, so a late order sees later addresses.
+    A batch reads the state of its own keys only, however long the stream has run.
+    The rows that one batch brings for one key are held by one task; limit a batch
+    by the source's options (``maxFilesPerTrigger``, ``maxBytesPerTrigger``).
     """
-    spark = orders.sparkSession
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        new_orders = batch.where(F.col("_side") == "order").drop("_side")
-        new_addresses = batch.where(F.col("_side") == "address").drop("_side").where(F.col("key").isNotNull())
-        # Only the keys of this batch's orders need address state: it is cut to
-        # them before it is shuffled, so a batch's cost follows its own orders.
-        keys = new_orders.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select("key").distinct()
-        keys = keys.persist()
-        wanted = broadcast_if_small(keys)
-
-        def for_batch_keys(state: DataFrame) -> DataFrame:
-            return state.join(wanted, "key", "left_semi")
-
-        if live:
-            earlier = for_batch_keys(_live_changes(spark, root, batch_id))
-            state = _latest_change(earlier).drop(BATCH)
-            joined = joins.table_join(new_orders, new_addresses, initial=state, bucket_micros=bucket_micros)
-            # Within a batch as between batches, the change that arrived last counts, whatever its timestamp.
-            latest = latest_rows(new_addresses, ["key"]).select("key", "value", "timestamp", "partition", "offset")
-            write_batch(latest, f"{root}/table", batch_id)
-            if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
-                whole = _latest_change(_live_changes(spark, root, batch_id + 1))
-                write_batch(whole.withColumnRenamed(BATCH, "changed_in"), f"{root}/table_snapshots", batch_id)
-        else:
-            write_batch(new_addresses, f"{root}/addresses", batch_id)
-            history = read_batches(spark, f"{root}/addresses", batch_id).drop(BATCH)
-            history = for_batch_keys(history)
-            joined = joins.table_join(new_orders, history, bucket_micros=bucket_micros)
-        write_batch(joined, output or f"{root}/order_join", batch_id)
-        keys.unpersist()
-        batch.unpersist()
-
-    return start(tagged_union(orders, addresses), checkpoint, foreach_batch=step, trigger=trigger)
+    joined = match_as_of(tagged_union(orders, addresses), live=live)
+    return start(joined, checkpoint, trigger=trigger, rocksdb=True,
+                 foreach_batch=lambda batch, batch_id: write_batch(batch, output or f"{root}/order_join", batch_id))
 
 
 def start_global_join(

@@ -13,6 +13,8 @@ from recordflow.sinks.tables import completed_runs, folder_names
 
 BATCH = "batch_id"
 ATTEMPT = "attempt"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start(
@@ -25,11 +27,13 @@ def start(
     trigger: Mapping[str, object] | None = None,
     fmt: str = "parquet",
     partition_by: Sequence[str] = (),
+    rocksdb: bool = False,
 ) -> StreamingQuery:
     """Start ``df`` into a file sink at ``path`` or through ``foreach_batch``.
 
     ``trigger`` defaults to ``availableNow`` (process what is there, then
     stop); pass e.g. ``{"processingTime": "10 seconds"}`` to keep running.
+    ``rocksdb`` keeps the state of this query in the RocksDB state store.
     """
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**dict(trigger or {"availableNow": True}))
@@ -37,7 +41,15 @@ def start(
         writer = writer.foreachBatch(foreach_batch)
     else:
         writer = writer.format(fmt).option("path", path).partitionBy(*partition_by)
-    return writer.start()
+    if not rocksdb:
+        return writer.start()
+    # A query takes the session's settings when it starts; other queries keep their own store.
+    settings, before = df.sparkSession.conf, df.sparkSession.conf.get(STATE_STORE, None)
+    settings.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        settings.unset(STATE_STORE) if before is None else settings.set(STATE_STORE, before)
 
 
 def run_to_end(*queries: StreamingQuery) -> None:

@@ -171,9 +171,8 @@ def test_batches_left_half_written_are_written_again(spark, sliced, live):
         target = tempfile.mkdtemp(prefix="attempts-")
         if broken:
             # Made-up remains of an attempt that stopped: rows of an earlier run without a success marker.
-            for name in ("order_join", "table" if live else "addresses"):
-                shutil.copytree(os.path.join(earlier, name, "batch_id=0"), os.path.join(target, name, "batch_id=0"),
-                                ignore=shutil.ignore_patterns("_SUCCESS", "._SUCCESS.crc"))
+            shutil.copytree(os.path.join(earlier, "order_join", "batch_id=0"), os.path.join(target, "order_join", "batch_id=0"),
+                            ignore=shutil.ignore_patterns("_SUCCESS", "._SUCCESS.crc"))
         orders = read_record_stream(spark, os.path.join(sliced, "order_log.parquet"), maxFilesPerTrigger="1")
         addresses = read_record_stream(spark, os.path.join(sliced, "address_log.parquet"), maxFilesPerTrigger="1")
         run_to_end(jobs.start_table_join(orders, addresses.where("topic = 'address'"), target,
@@ -183,23 +182,35 @@ def test_batches_left_half_written_are_written_again(spark, sliced, live):
     assert results[0] and results[0] == results[1]
 
 
-def test_live_join_reading_snapshots_gives_the_same_rows(spark, sliced):
+def _order_and_address_streams(spark, base):
     from recordflow.sources.records import read_record_stream
-    from recordflow.streaming import jobs
-    from recordflow.streaming.runner import run_to_end
 
-    results = []
-    for every in (1, 0):
-        target = tempfile.mkdtemp(prefix="snapshots-")
-        orders = read_record_stream(spark, os.path.join(sliced, "order_log.parquet"), maxFilesPerTrigger="1")
-        addresses = read_record_stream(spark, os.path.join(sliced, "address_log.parquet"), maxFilesPerTrigger="1")
-        addresses = addresses.where("topic = 'address'")
-        run_to_end(jobs.start_table_join(orders, addresses, target, f"{target}/checkpoint", live=True,
-                                         snapshot_every=every))
-        results.append(rows(spark.read.parquet(f"{target}/order_join").drop("batch_id", "attempt").collect()))
-        if every:
-            assert len(glob.glob(os.path.join(target, "table_snapshots", "batch_id=*", "attempt=*", "_SUCCESS"))) >= 2
-    assert results[0] and results[0] == results[1]
+    orders, addresses = (
+        read_record_stream(spark, os.path.join(base, f"{log}.parquet"), maxFilesPerTrigger="1")
+        for log in ("order_log", "address_log")
+    )
+    return orders, addresses.where("topic = 'address'")
+
+
+@pytest.mark.parametrize("live", [False, True])
+def test_late_batches_read_only_the_state_of_their_keys(spark, small, live):
+    """Batches of one order each: the last one reads no address file and touches a single key."""
+    from recordflow.streaming import jobs
+    from recordflow.streaming.runner import read_batches
+
+    base, target = tempfile.mkdtemp(prefix="orders-"), tempfile.mkdtemp(prefix="state-")
+    made_up = "SELECT 'k{0}' AS key, '{1}' AS value, '{2}' AS topic, 0 AS partition, {3}L AS offset, timestamp_seconds({4}L) AS timestamp"
+    for i in range(3):
+        spark.sql(made_up.format(0, f"home {i}", "address", i, 10 * i)).coalesce(1).write.mode("append").parquet(f"{base}/address_log.parquet")
+    for i in range(4):
+        spark.sql(made_up.format(0, f"order {i}", "order", i, 10 * i + 5)).coalesce(1).write.mode("append").parquet(f"{base}/order_log.parquet")
+        query = jobs.start_table_join(*_order_and_address_streams(spark, base), target, f"{target}/checkpoint", live=live)
+        query.awaitTermination()
+    matched = [op for op in query.lastProgress["stateOperators"] if op["operatorName"].startswith("transformWithState")]
+    assert [op["numRowsTotal"] for op in matched] == [1] and query.lastProgress["numInputRows"] == 1
+    found = {r["order_offset"]: r["value"] for r in read_batches(spark, f"{target}/order_join").collect()}
+    exact = {0: "order 0 send to home 0", 1: "order 1 send to home 1", 2: "order 2 send to home 2", 3: "order 3 send to home 2"}
+    assert found == exact if not live else {1: found[1], 2: found[2], 3: found[3]} == {i: f"order {i} send to home 2" for i in (1, 2, 3)}
 
 
 def test_stored_state_is_read_from_its_latest_snapshot(spark, small):
