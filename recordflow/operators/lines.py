@@ -9,6 +9,9 @@ Splitting runs in the JVM with built-in string functions.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from recordflow.operators.sizing import broadcast_if_small
 # One line end: CRLF, CR or LF.
 LINE_END = "\r\n|\r|\n"
 BYTE_ORDER_MARK = "\ufeff"
+# The same in bytes; a CR at the very end may be half of a CRLF.
+_ENDED = re.compile(rb"\r\n|\r(?!\Z)|\n")
 DAY_MICROS = 86_400 * 1_000_000
 
 
@@ -191,3 +196,22 @@ def glob_filter(pattern: str) -> Column:
         ".*" if ch == "*" else "." if ch == "?" else "\\" + ch if not ch.isalnum() else ch for ch in pattern
     )
     return F.col("filename").rlike(f"(?s)\\A{regex}\\z")
+
+
+def complete_lines(content: bytes, position: int = 0) -> Iterator[tuple[int, int, str | None]]:
+    """(first byte, byte after the line end, text) of each ended line of a file from ``position`` on.
+
+    A last piece without its end is left for a later read, and so is a CR at the very
+    end, which may be half of a CRLF. The text leaves out a byte-order mark at
+    the beginning of the file; it is None where the bytes are not valid UTF-8.
+    """
+    for end in _ENDED.finditer(content, position):
+        line = content[position : end.start()]
+        if position == 0:
+            line = line.removeprefix(b"\xef\xbb\xbf")
+        try:
+            text = line.decode("utf-8")
+        except UnicodeDecodeError:
+            text = None
+        yield position, end.end(), text
+        position = end.end()

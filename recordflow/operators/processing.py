@@ -101,6 +101,24 @@ def map_values(
     return df.withColumn(column, apply(F.col(column)))
 
 
+def try_values(df: DataFrame, action: Callable[[str | None], object], *, column: str = "value") -> DataFrame:
+    """Hand every value to ``action`` in parallel; ``error`` says how it failed, NULL if it did not."""
+
+    def attempt(value: str | None) -> str | None:
+        try:
+            action(value)
+        except Exception as error:
+            return f"{type(error).__name__}: {error}"
+        return None
+
+    @F.pandas_udf(T.StringType())
+    def apply(values: pd.Series) -> pd.Series:
+        return pd.Series([attempt(None if pd.isna(v) else v) for v in values], dtype=object)
+
+    # The action may have effects, so it must not be planned twice.
+    return df.withColumn("error", apply.asNondeterministic()(F.col(column)))
+
+
 def process_ordered(
     df: DataFrame,
     worker: Callable[[str, Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.config import cut_lineage
-from recordflow.operators.ordered import bucketed_scan, number_bucket
+from recordflow.operators.ordered import bucketed_scan, number_bucket, time_bucket
 from recordflow.operators.sizing import broadcast_if_small
 
 TRIPLE = ["group_id", "topic", "partition"]
@@ -171,6 +171,81 @@ def commit_delays(commits: DataFrame, records: DataFrame, *, offset_bucket: int
     ).withColumn("delay_us", F.coalesce(delay, F.lit(0).cast("bigint")))
 
 
+def rereads(commits: DataFrame, *, slice_micros: int = 86_400_000_000) -> DataFrame:
+    """The offset ranges that groups read more than once because they moved back.
+
+    A group reads from the beginning to its first commit, from each commit to
+    the next one if that is higher, and from the last one on. Returns the triple,
+    ``from_offset``, ``upto`` (exclusive; NULL for the end) and ``reads``, 2 or more.
+
+    Stretches that follow each other cancel out where they touch, so only the
+    points where a group moved back are brought together.
+    """
+    made = commits.select(*TRIPLE, "committed_at", "next_offset").distinct()
+    ordered = bucketed_scan(
+        made, TRIPLE, ["committed_at", "next_offset"], time_bucket(F.col("committed_at"), slice_micros),
+        rank="_rank", next_value={"_next": F.col("next_offset")},
+    )
+
+    def point(offset: Column, change: int, when: Column) -> Column:
+        return F.when(when, F.struct(offset.cast("bigint").alias("at"), F.lit(change).alias("change")))
+
+    at, following, first = F.col("next_offset"), F.col("_next"), F.col("_rank") == 1
+    points = F.array(
+        point(F.lit(0), 1, first & (at > 0)), point(at, -1, first & (at > 0)),
+        point(at, 1, following.isNull() | (following > at)), point(following, -1, following > at),
+    )
+    turns = ordered.select(*TRIPLE, F.explode(F.array_compact(points)).alias("_p")).groupBy(*TRIPLE, "_p.at")
+    turns = turns.agg(F.sum("_p.change").alias("change")).where(F.col("change") != 0)
+    onward = Window.partitionBy(*TRIPLE).orderBy("at")
+    return turns.select(
+        *TRIPLE, F.col("at").alias("from_offset"), F.lead("at").over(onward).alias("upto"),
+        F.sum("change").over(onward).alias("reads"),
+    ).where(F.col("reads") >= 2)
+
+
+def unread_counts(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """``positions`` (group_id, topic, partition, position) with ``unread``: the records at or past each."""
+    cuts = positions.withColumnRenamed("position", "next_offset")
+    parts = per_interval(
+        records.select("topic", "partition", "offset"), cuts, ["topic", "partition"], F.count(F.lit(1)).alias("records")
+    )
+    waiting = F.when(F.col("from_position") >= F.col("position"), F.col("records"))
+    return positions.join(cut_lineage(parts), ["topic", "partition"], "left").groupBy(*TRIPLE).agg(
+        F.coalesce(F.sum(waiting), F.lit(0)).alias("unread")
+    )
+
+
+def balance(
+    unread: dict[tuple, int], workers: list[str], held: dict[tuple, str] | None = None
+) -> dict[tuple, str]:
+    """A worker for every partition, so that none could hand one over and still have more than the taker.
+
+    Partitions stay with the worker that ``held`` them while that is so. New
+    ones go to the least loaded worker, largest first; then partitions move, the
+    largest that helps first, from any worker to the least loaded one.
+    """
+    given = {p: w for p, w in (held or {}).items() if p in unread and w in workers}
+    load = dict.fromkeys(workers, 0)
+    for part, worker in given.items():
+        load[worker] += unread[part]
+    count = {w: sum(g == w for g in given.values()) for w in workers}
+    for part in sorted(unread.keys() - given.keys(), key=lambda p: (-unread[p], p)):
+        worker = min(workers, key=lambda w: (load[w], count[w]))
+        given[part] = worker
+        load[worker] += unread[part]
+        count[worker] += 1
+    while True:
+        least = min(workers, key=lambda w: load[w])
+        helpful = [p for p, w in given.items() if 0 < unread[p] < load[w] - load[least]]
+        if not helpful:
+            return given
+        part = max(helpful, key=lambda p: (unread[p], p))
+        load[given[part]] -= unread[part]
+        load[least] += unread[part]
+        given[part] = least
+
+
 def carried_positions(commits: DataFrame, moved: DataFrame, partition_count: int) -> DataFrame:
     """Each group's position on every partition of a topic whose records were moved.
 

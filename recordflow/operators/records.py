@@ -81,9 +81,11 @@ def to_records(
     value: Column,
     key: Column | None = None,
     timestamp: Column | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Build records from any table: key (NULL when not given), value and topic."""
+    """Build records from any table: key (NULL when not given), value and topic, beside the columns to ``keep``."""
     return df.select(
+        *keep,
         (key.cast("string") if key is not None else F.lit(None).cast("string")).alias("key"),
         value.cast("string").alias("value"),
         (F.lit(topic) if isinstance(topic, str) else topic).cast("string").alias("topic"),

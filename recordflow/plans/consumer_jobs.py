@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +27,10 @@ from recordflow.config import cut_lineage, work_dir
 from recordflow.functions.text import audit_line
 from recordflow.operators import progress
 from recordflow.operators.ordered import bucketed_scan, number_bucket
-from recordflow.operators.processing import map_values, process_runs
+from recordflow.operators.processing import map_values, process_runs, try_values
 from recordflow.operators.sizing import broadcast_if_small
 from recordflow.plans.common import DEFAULT_INSTANT, logs, records, topic_records
-from recordflow.sinks.tables import completed_runs, read_runs
+from recordflow.sinks.tables import completed_runs, read_current, read_runs, replace_table
 from recordflow.sources.records import read_catalog, read_commits, timestamp_literal
 
 
@@ -184,6 +185,90 @@ def multi_reader_consumer_job(
     return spark.read.parquet(out)
 
 
+def require_value(value: str | None) -> None:
+    """The user action of the retry job: fails on a record without a value."""
+    if value is None:
+        raise ValueError("record without a value")
+
+
+def consumer_retry_job(
+    spark: SparkSession, base: str, target: str | None = None,
+    group_id: str = "test-group", topic: str = "test", action=require_value,
+) -> DataFrame:
+    """Hand every unread value to an ``action`` that may fail, and never commit past a failure.
+
+    ``target``/results holds what became of each record, ``target``/retry those that failed,
+    ``target``/commits the position of each partition: its least failed offset, or its end.
+    The next run repeats the failed records and passes over those done behind them.
+    """
+    target = target or work_dir(spark, "consumer_retry")
+    commits = read_commits(spark, base)
+    if (stored := read_runs(spark, os.path.join(target, "commits"))) is not None:
+        commits = commits.unionByName(stored)
+    starts = progress.group_start_positions(commits, read_catalog(spark, base), group_id, topic)
+    starts = broadcast_if_small(starts.select("topic", "partition", "position"), materialize=True)
+    read = topic_records(spark, base, "topic_log", topic).join(starts, ["topic", "partition"], "left")
+    read = read.where(F.col("offset") >= F.coalesce("position", F.lit(0))).select("topic", "partition", "offset", "value")
+    open_records = read
+    if (earlier := read_runs(spark, os.path.join(target, "results"))) is not None:
+        open_records = read.join(earlier.where("error IS NULL"), ["partition", "offset"], "left_anti")
+    run = _new_run(spark)
+    out = os.path.join(target, "results", run)
+    try_values(open_records.select("partition", "offset", "value"), action).write.parquet(out)
+    handed = spark.read.parquet(out)
+    failed = handed.where("error IS NOT NULL")
+    failed.write.parquet(os.path.join(target, "retry", run))
+    ends = progress.progress_after(read, group_id)
+    held = failed.groupBy("partition").agg(F.min("offset").alias("failed"))
+    ends = ends.join(held, "partition", "left").select(
+        "group_id", "topic", "partition", F.coalesce("failed", "next_offset").alias("next_offset"), "committed_at"
+    )
+    ends.write.parquet(os.path.join(target, "commits", run))
+    positions = spark.read.parquet(os.path.join(target, "commits", run)).select("partition", "next_offset")
+    return handed.join(broadcast_if_small(positions), "partition").select(
+        "partition", "offset", "value", F.col("error").isNull().alias("done"), "next_offset"
+    )
+
+
+def reprocessed_records(spark: SparkSession, base: str) -> DataFrame:
+    """Records that a group gets more than once because its committed position moved back."""
+    again = broadcast_if_small(progress.rereads(read_commits(spark, base)), materialize=True)
+    found = records(spark, base, ["key"]).join(again, ["topic", "partition"])
+    inside = (F.col("offset") >= F.col("from_offset")) & (F.col("upto").isNull() | (F.col("offset") < F.col("upto")))
+    return found.where(inside).select("group_id", "topic", "partition", "offset", "key", "reads")
+
+
+def reader_balance_job(
+    spark: SparkSession, base: str, target: str | None = None, workers: int = 3, worker_name: str = "consumer-thread-{}"
+) -> DataFrame:
+    """Share the partitions of each group among its workers by the records they have still to read.
+
+    The assignment is stored as a table under ``target``. A later run begins with
+    it and moves only what evens out the load, so without new records it moves nothing.
+    """
+    target = target or work_dir(spark, "reader_balance")
+    starts = progress.group_start_positions(read_commits(spark, base), read_catalog(spark, base))
+    waiting = progress.unread_counts(records(spark, base, []), starts)
+    before = read_current(spark, target)
+    if before is None:
+        waiting = waiting.withColumn("worker", F.lit(None).cast("string"))
+    else:
+        waiting = waiting.join(before.select(*progress.TRIPLE, "worker"), progress.TRIPLE, "left")
+    names = [worker_name.format(i) for i in range(workers)]
+
+    def assign(rows: pd.DataFrame) -> pd.DataFrame:
+        parts = list(zip(rows["topic"], rows["partition"]))
+        held = {p: w for p, w in zip(parts, rows["worker"]) if isinstance(w, str)}
+        given = progress.balance(dict(zip(parts, rows["unread"].tolist())), names, held)
+        return rows.assign(worker=[given[p] for p in parts])
+
+    # A group has as many rows here as its topics have partitions, however many records those hold.
+    shared = waiting.select("group_id", "topic", "partition", "worker", "unread").groupBy("group_id").applyInPandas(
+        assign, "group_id string, topic string, partition int, worker string, unread long"
+    )
+    return spark.read.parquet(replace_table(shared, target))
+
+
 # DuckDB queries stating each job's expected result, over views named after the tables.
 _LOGS = """(SELECT * FROM topic_log UNION ALL SELECT * FROM order_log UNION ALL SELECT * FROM address_log)"""
 _RECORDS = f"""(SELECT DISTINCT * FROM {_LOGS})"""
@@ -279,3 +364,26 @@ SELECT 'consumer-thread-' || CAST("partition" % 3 AS VARCHAR) AS worker, CAST("p
        CAST(lag("offset") OVER (PARTITION BY "partition" ORDER BY "offset") AS BIGINT) AS previous_offset
 FROM u
 """
+
+CONSUMER_RETRY_JOB_SQL = _GROUP_UNREAD.format(group="test-group") + """
+SELECT CAST("partition" AS INTEGER) AS "partition", CAST("offset" AS BIGINT) AS "offset", value,
+       value IS NOT NULL AS done,
+       CAST(coalesce(min(CASE WHEN value IS NULL THEN "offset" END) OVER (PARTITION BY "partition"),
+                     max("offset") OVER (PARTITION BY "partition") + 1) AS BIGINT) AS next_offset
+FROM u
+"""
+
+REPROCESSED_RECORDS_SQL = f"""
+WITH c AS (
+  SELECT *, lead(next_offset) OVER w AS upto, row_number() OVER w AS place
+  FROM (SELECT DISTINCT * FROM group_commits)
+  WINDOW w AS (PARTITION BY group_id, topic, "partition" ORDER BY committed_at, next_offset)),
+stretches AS (
+  SELECT group_id, topic, "partition", next_offset AS since, upto FROM c
+  UNION ALL SELECT group_id, topic, "partition", 0, next_offset FROM c WHERE place = 1)
+SELECT s.group_id, s.topic, CAST(s."partition" AS INTEGER) AS "partition", CAST(r."offset" AS BIGINT) AS "offset",
+       r.key, CAST(count(*) AS BIGINT) AS reads
+FROM stretches s JOIN {_RECORDS} r ON r.topic = s.topic AND r."partition" = s."partition"
+     AND r."offset" >= s.since AND (s.upto IS NULL OR r."offset" < s.upto)
+GROUP BY ALL HAVING count(*) > 1
+"""

@@ -5,16 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.config import work_dir
+from recordflow.config import cut_lineage, work_dir
 from recordflow.functions.text import audit_line, utf16_length, utf8_bytes, utf8_text
 from recordflow.operators import profiling, sketches
+from recordflow.operators.progress import TRIPLE, latest_commits
 from recordflow.operators.progress import read_positions as next_offsets
+from recordflow.operators.records import distinct_records
 from recordflow.operators.records import records_for_key as matching_key
 from recordflow.operators.records import with_deliveries
+from recordflow.operators.sizing import broadcast_if_small
 from recordflow.plans.common import logs, records, topic_records
 from recordflow.schema import POSITION, RECORD_COLUMNS
-from recordflow.sinks.tables import replace_table
-from recordflow.sources.records import read_catalog, read_outbox, read_records, read_snapshots, table_path
+from recordflow.sinks.tables import read_current, replace_table
+from recordflow.sources.records import (
+    LOG_TABLES,
+    read_catalog,
+    read_commits,
+    read_outbox,
+    read_records,
+    read_snapshots,
+    table_path,
+    timestamp_literal,
+)
 
 
 def scan_records(spark: SparkSession, base: str) -> DataFrame:
@@ -141,6 +153,43 @@ def validate_records(spark: SparkSession, base: str, target: str | None = None)
     return quarantined_records(spark, version).select(*POSITION, F.explode("reasons").alias("reason")).distinct()
 
 
+def log_retention_job(
+    spark: SparkSession, base: str, target: str | None = None, cutoff: str = "2026-03-23T00:00:00+00:00"
+) -> DataFrame:
+    """Remove expired records from the topics with cleanup policy delete, and name the groups that lose unread ones.
+
+    A partition keeps everything from its first record that is not older than ``cutoff``.
+    The logs without the removed records are written under ``target``, one
+    table each, and the figures of each partition as ``target``/partitions.
+    """
+    target = target or work_dir(spark, "log_retention")
+    policy = read_catalog(spark, base).where(F.col("cleanup_policy") == "delete").select("topic")
+    expiring = logs(spark, base).join(broadcast_if_small(policy), "topic", "left_semi")
+    fresh = F.min(F.when(F.col("timestamp") >= timestamp_literal(cutoff), F.col("offset")))
+    starts = expiring.groupBy("topic", "partition").agg(F.coalesce(fresh, F.max("offset") + 1).alias("start_offset"))
+    starts = broadcast_if_small(starts, materialize=True)
+    old = F.col("offset") < F.col("start_offset")
+    figures = distinct_records(expiring, []).join(starts, ["topic", "partition"]).groupBy(*starts.columns).agg(
+        F.count_if(old).alias("removed"), F.count_if(~old).alias("kept"),
+        F.max(F.when(old, F.col("offset"))).alias("last_removed"),
+    )
+    figures = cut_lineage(figures)
+    commits = read_commits(spark, base)
+    readers = commits.select("group_id", "topic").distinct()
+    losing = figures.where("removed > 0").join(readers, "topic").join(latest_commits(commits), TRIPLE, "left")
+    losing = losing.where(F.coalesce("next_offset", F.lit(0)) <= F.col("last_removed"))
+    losing = losing.groupBy("topic", "partition").agg(F.sort_array(F.collect_set("group_id")).alias("losing_groups"))
+    for table in LOG_TABLES:
+        rows = read_records(spark, table_path(base, table)).join(starts, ["topic", "partition"], "left")
+        kept = rows.where(F.col("start_offset").isNull() | ~old).select(*RECORD_COLUMNS)
+        replace_table(kept, f"{target}/{table}")
+    none = F.array().cast("array<string>")
+    result = figures.join(losing, ["topic", "partition"], "left").select(
+        *starts.columns, "removed", "kept", F.coalesce("losing_groups", none).alias("losing_groups")
+    )
+    return spark.read.parquet(replace_table(result, f"{target}/partitions"))
+
+
 CLEAN, QUARANTINE = "clean", "quarantine"
 
 
@@ -306,3 +355,28 @@ reasons AS (
 SELECT DISTINCT topic, CAST("partition" AS INTEGER) AS "partition", CAST("offset" AS BIGINT) AS "offset", reason
 FROM reasons
 """
+
+LOG_RETENTION_SQL = """
+WITH r AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp"
+  FROM (SELECT * FROM topic_log UNION ALL SELECT * FROM order_log UNION ALL SELECT * FROM address_log)
+  WHERE topic IN (SELECT topic FROM topic_catalog WHERE cleanup_policy = 'delete')),
+s AS (
+  SELECT topic, "partition",
+         coalesce(min("offset") FILTER ("timestamp" >= TIMESTAMPTZ '2026-03-23 00:00:00+00'), max("offset") + 1) AS start_offset
+  FROM r GROUP BY ALL),
+latest AS (
+  SELECT group_id, topic, "partition", arg_max(next_offset, (committed_at, next_offset)) AS next_offset
+  FROM group_commits GROUP BY ALL),
+lost AS (
+  SELECT DISTINCT g.group_id, r.topic, r."partition"
+  FROM r JOIN s USING (topic, "partition") JOIN (SELECT DISTINCT group_id, topic FROM group_commits) g ON g.topic = r.topic
+       LEFT JOIN latest l ON l.group_id = g.group_id AND l.topic = r.topic AND l."partition" = r."partition"
+  WHERE r."offset" < s.start_offset AND r."offset" >= coalesce(l.next_offset, 0))
+SELECT topic, CAST("partition" AS INTEGER) AS "partition", CAST(start_offset AS BIGINT) AS start_offset,
+       CAST(count(*) FILTER ("offset" < start_offset) AS BIGINT) AS removed,
+       CAST(count(*) FILTER ("offset" >= start_offset) AS BIGINT) AS kept,
+       coalesce((SELECT list(group_id ORDER BY group_id) FROM lost
+                 WHERE lost.topic = r.topic AND lost."partition" = r."partition"), []) AS losing_groups
+FROM r JOIN s USING (topic, "partition") GROUP BY topic, "partition", start_offset
+"""

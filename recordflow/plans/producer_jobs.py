@@ -20,11 +20,12 @@ from recordflow.functions.hashing import partition_for_key
 from recordflow.operators import routing
 from recordflow.operators.ordered import ADAPTIVE_BUCKET, bucketed_scan, with_adaptive_time_bucket, with_arrival
 from recordflow.operators.progress import carried_positions, end_offsets
+from recordflow.operators.records import to_records
 from recordflow.operators.sizing import broadcast_if_small
 from recordflow.plans.common import topic_records
-from recordflow.schema import RECORD_SCHEMA
+from recordflow.schema import POSITION, RECORD_COLUMNS, RECORD_SCHEMA
 from recordflow.sinks.records import write_records
-from recordflow.sinks.tables import read_if_present, replace_table
+from recordflow.sinks.tables import read_if_present, read_runs, replace_table
 from recordflow.sources.records import read_catalog, read_commits, read_outbox, read_records, table_path
 
 SENT_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [T.StructField("request_id", T.LongType(), True)])
@@ -134,6 +135,37 @@ def delivery_outcomes(spark: SparkSession, base: str, target: str | None = None)
     return spark.read.parquet(replace_table(outcomes.select(*columns), target))
 
 
+def publish_orders_job(spark: SparkSession, base: str, target: str | None = None, topic: str = "order") -> DataFrame:
+    """Publish the business table ``orders`` as records of ``topic``, keyed by customer, with a receipt for each.
+
+    The value is the whole row as JSON. Orders without a customer are dealt by
+    their own key. Each run writes to a folder of its own under ``target``/records,
+    which counts once it is complete: a receipt is a row of it, and later runs
+    publish only orders that have none.
+    """
+    target = target or work_dir(spark, "publish_orders")
+    orders = spark.read.parquet(table_path(base, "orders"))
+    sent = read_runs(spark, os.path.join(target, "records"))
+    log = topic_records(spark, base, "order_log", topic, columns=[])
+    if sent is not None:
+        orders = orders.join(sent.select("o_orderkey"), "o_orderkey", "left_anti")
+        log = log.unionByName(sent.select(*POSITION))
+    customer = F.col("o_custkey").cast("string")
+    key = F.concat(F.lit("cust-"), F.lpad(customer, F.greatest(F.lit(10), F.length(customer)), F.lit("0")))
+    exact = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    value = F.to_json(F.struct(*orders.columns), {"timestampFormat": f"{exact}XXX", "timestampNTZFormat": exact})
+    made = to_records(orders, topic, value, key, keep=["o_orderkey"]).drop("partition", "offset")
+    routed = routing.with_partition_count(made, read_catalog(spark, base))
+    by_order = F.pmod("o_orderkey", F.col("partition_count"))
+    partition = F.coalesce(partition_for_key(F.col("key"), F.col("partition_count")), by_order)
+    routed = routed.withColumn("partition", partition.cast("int")).drop("partition_count")
+    numbered = routing.assign_offsets(routed, end_offsets(log), "o_orderkey")
+    run = work_dir(spark, "run").rsplit("/", 1)[-1]
+    numbered.select(*RECORD_COLUMNS, "o_orderkey").write.parquet(os.path.join(target, "records", run))
+    receipts = read_runs(spark, os.path.join(target, "records"))
+    return receipts.select("o_orderkey", "topic", "key", "value", "partition", "offset")
+
+
 def stream_log_repartition_job(
     spark: SparkSession, base: str, target: str | None = None, topic: str = "stream_log", partition_count: int = 12
 ) -> DataFrame:

@@ -164,6 +164,36 @@ def order_join_fan_in_job(spark: SparkSession, base: str, target: str | None = N
     return parts[0].unionByName(parts[1])
 
 
+def abandoned_checkout_job(spark: SparkSession, base: str, target: str | None = None, hours: int = 24,
+                           **options: str) -> DataFrame:
+    """Checkouts that no order of the same customer followed within ``hours``, from both live logs."""
+    target = target or work_dir(spark, "abandoned_checkouts")
+    checkouts = _log_stream(spark, base, "topic_log", **options).where(F.col("topic") == "checkout_events")
+    orders = _log_stream(spark, base, "order_log", **options)
+    run_to_end(jobs.start_follow_ups(checkouts, orders, f"{target}/reports", f"{target}/checkpoint", hours=hours))
+    return jobs.unfollowed(spark, f"{target}/reports")
+
+
+def device_readings_hourly_job(spark: SparkSession, base: str, target: str | None = None, **options: str) -> DataFrame:
+    """Hourly figures per device from live readings; records that are no readings go to ``target``/quarantine."""
+    target = target or work_dir(spark, "device_readings")
+    pings = [_log_stream(spark, base, "topic_log", **options).where(F.col("topic") == "device_pings") for _ in range(2)]
+    others = pings[1].where(~jobs.is_reading())
+    run_to_end(
+        jobs.start_hourly_readings(pings[0], f"{target}/hours", f"{target}/checkpoint"),
+        jobs.start_dedupe(others, f"{target}/quarantine", f"{target}/quarantine_checkpoint"),
+    )
+    return jobs.hourly_readings(spark, f"{target}/hours")
+
+
+def file_tail_job(spark: SparkSession, base: str, target: str | None = None, **options: str) -> DataFrame:
+    """Lines of growing text files, read on from the last byte position at each of their reads."""
+    target = target or work_dir(spark, "file_tail")
+    snapshots = read_stream_table(spark, table_path(base, "file_snapshots"), SNAPSHOT_SCHEMA, **options)
+    run_to_end(jobs.start_file_tail(snapshots, f"{target}/out", f"{target}/checkpoint"))
+    return _without_batch(read_batches(spark, f"{target}/out/lines"))
+
+
 # DuckDB queries stating each job's expected result, over views named after the tables.
 _LOGS = "(SELECT * FROM topic_log UNION ALL SELECT * FROM order_log UNION ALL SELECT * FROM address_log)"
 
@@ -193,3 +223,23 @@ STREAM_FILE_SINK_SQL = """
 SELECT CAST("partition" AS INTEGER) AS "partition", CAST("offset" AS BIGINT) AS "offset", value AS line
 FROM (SELECT DISTINCT * FROM topic_log WHERE topic = 'test') WHERE value IS NOT NULL
 """
+
+ABANDONED_CHECKOUT_SQL = """
+SELECT CAST(c."partition" AS INTEGER) AS "partition", CAST(c."offset" AS BIGINT) AS "offset", c.key, c.value, c."timestamp"
+FROM (SELECT DISTINCT * FROM topic_log WHERE topic = 'checkout_events' AND key IS NOT NULL) c
+WHERE NOT EXISTS (SELECT 1 FROM order_log o WHERE o.key = c.key AND o."timestamp" >= c."timestamp"
+                  AND o."timestamp" <= c."timestamp" + INTERVAL 24 HOUR)
+"""
+
+DEVICE_READINGS_HOURLY_SQL = r"""
+WITH r AS (
+  SELECT key, "timestamp", "partition", "offset",
+         regexp_extract(value, '^\{"t":(-?[0-9]{1,9}),"h":(-?[0-9]{1,9}),"b":(-?[0-9]{1,9})\}$', ['t', 'h', 'b']) AS v
+  FROM (SELECT DISTINCT * FROM topic_log WHERE topic = 'device_pings')
+  WHERE key IS NOT NULL AND regexp_full_match(value, '\{"t":-?[0-9]{1,9},"h":-?[0-9]{1,9},"b":-?[0-9]{1,9}\}'))
+SELECT key, date_trunc('hour', "timestamp") AS hour, CAST(count(*) AS BIGINT) AS readings,
+       min(CAST(v.t AS INTEGER)) AS t_min, max(CAST(v.t AS INTEGER)) AS t_max,
+       avg(CAST(v.t AS INTEGER)) AS t_mean, avg(CAST(v.h AS INTEGER)) AS h_mean,
+       CAST(arg_max(v.b, ("timestamp", "partition", "offset")) AS INTEGER) AS b_last
+FROM r GROUP BY ALL
+"""

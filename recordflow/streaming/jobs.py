@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.operators import joins, lines
 from recordflow.operators.processing import RecordProcessor, process_records
-from recordflow.operators.records import long_values, retopic
+from recordflow.operators.records import long_values, retopic, to_records
 from recordflow.operators.sizing import broadcast_if_small
 from recordflow.schema import POSITION, RECORD_COLUMNS
 from recordflow.sinks.text import write_lines
 from recordflow.sources.kafka import from_kafka_rows
-from recordflow.streaming.keyed_state import match_as_of
+from recordflow.streaming.keyed_state import follow_files, match_as_of, match_follow_ups
 from recordflow.streaming.runner import (
     BATCH,
     completed_attempt,
@@ -243,6 +243,82 @@ def start_table_join(
                  foreach_batch=lambda batch, batch_id: write_batch(batch, output or f"{root}/order_join", batch_id))
 
 
+def start_follow_ups(
+    checkouts: DataFrame, orders: DataFrame, root: str, checkpoint: str, *, hours: int = 24, trigger: Trigger = None
+) -> StreamingQuery:
+    """Match checkouts with orders of the same key up to ``hours`` after them; reports go to ``root`` per batch."""
+    both = unique_records(
+        checkouts.withColumn("_side", F.lit("checkout")).unionByName(orders.withColumn("_side", F.lit("order")))
+    )
+    return start(match_follow_ups(both, hours), checkpoint, trigger=trigger, rocksdb=True,
+                 foreach_batch=lambda batch, batch_id: write_batch(batch, root, batch_id))
+
+
+def unfollowed(spark: SparkSession, root: str) -> DataFrame:
+    """The checkouts that no order has followed so far."""
+    reports = read_batches(spark, root)
+    late = reports.where("followed").select("partition", "offset")
+    open_ones = reports.where("NOT followed").select("partition", "offset", "key", "value", "timestamp")
+    return open_ones.join(late, ["partition", "offset"], "left_anti")
+
+
+_READING = r'\A\{"t":(-?[0-9]{1,9}),"h":(-?[0-9]{1,9}),"b":(-?[0-9]{1,9})\}\z'
+
+
+def is_reading() -> Column:
+    """True for a record with a key whose value is a device reading of temperature, humidity and battery."""
+    return F.coalesce(F.col("key").isNotNull() & F.col("value").rlike(_READING), F.lit(False))
+
+
+def start_hourly_readings(readings: DataFrame, root: str, checkpoint: str, *, trigger: Trigger = None) -> StreamingQuery:
+    """Keep hourly figures per device; each batch writes the hours it changed under ``root``.
+
+    A reading counts in the hour of its own timestamp, however late it comes.
+    """
+    micros = F.unix_micros("timestamp")
+    parts = [F.regexp_extract("value", _READING, i).cast("int").alias(n) for i, n in enumerate("thb", 1)]
+    rows = unique_records(readings.where(is_reading())).select(
+        "key", F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000))).alias("hour"),
+        "timestamp", "partition", "offset", *parts,
+    )
+    figures = rows.groupBy("key", "hour").agg(
+        F.count(F.lit(1)).alias("readings"), F.min("t").alias("t_min"), F.max("t").alias("t_max"),
+        (F.sum("t") / F.count(F.lit(1))).alias("t_mean"), (F.sum("h") / F.count(F.lit(1))).alias("h_mean"),
+        F.max(F.struct("timestamp", "partition", "offset", "b"))["b"].alias("b_last"),
+    )
+    return start(figures, checkpoint, mode="update", trigger=trigger,
+                 foreach_batch=lambda batch, batch_id: write_batch(batch, root, batch_id))
+
+
+def hourly_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Each hour as its latest batch left it."""
+    changes = read_batches(spark, root)
+    names = [c for c in changes.columns if c not in ("key", "hour", BATCH)]
+    latest = changes.groupBy("key", "hour").agg(F.max_by(F.struct(*names), BATCH).alias("latest"))
+    return latest.select("key", "hour", "latest.*")
+
+
+def start_file_tail(
+    snapshots: DataFrame, root: str, checkpoint: str, *, topic: str = "test", trigger: Trigger = None
+) -> StreamingQuery:
+    """Follow growing text files by byte position: ended lines become keyless records of ``topic``.
+
+    Under ``root``: lines/, records/ and quarantine/ (lines that are not valid UTF-8, by file and byte).
+    Positions count only once a batch is written, so a restart loses no line and repeats none.
+    """
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{root}/read", batch_id)
+        read = read_batches(batch.sparkSession, f"{root}/read", batch_id, after=batch_id - 1).drop(BATCH)
+        lines_read = read.where("valid").drop("valid")
+        write_batch(lines_read, f"{root}/lines", batch_id)
+        records = to_records(lines_read, topic, F.col("value"), timestamp=F.col("read_at"), keep=["filename", "byte_start"])
+        write_batch(records, f"{root}/records", batch_id)
+        write_batch(read.where("NOT valid").select("filename", "read_at", "byte_start"), f"{root}/quarantine", batch_id)
+
+    return start(follow_files(snapshots), checkpoint, trigger=trigger, rocksdb=True, foreach_batch=step)
+
+
 def start_global_join(
     orders: DataFrame, load_table: Callable[[], DataFrame], root: str, checkpoint: str, *,
     trigger: Trigger = None, max_broadcast_rows: int = 2_000_000, output: str | None = None,

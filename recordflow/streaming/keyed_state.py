@@ -7,7 +7,7 @@ state store (``runner.start(..., rocksdb=True)``).
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Row
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from recordflow.operators.joins import send_to
+from recordflow.operators.lines import complete_lines
 
 _MATCH = Row("key", "value", "address", "at", "order_partition", "order_offset")
 _VERSION = "at long, partition int, offset long, value string"
@@ -83,3 +84,123 @@ def match_as_of(orders_and_addresses: DataFrame, *, live: bool = False, topic: s
         "key", send_to(F.col("value"), F.col("address")).alias("value"), F.lit(topic).alias("topic"),
         F.timestamp_micros("at").alias("timestamp"), "order_partition", "order_offset",
     )
+
+
+_FOLLOWED = Row("key", "partition", "offset", "value", "at", "followed")
+
+
+class FollowUpMatcher(StatefulProcessor):
+    """Tells for each checkout whether an order of its key follows within ``micros``.
+
+    State holds the times of orders and the checkouts that still wait, both by
+    time slices as long as the limit, so a row meets two slices at most. A checkout is
+    reported when it comes, and once more if its order comes later.
+    """
+
+    def __init__(self, micros: int):
+        self._micros = micros
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._orders = handle.getMapState("orders", "slice long", "times array<long>")
+        self._waiting = handle.getMapState("waiting", "slice long", "times array<long>, partitions array<int>, offsets array<long>")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        orders: dict[int, list[int]] = {}
+        checkouts: dict[int, list] = {}
+        for row in rows:
+            (orders if row.side == "order" else checkouts).setdefault(row.at // self._micros, []).append(row)
+        known: dict[int, list[int]] = {}
+
+        def times(part: int) -> list[int]:
+            if part not in known:
+                before = self._orders.getValue((part,))[0] if self._orders.containsKey((part,)) else []
+                known[part] = sorted({*before, *(o.at for o in orders.get(part, ()))})
+            return known[part]
+
+        def followed(at: int) -> bool:
+            part = at // self._micros
+            return any(
+                bisect_left(times(p), at) < bisect_right(times(p), at + self._micros) for p in (part, part + 1)
+            )
+
+        for part in {p - back for p in orders for back in (0, 1)}:
+            if self._waiting.containsKey((part,)):
+                waiting = list(zip(*self._waiting.getValue((part,))))
+                left = [w for w in waiting if not followed(w[0])]
+                for at, partition, offset in set(waiting).difference(left):
+                    yield _FOLLOWED(key[0], partition, offset, None, at, True)
+                self._keep(part, left)
+        for part, new in checkouts.items():
+            left = []
+            for row in new:
+                found = followed(row.at)
+                yield _FOLLOWED(key[0], row.partition, row.offset, row.value, row.at, found)
+                if not found:
+                    left.append((row.at, row.partition, row.offset))
+            if left and self._waiting.containsKey((part,)):
+                left += zip(*self._waiting.getValue((part,)))
+            if left:
+                self._keep(part, left)
+        for part in orders:
+            self._orders.updateValue((part,), (times(part),))
+
+    def _keep(self, part: int, waiting: list[tuple]) -> None:
+        if waiting:
+            self._waiting.updateValue((part,), tuple(map(list, zip(*waiting))))
+        else:
+            self._waiting.removeKey((part,))
+
+    def close(self) -> None:
+        pass
+
+
+def match_follow_ups(orders_and_checkouts: DataFrame, hours: int) -> DataFrame:
+    """Reports on a stream of records tagged by ``_side`` ("order" or "checkout"), each delivered once.
+
+    A row per checkout, ``followed`` or not, and a second one without its value
+    if an order that follows it comes in a later batch.
+    """
+    rows = orders_and_checkouts.where(F.col("key").isNotNull()).select(
+        "key", F.col("_side").alias("side"), F.unix_micros("timestamp").alias("at"), "partition", "offset",
+        F.when(F.col("_side") == "checkout", F.col("value")).alias("value"),
+    )
+    matched = rows.groupBy("key").transformWithState(
+        FollowUpMatcher(hours * 3_600_000_000),
+        "key string, partition int, offset long, value string, at long, followed boolean", "Append", "None",
+    )
+    return matched.withColumn("timestamp", F.timestamp_micros("at")).drop("at")
+
+
+_LINE = Row("filename", "read_at", "byte_start", "value", "valid")
+
+
+class FileFollower(StatefulProcessor):
+    """Reads on in each file from the last byte position, which is its only state."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._position = handle.getValueState("position", "position long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        position = self._position.get()[0] if self._position.exists() else 0
+        for row in sorted(rows, key=lambda r: r.read_at):
+            if len(row.content) < position:
+                position = 0
+            for start, after, value in complete_lines(row.content, position):
+                yield _LINE(key[0], row.read_at, start, value, value is not None)
+                position = after
+        self._position.update((position,))
+
+    def close(self) -> None:
+        pass
+
+
+def follow_files(snapshots: DataFrame) -> DataFrame:
+    """(filename, read_at, byte_start, value, valid) of every line that successive reads of growing files complete.
+
+    ``value`` is NULL for a line that is not valid UTF-8.
+    """
+    rows = snapshots.select("filename", F.unix_micros("read_at").alias("read_at"), "content")
+    found = rows.groupBy("filename").transformWithState(
+        FileFollower(), "filename string, read_at long, byte_start long, value string, valid boolean", "Append", "None"
+    )
+    return found.withColumn("read_at", F.timestamp_micros("read_at"))
