@@ -15,7 +15,7 @@ from recordflow.operators.sizing import broadcast_if_small
 from recordflow.schema import POSITION, RECORD_COLUMNS
 from recordflow.sinks.text import write_lines
 from recordflow.sources.kafka import from_kafka_rows
-from recordflow.streaming.keyed_state import follow_files, match_as_of, match_follow_ups
+from recordflow.streaming.keyed_state import first_deliveries, follow_files, match_as_of, match_follow_ups
 from recordflow.streaming.runner import (
     BATCH,
     completed_attempt,
@@ -31,7 +31,10 @@ Trigger = Mapping[str, object] | None
 
 
 def unique_records(stream: DataFrame) -> DataFrame:
-    """Drop repeated deliveries: remembers every position passed on, with no time limit."""
+    """Drop repeated deliveries of a topic: remembers every position passed on, with no time limit.
+
+    Jobs over whole logs use ``first_deliveries``, which remembers ranges of offsets instead.
+    """
     return stream.dropDuplicates(POSITION)
 
 
@@ -56,7 +59,7 @@ def start_processor(
 
 def start_dedupe(stream: DataFrame, path: str, checkpoint: str, *, trigger: Trigger = None) -> StreamingQuery:
     """Pass each record on exactly once, however far apart its repeats arrive."""
-    return start(unique_records(stream).select(*RECORD_COLUMNS), checkpoint, path=path, trigger=trigger)
+    return start(first_deliveries(stream).select(*RECORD_COLUMNS), checkpoint, path=path, trigger=trigger, rocksdb=True)
 
 
 ARCHIVE_SCHEMA = "key string, value string, partition int, offset bigint, timestamp timestamp, topic string, day date"
@@ -66,10 +69,12 @@ def start_archive(messages: DataFrame, path: str, checkpoint: str, *, trigger: T
     """Archive a message broker's rows (key and value as bytes) as records, in folders by topic and UTC day.
 
     Every message is written once, under the day of its own timestamp, however late it comes.
+    A batch writes one file for each topic and day, or for each million offsets of a larger one.
     """
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.expr("unix_micros(timestamp) div 86400000000").cast("int"))
-    records = from_kafka_rows(unique_records(messages)).withColumn("day", day)
-    return start(records, checkpoint, path=path, trigger=trigger, partition_by=["topic", "day"])
+    records = from_kafka_rows(first_deliveries(messages)).withColumn("day", day)
+    records = records.repartition("topic", "day", F.expr("offset div 1000000"))
+    return start(records, checkpoint, path=path, trigger=trigger, partition_by=["topic", "day"], rocksdb=True)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

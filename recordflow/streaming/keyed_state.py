@@ -10,12 +10,15 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from recordflow.operators.joins import send_to
 from recordflow.operators.lines import complete_lines
+from recordflow.schema import POSITION
 
 _MATCH = Row("key", "value", "address", "at", "order_partition", "order_offset")
 _VERSION = "at long, partition int, offset long, value string"
@@ -86,6 +89,67 @@ def match_as_of(orders_and_addresses: DataFrame, *, live: bool = False, topic: s
     )
 
 
+# Offsets whose passage one state row remembers; a larger partition is shared by several tasks.
+OFFSET_RANGE = 1 << 18
+
+
+def add_offsets(begins: np.ndarray, ends: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Disjoint ranges of offsets (ends exclusive), widened by ``new`` ones that lie outside them."""
+    begins, ends = np.concatenate((begins, new)), np.concatenate((ends, new + 1))
+    order = np.argsort(begins)
+    begins, ends = begins[order], ends[order]
+    apart = begins[1:] != ends[:-1]
+    return begins[np.append(True, apart)], ends[np.append(apart, True)]
+
+
+class FirstDelivery(StatefulProcessor):
+    """Passes each offset of a partition on once. State holds the ranges of offsets passed, not each of them."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._passed = handle.getValueState("passed", "begins array<long>, ends array<long>")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        held = self._passed.get() if self._passed.exists() else ([], [])
+        begins, ends = (np.array(h, np.int64) for h in held)
+        for batch in rows:
+            offsets, first = np.unique(batch["offset"].to_numpy(), return_index=True)
+            place = np.searchsorted(begins, offsets, "right") - 1
+            new = (place < 0) | (offsets >= np.append(ends, 0)[place])
+            if new.any():
+                begins, ends = add_offsets(begins, ends, offsets[new])
+                yield batch.iloc[np.sort(first[new])]
+        self._passed.update((begins.tolist(), ends.tolist()))
+
+    def close(self) -> None:
+        pass
+
+
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Every record of a stream once, however far apart its repeats arrive.
+
+    A record is known by topic, partition and offset, which are never null. What is
+    remembered grows with the gaps between offsets, not with the records, so
+    it needs no time limit. Rows pass through Python, which takes two or three times as
+    long as ``dropDuplicates``. For queries in append mode.
+    """
+    # Other columns than the position pass through pandas as text, which keeps numbers and times exact
+    # beside nulls, and under plain names, as Spark loses those that begin with an underscore.
+    others = [f for f in stream.schema if f.name not in POSITION]
+    given, back = [], []
+    for i, field in enumerate(others):
+        column, kind = F.col(field.name), field.dataType.typeName()
+        if kind == "timestamp":
+            given.append(F.unix_micros(column).cast("string").alias(f"c{i}"))
+            back.append(F.timestamp_micros(F.col(f"c{i}").cast("long")).alias(field.name))
+        else:
+            given.append((column if kind == "binary" else column.cast("string")).alias(f"c{i}"))
+            back.append(F.col(f"c{i}").cast(field.dataType).alias(field.name))
+    rows = stream.select(*POSITION, *given)
+    ranges = rows.withColumn("range", F.expr(f"offset div {OFFSET_RANGE}")).groupBy("topic", "partition", "range")
+    passed = ranges.transformWithStateInPandas(FirstDelivery(), rows.schema, "Append", "None")
+    return passed.select(*POSITION, *back).select(*stream.columns)
+
+
 _FOLLOWED = Row("key", "partition", "offset", "value", "at", "followed")
 
 

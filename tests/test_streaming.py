@@ -7,6 +7,7 @@ import os
 import shutil
 import tempfile
 
+import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -206,8 +207,8 @@ def test_late_batches_read_only_the_state_of_their_keys(spark, small, live):
         spark.sql(made_up.format(0, f"order {i}", "order", i, 10 * i + 5)).coalesce(1).write.mode("append").parquet(f"{base}/order_log.parquet")
         query = jobs.start_table_join(*_order_and_address_streams(spark, base), target, f"{target}/checkpoint", live=live)
         query.awaitTermination()
-    matched = [op for op in query.lastProgress["stateOperators"] if op["operatorName"].startswith("transformWithState")]
-    assert [op["numRowsTotal"] for op in matched] == [1] and query.lastProgress["numInputRows"] == 1
+    kept = query.lastProgress["stateOperators"][0]
+    assert (kept["numRowsTotal"], kept["numRowsUpdated"], query.lastProgress["numInputRows"]) == (1, 0, 1)
     found = {r["order_offset"]: r["value"] for r in read_batches(spark, f"{target}/order_join").collect()}
     exact = {0: "order 0 send to home 0", 1: "order 1 send to home 1", 2: "order 2 send to home 2", 3: "order 3 send to home 2"}
     assert found == exact if not live else {1: found[1], 2: found[2], 3: found[3]} == {i: f"order {i} send to home 2" for i in (1, 2, 3)}
@@ -232,3 +233,23 @@ def test_stored_state_is_read_from_its_latest_snapshot(spark, small):
                                       f"{target}/out-checkpoint", snapshot_every=1))
     lines = read_batches(spark, f"{target}/out/lines").drop("batch_id")
     assert rows(lines.collect()) == rows(_result(fj.file_source_replay, spark, small).collect())
+
+
+def test_redelivery_state_grows_with_gaps_not_records(spark):
+    """Repeats within a batch, across batches and far below the newest offset; one range of offsets has no gap."""
+    from recordflow.streaming import jobs
+    from recordflow.streaming.keyed_state import OFFSET_RANGE, add_offsets
+
+    merged = add_offsets(*(np.array(n) for n in ([0, 8], [3, 9], [3, 5, 7])))
+    assert [m.tolist() for m in merged] == [[0, 5, 7], [4, 6, 9]]
+    base, target = tempfile.mkdtemp(prefix="deliveries-"), tempfile.mkdtemp(prefix="once-")
+    made_up = "SELECT string(id % 7) AS key, CAST(NULL AS string) AS value, 't' AS topic, 0 AS partition, id AS offset, timestamp_micros(id) AS timestamp FROM range({0}, {1})"
+    batches = [(0, 3000), (2000, 6000), (OFFSET_RANGE - 2, OFFSET_RANGE + 2), (0, 6001)]
+    for begin, end in batches:
+        spark.sql(made_up.format(begin, end)).coalesce(1).write.mode("append").parquet(f"{base}/log")
+        stream = spark.readStream.schema(spark.read.parquet(f"{base}/log").schema).parquet(f"{base}/log")
+        query = jobs.start_dedupe(stream, f"{target}/out", f"{target}/checkpoint")
+        query.awaitTermination()
+    found = [r["offset"] for r in spark.read.parquet(f"{target}/out").collect()]
+    assert sorted(found) == sorted({o for b, e in batches for o in range(b, e)})
+    assert [op["numRowsTotal"] for op in query.lastProgress["stateOperators"]] == [2]
