@@ -45,6 +45,12 @@ RUNNING = set(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th pre blockquote figure figcaption hr".split()
 )
 
+# Elements that only arrange a page. A block of one word outweighs a few of their tags.
+LAYOUT = set("div section article main header hgroup center address details summary fieldset search".split())
+
+# Links in these belong to the text, elsewhere they look like a menu.
+TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "figcaption", "dd", "pre"}
+
 # What a head can hold; anything else begins the body, as the head's end tag may be left out.
 HEAD_CONTENT = {"base", "link", "meta", "title", "noscript", "style", "script", "template", "head"}
 
@@ -92,6 +98,8 @@ class Page(HTMLParser):
         self._open: list[tuple[str, bool, Part | None]] = []
         self._text: list[str] = []
         self._in_link, self._linked = False, 0
+        # Words in links like those of a menu in each block.
+        self.linked: list[int] = []
         # Words outside links in each block, and the blocks before which a first-level heading begins.
         self._running: list[int] = []
         self._headings: list[int] = []
@@ -108,7 +116,9 @@ class Page(HTMLParser):
         if found:
             inside = any(tag in LABELS for tag, _, _ in self._open)
             self.blocks.append((" ".join(found), inside, False))
-            self._running.append(max(len(found) - self._linked, 0))
+            linked = min(self._linked, len(found))
+            self._running.append(len(found) - linked)
+            self.linked.append(0 if inside or (self._open and self._open[-1][0] in TEXT_BLOCKS) else linked)
             self.tags.append([])
         self._text, self._in_link, self._linked = [], False, 0
 
@@ -212,10 +222,12 @@ class Page(HTMLParser):
 
 def scores(page: Page, weights: dict[str, float]) -> list[tuple[float, float]]:
     """(score of the tags before a block, score of its words) for each block."""
-    return [
-        (sum(weights.get(t, weights["tag"]) for t in tags), len(text.split()) * weights["aside word" if aside else "word"])
-        for tags, (text, _, aside) in zip(page.tags, page.blocks)
-    ]
+    found = []
+    for tags, (text, _, aside), linked in zip(page.tags, page.blocks, page.linked):
+        words = len(text.split())
+        said = weights["aside word"] * words if aside else weights["word"] * (words - linked) + weights["linked word"] * linked
+        found.append((sum(weights.get(t, weights["tag"]) for t in tags), said))
+    return found
 
 
 def best_stretch(scored: list[tuple[float, float]]) -> tuple[int, int]:
@@ -240,10 +252,12 @@ def learn_weights(pages: Iterable[str], rounds: int = 5) -> dict[str, float]:
     A page labels itself if it has exactly one ``article`` or ``main``
     element. Where the best stretch is another than the labelled one, the tags
     of the wrong stretch lose weight and those of the right one gain some (a
-    structured perceptron). The tags of running text keep weight 0.
+    structured perceptron), and so do words in menu-like links, which begin
+    below 0. The tags of running text keep weight 0, those of layout begin near it.
     """
     running = {f"{end}{tag}": 0.0 for tag in RUNNING for end in ("", "/")}
-    weights = {"word": 1.0, "aside word": 0.0, "tag": -1.0} | running
+    layout = {f"{end}{tag}": -0.1 for tag in LAYOUT for end in ("", "/")}
+    weights = {"word": 1.0, "aside word": 0.0, "linked word": -0.5, "tag": -1.0} | layout | running
     labelled = [p for p in map(Page, pages) if any(p.labels[label] == 1 for label in LABELS) and any(b[1] for b in p.blocks)]
     for _ in range(rounds):
         wrong = 0
@@ -255,7 +269,10 @@ def learn_weights(pages: Iterable[str], rounds: int = 5) -> dict[str, float]:
             wrong += 1
             for (first, last), step in ((guess, -1.0), (right, 1.0)):
                 for tag in (t for tags in page.tags[first + 1 : last] for t in tags if t not in running):
-                    weights[tag] = min(weights.get(tag, weights["tag"]) + step, -0.01)
+                    size = 0.1 if tag in layout else 1.0
+                    weights[tag] = min(weights.get(tag, weights["tag"]) + step * size, -0.01)
+                if any(page.linked[first:last]):
+                    weights["linked word"] = min(weights["linked word"] + 0.1 * step, 0.5)
         if not wrong:
             break
     return weights

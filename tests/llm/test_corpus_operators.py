@@ -419,3 +419,35 @@ def test_byte_symbols_name_every_byte():
         vocabulary = json.load(file)["model"]["vocab"]
     assert set(word_pieces.byte_symbols().values()) == set(range(256))
     assert set(word_pieces.byte_symbols()) <= set(vocabulary)
+
+
+LONG = "This made-up sentence is long enough to be the text of a page. " * 5
+
+
+@pytest.mark.parametrize("html,expected", [
+    (f"<div>Title</div><div>{LONG}</div>", ["Title", LONG]),
+    (f"<div>{LONG}</div><div>End.</div>", [LONG, "End."]),
+    (f"<section><p>{LONG}</p></section><section><p>Two</p></section>", [LONG, "Two"]),
+    (f"<div><a>Home</a> <a>News</a> <a>Contact us</a></div><article><p>{LONG}</p><ul><li><a>Source</a></ul></article>", [LONG, "Source"]),
+    (f"<div><a>Home</a> <a>News</a></div><h2><a>Title</a></h2><p>{LONG}</p>", ["Title", LONG]),
+])
+def test_short_blocks_stay_and_plain_menus_go(html, expected):
+    from recordflow.llm.main_text import learn_weights, main_text
+
+    for labelled in ([], [html] * 3):
+        assert main_text(html, learn_weights(labelled)).split("\n\n") == [" ".join(e.split()) for e in expected]
+
+
+def test_best_stretch_is_the_best_of_all():
+    from recordflow.llm.main_text import best_stretch
+
+    rng = random.Random(8)
+    for _ in range(300):
+        scored = [(-rng.choice([0.0, 0.5, 1, 3, 9]), rng.choice([-2.0, -0.5, 0, 1, 2, 5])) for _ in range(rng.randrange(9))]
+
+        def total(first: int, last: int) -> float:
+            return sum(w for _, w in scored[first:last]) + sum(t for t, _ in scored[first + 1 : last])
+
+        every = [total(a, b) for a in range(len(scored)) for b in range(a + 1, len(scored) + 1)]
+        first, last = best_stretch(scored)
+        assert (total(first, last) if last else 0) == max([0.0, *every])
