@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from recordflow.operators import progress
 from recordflow.operators.lines import complete_lines
 from recordflow.plans import consumer_jobs, log_jobs, producer_jobs, stream_jobs
+from recordflow.sinks.tables import read_current
 from tests.brute import murmur2, table
 from tests.oracle import assert_same, rows
 from tests.test_streaming import _sliced_copy
@@ -63,7 +64,7 @@ def test_only_failed_records_are_repeated(spark, medium):
 def test_removed_records_are_gone_and_compacted_topics_stay(spark, small):
     target = tempfile.mkdtemp(prefix="retention-")
     removed = sum(r["removed"] for r in log_jobs.log_retention_job(spark, small, target).collect())
-    kept = {t: log_jobs.read_current(spark, f"{target}/{t}") for t in log_jobs.LOG_TABLES}
+    kept = {t: read_current(spark, f"{target}/{t}") for t in log_jobs.LOG_TABLES}
     left = sum(kept[t].select("topic", "partition", "offset").distinct().count() for t in kept)
     assert removed and left + removed == log_jobs.records(spark, small, []).count()
     assert rows(kept["address_log"].collect()) == rows(spark.read.parquet(f"{small}/address_log.parquet").select(*kept["address_log"].columns).collect())
