@@ -204,6 +204,38 @@ def rereads(commits: DataFrame, *, slice_micros: int = 86_400_000_000) -> DataFr
     ).where(F.col("reads") >= 2)
 
 
+def within_ranges(rows: DataFrame, ranges: DataFrame, *, block_bits: int = 10) -> DataFrame:
+    """``rows`` with every range of offsets that holds them, once for each record and range.
+
+    ``ranges`` has topic, partition, ``from_offset``, ``upto`` (exclusive; NULL
+    for the end) and columns to add; ``rows`` may hold repeated deliveries.
+
+    Offsets are cut into blocks of 2**``block_bits``. Ranges are first brought to the blocks
+    that they meet and that hold rows, so a row is compared with the ranges of
+    its block only, however many its partition has. For that, a range looks
+    for blocks in stretches at least as long as itself, of which it meets two at most.
+    """
+    top = (1 << 63 - block_bits) - 1
+    lengths = list(range(0, 63 - block_bits + 4, 4))
+    blocks = rows.select("topic", "partition", F.shiftright("offset", block_bits).alias("_block")).distinct()
+    blocks = blocks.withColumn("_length", F.explode(F.array(*map(F.lit, lengths))))
+    placed = (
+        ranges.withColumn("_first", F.shiftright("from_offset", block_bits))
+        .withColumn("_last", F.coalesce(F.shiftright(F.col("upto") - 1, block_bits), F.lit(top)))
+        .withColumn("_length", (F.ceil(F.log2(F.col("_last") - F.col("_first") + 1) / 4) * 4).cast("int"))
+        .withColumn("_stretch", F.explode(F.expr("sequence(shiftright(_first, _length), shiftright(_last, _length))")))
+    )
+    met = placed.join(
+        blocks.withColumn("_stretch", F.expr("shiftright(_block, _length)")),
+        ["topic", "partition", "_length", "_stretch"],
+    ).where(F.col("_block").between(F.col("_first"), F.col("_last")))
+    met = broadcast_if_small(met.drop("_length", "_stretch", "_first", "_last"), materialize=True)
+    found = rows.withColumn("_block", F.shiftright("offset", block_bits)).join(met, ["topic", "partition", "_block"])
+    inside = (F.col("offset") >= F.col("from_offset")) & (F.col("upto").isNull() | (F.col("offset") < F.col("upto")))
+    # The block stays among the compared columns: the rows are already dealt by it.
+    return found.where(inside).distinct().drop("_block")
+
+
 def unread_counts(records: DataFrame, positions: DataFrame) -> DataFrame:
     """``positions`` (group_id, topic, partition, position) with ``unread``: the records at or past each."""
     cuts = positions.withColumnRenamed("position", "next_offset")

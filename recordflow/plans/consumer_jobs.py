@@ -232,10 +232,9 @@ def consumer_retry_job(
 
 def reprocessed_records(spark: SparkSession, base: str) -> DataFrame:
     """Records that a group gets more than once because its committed position moved back."""
-    again = broadcast_if_small(progress.rereads(read_commits(spark, base)), materialize=True)
-    found = records(spark, base, ["key"]).join(again, ["topic", "partition"])
-    inside = (F.col("offset") >= F.col("from_offset")) & (F.col("upto").isNull() | (F.col("offset") < F.col("upto")))
-    return found.where(inside).select("group_id", "topic", "partition", "offset", "key", "reads")
+    delivered = logs(spark, base).select("topic", "partition", "offset", "key")
+    found = progress.within_ranges(delivered, progress.rereads(read_commits(spark, base)))
+    return found.select("group_id", "topic", "partition", "offset", "key", "reads")
 
 
 def reader_balance_job(

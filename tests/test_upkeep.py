@@ -70,6 +70,22 @@ def test_removed_records_are_gone_and_compacted_topics_stay(spark, small):
     assert rows(kept["address_log"].collect()) == rows(spark.read.parquet(f"{small}/address_log.parquet").select(*kept["address_log"].columns).collect())
 
 
+def test_records_meet_only_the_ranges_near_them(spark, small):
+    """A group that moves back often has many ranges in a partition; offsets may lie far apart."""
+    offsets = [*range(0, 6000, 7), 2**20, 2**40 + 5, 2**62]
+    ranges = [(i, i * 50 + i % 3, i * 50 + 20 + i % 11) for i in range(100)]
+    ranges += [(100, 3000, 2**41), (101, 5990, None), (102, 2**62, 2**62 + 1), (103, 2**50, 2**61)]
+    log = spark.createDataFrame([("t", 0, o) for o in offsets] * 2, "topic string, partition int, offset long")
+    read = spark.createDataFrame(
+        [("t", p, *r) for r in ranges for p in (0, 1)], "topic string, partition int, id int, from_offset long, upto long"
+    )
+    found = progress.within_ranges(log, read).select("id", "offset").collect()
+    expected = [(i, o) for o in offsets for i, begin, end in ranges if begin <= o and (end is None or o < end)]
+    assert sorted(map(tuple, found)) == sorted(expected)
+    plan = consumer_jobs.reprocessed_records(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Join \[topic#\d+, partition#\d+, _block#", plan)
+
+
 def uneven(assignment: list) -> list:
     """Partitions whose worker could give them away and still have more than the one that takes them."""
     load, parts = defaultdict(int), defaultdict(list)
