@@ -7,12 +7,12 @@ state store (``runner.start(..., rocksdb=True)``).
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
@@ -150,86 +150,111 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     return passed.select(*POSITION, *back).select(*stream.columns)
 
 
-_FOLLOWED = Row("key", "partition", "offset", "value", "at", "followed")
+# Keys of a time slice are dealt into this many groups, each with one state row.
+FOLLOW_UP_GROUPS = 16
+_CHECKOUT, _SAME_SLICE, _NEXT_SLICE = range(3)
+_NEVER_BEFORE, _NEVER_AFTER = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
 class FollowUpMatcher(StatefulProcessor):
     """Tells for each checkout whether an order of its key follows within ``micros``.
 
-    State holds the times of orders and the checkouts that still wait, both by
-    time slices as long as the limit, so a row meets two slices at most. A checkout is
-    reported when it comes, and once more if its order comes later.
+    A group holds some of the keys in one time slice as long as the limit. An order follows a
+    checkout of the slice in time if it is the key's last one in the slice and not before the
+    checkout, or the first one of the next slice and not too late. These two times per
+    key and the checkouts that still wait are all the state, however many orders a key has.
     """
 
     def __init__(self, micros: int):
         self._micros = micros
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._orders = handle.getMapState("orders", "slice long", "times array<long>")
-        self._waiting = handle.getMapState("waiting", "slice long", "times array<long>, partitions array<int>, offsets array<long>")
+        self._orders = handle.getValueState("orders", "keys array<string>, lasts array<long>, firsts array<long>")
+        self._waiting = handle.getValueState(
+            "waiting", "keys array<string>, times array<long>, partitions array<int>, offsets array<long>"
+        )
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        orders: dict[int, list[int]] = {}
-        checkouts: dict[int, list] = {}
-        for row in rows:
-            (orders if row.side == "order" else checkouts).setdefault(row.at // self._micros, []).append(row)
-        known: dict[int, list[int]] = {}
-
-        def times(part: int) -> list[int]:
-            if part not in known:
-                before = self._orders.getValue((part,))[0] if self._orders.containsKey((part,)) else []
-                known[part] = sorted({*before, *(o.at for o in orders.get(part, ()))})
-            return known[part]
-
-        def followed(at: int) -> bool:
-            part = at // self._micros
-            return any(
-                bisect_left(times(p), at) < bisect_right(times(p), at + self._micros) for p in (part, part + 1)
-            )
-
-        for part in {p - back for p in orders for back in (0, 1)}:
-            if self._waiting.containsKey((part,)):
-                waiting = list(zip(*self._waiting.getValue((part,))))
-                left = [w for w in waiting if not followed(w[0])]
-                for at, partition, offset in set(waiting).difference(left):
-                    yield _FOLLOWED(key[0], partition, offset, None, at, True)
-                self._keep(part, left)
-        for part, new in checkouts.items():
-            left = []
-            for row in new:
-                found = followed(row.at)
-                yield _FOLLOWED(key[0], row.partition, row.offset, row.value, row.at, found)
-                if not found:
-                    left.append((row.at, row.partition, row.offset))
-            if left and self._waiting.containsKey((part,)):
-                left += zip(*self._waiting.getValue((part,)))
-            if left:
-                self._keep(part, left)
-        for part in orders:
-            self._orders.updateValue((part,), (times(part),))
-
-    def _keep(self, part: int, waiting: list[tuple]) -> None:
-        if waiting:
-            self._waiting.updateValue((part,), tuple(map(list, zip(*waiting))))
-        else:
-            self._waiting.removeKey((part,))
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        orders = _stored_frame(self._orders, {"key": object, "last": np.int64, "first": np.int64})
+        waiting = _stored_frame(
+            self._waiting, {"key": object, "at": np.int64, "partition": np.int32, "offset": np.int64}
+        )
+        had_waiting, new_orders = len(waiting) > 0, False
+
+        def followed(checkouts: pd.DataFrame) -> np.ndarray:
+            place = pd.Index(orders["key"]).get_indexer(checkouts["key"])
+            at = checkouts["at"].to_numpy()
+            last = np.append(orders["last"].to_numpy(), _NEVER_BEFORE)[place]
+            first = np.append(orders["first"].to_numpy(), _NEVER_AFTER)[place]
+            return (last >= at) | (first <= at + self._micros)
+
+        for batch in rows:
+            kind = batch["kind"].to_numpy()
+            came = batch[kind != _CHECKOUT]
+            if len(came):
+                new_orders = True
+                times = came["at"].to_numpy()
+                same = came["kind"].to_numpy() == _SAME_SLICE
+                came = pd.DataFrame({
+                    "key": came["key"].to_numpy(object),
+                    "last": np.where(same, times, _NEVER_BEFORE), "first": np.where(same, _NEVER_AFTER, times),
+                })
+                orders = pd.concat([orders, came]).groupby("key", sort=False, as_index=False).agg(
+                    {"last": "max", "first": "min"}
+                )
+                if len(waiting):
+                    late = followed(waiting)
+                    if late.any():
+                        yield waiting[late].assign(value=None, followed=True)[_REPORT]
+                        waiting = waiting[~late]
+            checkouts = batch[kind == _CHECKOUT]
+            if len(checkouts):
+                checkouts = checkouts.assign(followed=followed(checkouts))
+                yield checkouts[_REPORT]
+                waiting = pd.concat([waiting, checkouts.loc[~checkouts["followed"], waiting.columns]])
+        if new_orders:
+            self._orders.update(tuple(orders[c].tolist() for c in orders))
+        if had_waiting or len(waiting):
+            self._waiting.update(tuple(waiting[c].tolist() for c in waiting))
 
     def close(self) -> None:
         pass
 
 
+_REPORT = ["key", "partition", "offset", "value", "at", "followed"]
+
+
+def _stored_frame(state, columns: dict[str, type]) -> pd.DataFrame:
+    """A state row of equally long lists as a table."""
+    held = state.get() if state.exists() else [[] for _ in columns]
+    return pd.DataFrame({name: np.array(h, kind) for (name, kind), h in zip(columns.items(), held)})
+
+
 def match_follow_ups(orders_and_checkouts: DataFrame, hours: int) -> DataFrame:
-    """Reports on a stream of records tagged by ``_side`` ("order" or "checkout"), each delivered once.
+    """Reports on a stream of records tagged by ``_side`` ("order" or "checkout"), each checkout delivered once.
 
     A row per checkout, ``followed`` or not, and a second one without its value
-    if an order that follows it comes in a later batch.
+    if an order that follows it comes later. Repeated orders change nothing.
     """
+    micros = hours * 3_600_000_000
+    at = F.unix_micros("timestamp")
+    begin = at - F.pmod(at, F.lit(micros))
+
+    def place(begin: Column, kind: int) -> Column:
+        return F.struct(begin.alias("slice"), F.lit(kind).alias("kind"))
+
+    # An order counts for the checkouts of its own slice and of the one before.
+    places = F.when(F.col("_side") == "checkout", F.array(place(begin, _CHECKOUT))).otherwise(
+        F.array(place(begin, _SAME_SLICE), place(begin - micros, _NEXT_SLICE))
+    )
     rows = orders_and_checkouts.where(F.col("key").isNotNull()).select(
-        "key", F.col("_side").alias("side"), F.unix_micros("timestamp").alias("at"), "partition", "offset",
+        "key", at.alias("at"), "partition", "offset",
         F.when(F.col("_side") == "checkout", F.col("value")).alias("value"),
+        F.pmod(F.xxhash64("key"), F.lit(FOLLOW_UP_GROUPS)).alias("share"), F.explode(places).alias("place"),
     )
-    matched = rows.groupBy("key").transformWithState(
-        FollowUpMatcher(hours * 3_600_000_000),
+    rows = rows.select("key", "at", "partition", "offset", "value", "share", "place.slice", "place.kind")
+    matched = rows.groupBy("slice", "share").transformWithStateInPandas(
+        FollowUpMatcher(micros),
         "key string, partition int, offset long, value string, at long, followed boolean", "Append", "None",
     )
     return matched.withColumn("timestamp", F.timestamp_micros("at")).drop("at")

@@ -6,6 +6,7 @@ import re
 import tempfile
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from recordflow.operators import progress
 from recordflow.operators.lines import complete_lines
 from recordflow.plans import consumer_jobs, log_jobs, producer_jobs, stream_jobs
 from recordflow.sinks.tables import read_current
+from recordflow.streaming.keyed_state import FollowUpMatcher
 from tests.brute import murmur2, table
 from tests.oracle import assert_same, rows
 from tests.test_streaming import _sliced_copy
@@ -42,6 +44,43 @@ def test_streams_continue_after_a_stop(spark, small, job, sql):
     assert_same(job(spark, source, target, maxFilesPerTrigger="1"), small, sql)
 
 
+class HeldValue:
+    """A state value held in memory."""
+
+    def __init__(self):
+        self.value = None
+
+    def exists(self):
+        return self.value is not None
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_a_busy_customer_needs_two_order_times():
+    """However many orders a key has, a slice of time remembers its last one and the first one after the slice."""
+    states = defaultdict(HeldValue)
+    handle = type("Handle", (), {"getValueState": lambda self, name, schema: states[name]})()
+    matcher = FollowUpMatcher(100)
+    matcher.init(handle)
+
+    def report(*given):
+        columns = ["key", "kind", "at", "partition", "offset", "value"]
+        found = pd.concat(matcher.handleInputRows((1000, 0), iter([pd.DataFrame(list(given), columns=columns)]), None))
+        return sorted(zip(found["offset"], found["followed"], found["value"]))
+
+    # Made up for the test. Kinds: 0 a checkout, 1 an order of the same slice, 2 one of the next slice.
+    orders = [("a", 1, 1000 + i % 50, 0, i, None) for i in range(500)] + [("b", 2, 1101 + i, 0, i, None) for i in range(50)]
+    checkouts = [("a", 0, 1049, 0, 1, "x"), ("a", 0, 1050, 0, 2, "x"), ("b", 0, 1001, 0, 3, "x"), ("b", 0, 1000, 0, 4, "x")]
+    assert report(*orders, *checkouts) == [(1, True, "x"), (2, False, "x"), (3, True, "x"), (4, False, "x")]
+    assert [len(column) for column in states["orders"].value] == [2, 2, 2]
+    assert report(("b", 2, 1100, 0, 9, None)) == [(4, True, None)]
+    assert states["waiting"].value == (["a"], [1050], [0], [2])
+
+
 def test_only_failed_records_are_repeated(spark, medium):
     target = tempfile.mkdtemp(prefix="retry-")
     first = consumer_jobs.consumer_retry_job(spark, medium, target).collect()
