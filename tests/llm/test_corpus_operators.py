@@ -408,6 +408,19 @@ def test_repeated_passages_match_brute_force(spark, docs, empty, crowd):
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_texts_stay_in_place_when_passages_are_cut(spark, docs, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As on a large corpus, where no side of a join is small enough to be copied to every task.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        repeated_passages.remove_repeated_passages(docs).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    to_texts = plan[plan.index("MapInArrow cut") :].split("FileScan")[0]
+    assert "Join" in to_texts and "Exchange" not in to_texts
+
+
 @pytest.mark.parametrize("name", ["exact_duplicate_groups", "simhash_components", "source_mix", "document_tokens", "word_piece_counts", "passages_removed", "document_languages"])
 def test_jobs_return_every_document(spark, odd, name):
     found = getattr(jobs, name)(spark, odd)
