@@ -16,6 +16,7 @@ import pytest
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from recordflow.llm import (
@@ -149,11 +150,47 @@ def test_mix_comes_near_its_targets(docs, empty, spark):
 def test_words_encode_as_the_whole_text(texts):
     encoder = WordEncoder(read_definition(default_tokenizer()), limit=50)
     odd = [" a", "a ", "a  b", "\n a", "a\t b", "don't 'll", "a\xa0 b", "a\n\nb", "x\ny z", "　x", "a \x1cb", "日本 語"]
+    odd += ["it, it. it's, (it) it_ it`~", "é!? é1, é", "a\x00, b.\x00", "x,\ny,\nx.", ", .", "<|endoftext|> a", "a\u0301, b²."]
     for text in [t or "" for t in texts] + odd:
         expected = encoder._tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == expected
 
 
+def test_marks_after_a_word_do_not_encode_it_again():
+    encoder = WordEncoder(read_definition(default_tokenizer()))
+    given = []
+
+    class Noted:
+        """A tokenizer that notes what it is given."""
+
+        def __init__(self, held):
+            self._held = held
+
+        def __getattr__(self, name):
+            def call(texts, **options):
+                given.append("".join(texts))
+                return getattr(self._held, name)(texts, **options)
+
+            return call
+
+    text = "so " + " ".join(f"wonderfully{mark}" for mark in (".", ",", "!", "?", ";", ":", "..."))
+    expected = encoder._tokenizer.encode(text, add_special_tokens=False).ids
+    for name, held in list(vars(encoder).items()):
+        if isinstance(held, Tokenizer):
+            setattr(encoder, name, Noted(held))
+    found = encoder.encode([text, text])
+    assert "".join(given).count("wonderfully") == 1
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [expected] * 2
+
+
+def test_token_files_are_read_back_by_many_tasks(spark, docs):
+    path = tempfile.mkdtemp(prefix="token-files-")
+    files = token_files.write_token_files(docs, f"{path}/out", default_tokenizer(), documents_per_file=1)
+    assert files.count() == docs.count()
+    read = token_files.token_documents(spark, f"{path}/out")
+    assert read.select(F.spark_partition_id().alias("task")).distinct().count() > 1
+
+
 def test_token_files_round_trip(docs, empty):
     rng = np.random.default_rng(3)
     held = [rng.integers(0, high, n).astype("<u4").tobytes() for high, n in ((9, 5), (1 << 32, 9000), (50_000, 4096), (1, 1), (300, 0))]
