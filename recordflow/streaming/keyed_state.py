order_join_fan_in_job: the as-of join hands keys to Python in groups

Symptom: joining live orders to addresses took far more CPU than reading, de-duplicating and writing them, nearly all of it in Python.
Evidence: every key was a call of its own, with a request to the state store and a result batch of its own; with 79,000 keys of about seven rows each, these took most of the join stage's 54 task seconds.
Fix: keys are dealt into 4096 groups and a call matches all keys of a group. Each key keeps its own state rows, so a batch still reads only the state of its keys. Checkpoints of earlier versions hold another state layout and cannot be continued; start the job with a new target.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1309 -> 1068 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.51 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 75 -> 50 MB; at 6 GB of input CPU 6518 -> 3503 s, shuffle 5.43 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 2.88 GB, longest task 116 -> 75 s, peak JVM execution memory of a task 302 -> 269 MB; with hot keys, at 1 GB of input CPU 1441 -> 925 s, shuffle 0.69 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 48 -> 34 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -8,6 +8,7 @@ state store (``runner.start(..., rocksdb=True)``).
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,11 @@ from recordflow.operators.lines import complete_lines
 from recordflow.schema import POSITION
 
 _MATCH = Row("key", "value", "address", "at", "order_partition", "order_offset")
-_VERSION = "at long, partition int, offset long, value string"
+_VERSION = "at: long, partition: int, offset: long, value: string"
+# Keys are dealt into this many groups. The number is part of a checkpoint's state and must not change.
+KEY_GROUPS = 4096
+# Versions of one key that a state row holds at most.
+VERSIONS_A_ROW = 1000
 
 
 def _latest(changes: list[tuple]) -> tuple:
@@ -35,34 +40,52 @@ class AsOfMatcher(StatefulProcessor):
 
     State holds every version of the key's address. With ``live`` it holds the
     current one only: it counts for all orders of later batches, whatever its time.
+    Keys come in groups, as a call for each key costs more than the matching itself;
+    each key still has state rows of its own, and only those of the batch's keys are read.
     """
 
     def __init__(self, live: bool):
         self._live = live
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._versions = handle.getListState("versions", _VERSION)
+        self._versions = handle.getMapState("versions", "key string, part int", f"held array<struct<{_VERSION}>>")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        orders, changes = [], []
-        for row in rows:
-            if row.side == "order":
-                orders.append(row)
-            else:
-                changes.append((row.at, row.partition, row.offset, row.value))
-        known = [tuple(v) for v in self._versions.get()] if orders and self._versions.exists() else []
-        if changes and self._live:
-            self._versions.put([_latest(changes)])
-        elif changes:
-            self._versions.appendList(changes)
-        before = known[0] if self._live and known else None
-        versions = sorted(changes if self._live else known + changes, key=lambda v: v[:3])
-        times = [v[0] for v in versions]
-        for order in orders:
-            place = bisect_right(times, order.at)
-            found = versions[place - 1] if place else before
-            if found is not None and found[3] is not None:
-                yield _MATCH(key[0], order.value, found[3], order.at, order.partition, order.offset)
+        by_key = defaultdict(lambda: ([], []))
+        for _, name, is_order, at, partition, offset, value in rows:
+            by_key[name][is_order].append((at, partition, offset, value))
+        any_stored = self._versions.exists()
+        for name, (changes, orders) in by_key.items():
+            known = self._stored(name) if any_stored and (orders or not self._live) else []
+            if changes:
+                self._store(name, known, changes)
+            before = known[0] if self._live and known else None
+            versions = sorted(changes if self._live else known + changes, key=lambda v: v[:3])
+            times = [v[0] for v in versions]
+            for at, partition, offset, value in orders:
+                place = bisect_right(times, at)
+                found = versions[place - 1] if place else before
+                if found is not None and found[3] is not None:
+                    yield _MATCH(name, value, found[3], at, partition, offset)
+
+    def _stored(self, name: str) -> list[tuple]:
+        known = []
+        while len(known) % VERSIONS_A_ROW == 0:
+            row = self._versions.getValue((name, len(known) // VERSIONS_A_ROW))
+            if row is None:
+                break
+            known += [tuple(v) for v in row[0]]
+        return known
+
+    def _store(self, name: str, known: list[tuple], changes: list[tuple]) -> None:
+        """Add ``changes`` behind the ``known`` versions; full state rows stay as they are."""
+        if self._live:
+            self._versions.updateValue((name, 0), ([_latest(changes)],))
+            return
+        full = len(known) // VERSIONS_A_ROW
+        rest = known[full * VERSIONS_A_ROW:] + changes
+        for i in range(0, len(rest), VERSIONS_A_ROW):
+            self._versions.updateValue((name, full + i // VERSIONS_A_ROW), (rest[i:i + VERSIONS_A_ROW],))
 
     def close(self) -> None:
         pass
@@ -76,9 +99,10 @@ def match_as_of(orders_and_addresses: DataFrame, *, live: bool = False, topic: s
     """
     usable = F.col("key").isNotNull() & ((F.col("_side") == "address") | F.col("value").isNotNull())
     rows = orders_and_addresses.where(usable).select(
-        "key", F.col("_side").alias("side"), F.unix_micros("timestamp").alias("at"), "partition", "offset", "value"
+        F.pmod(F.xxhash64("key"), F.lit(KEY_GROUPS)).alias("share"), "key", (F.col("_side") == "order").alias("is_order"),
+        F.unix_micros("timestamp").alias("at"), "partition", "offset", "value",
     )
-    matched = rows.groupBy("key").transformWithState(
+    matched = rows.groupBy("share").transformWithState(
         AsOfMatcher(live),
         "key string, value string, address string, at long, order_partition int, order_offset long",
         "Append", "None",

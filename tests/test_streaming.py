@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 import shutil
@@ -214,6 +215,63 @@ def test_late_batches_read_only_the_state_of_their_keys(spark, small, live):
     assert found == exact if not live else {1: found[1], 2: found[2], 3: found[3]} == {i: f"order {i} send to home 2" for i in (1, 2, 3)}
 
 
+class _MapState(dict):
+    """A map state of the store, kept in memory."""
+
+    getValue, updateValue = dict.get, dict.__setitem__
+
+    def exists(self):
+        return bool(self)
+
+
+def test_keys_of_a_group_are_matched_in_one_call_and_keep_their_own_state(monkeypatch):
+    from types import SimpleNamespace
+
+    from recordflow.streaming import keyed_state
+
+    monkeypatch.setattr(keyed_state, "VERSIONS_A_ROW", 2)
+    state, matcher = _MapState(), keyed_state.AsOfMatcher(live=False)
+    matcher.init(SimpleNamespace(getMapState=lambda *schema: state))
+
+    def batch(*rows):
+        found = matcher.handleInputRows((7,), iter([(7, *row) for row in rows]), None)
+        return {(r.key, r.order_offset): r.address for r in found}
+
+    # Rows made up for the test: key, is an order, time, partition, offset, value.
+    first = batch(
+        ("a", False, 10, 0, 0, "a10"), ("b", True, 5, 0, 1, "order"), ("a", True, 10, 0, 2, "order"),
+        ("b", False, 6, 0, 3, "b6"), ("a", False, 20, 0, 4, None), ("a", False, 30, 0, 5, "a30"), ("c", True, 9, 0, 6, "order"),
+    )
+    assert first == {("a", 2): "a10"}
+    assert {key: len(held[0]) for key, held in state.items()} == {("a", 0): 2, ("a", 1): 1, ("b", 0): 1}
+    assert batch(("a", False, 15, 0, 7, "a15"), ("a", False, 40, 0, 8, "a40")) == {}
+    assert {key: len(held[0]) for key, held in state.items()} == {("a", 0): 2, ("a", 1): 2, ("a", 2): 1, ("b", 0): 1}
+    orders = [("a", True, at, 0, at, "order") for at in (9, 19, 29, 39, 49)] + [("b", True, 7, 0, 7, "order")]
+    assert batch(*orders) == {("a", 19): "a15", ("a", 39): "a30", ("a", 49): "a40", ("b", 7): "b6"}
+
+
+@pytest.mark.parametrize("live", [False, True])
+def test_table_join_of_rows_without_key_or_text_and_of_repeats(spark, small, live):
+    from recordflow.sources.records import read_record_stream
+    from recordflow.streaming import jobs
+    from recordflow.streaming.runner import read_batches
+
+    base, target = tempfile.mkdtemp(prefix="orders-"), tempfile.mkdtemp(prefix="odd-")
+    columns = "key string, value string, topic string, partition int, offset long, timestamp timestamp"
+    at = [datetime.datetime(2026, 1, 1, hour) for hour in range(4)]
+    # Made up for the test; each row is delivered twice.
+    addresses = [("a", "home", "address", 0, 0, at[0]), (None, "nowhere", "address", 0, 1, at[0]),
+                 ("b", None, "address", 0, 2, at[0]), ("", "empty", "address", 0, 3, at[0])]
+    orders = [("a", "o0", "order", 0, 0, at[1]), ("a", None, "order", 0, 1, at[1]), (None, "o2", "order", 0, 2, at[1]),
+              ("b", "o3", "order", 0, 3, at[1]), ("", "o4", "order", 0, 4, at[1]), ("A", "o5", "order", 0, 5, at[1])]
+    spark.createDataFrame(addresses * 2, columns).write.parquet(f"{base}/address_log.parquet")
+    spark.createDataFrame(orders * 2, columns).write.parquet(f"{base}/order_log.parquet")
+    orders_in, addresses_in = (read_record_stream(spark, f"{base}/{log}.parquet") for log in ("order_log", "address_log"))
+    jobs.start_table_join(orders_in, addresses_in, target, f"{target}/checkpoint", live=live).awaitTermination()
+    found = read_batches(spark, f"{target}/order_join").collect()
+    assert sorted((r["order_offset"], r["value"]) for r in found) == [(0, "o0 send to home"), (4, "o4 send to empty")]
+
+
 def test_stored_state_is_read_from_its_latest_snapshot(spark, small):
     from recordflow.sources.records import read_record_stream, read_source_positions, read_stream_table
     from recordflow.schema import SNAPSHOT_SCHEMA
