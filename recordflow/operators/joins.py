order_join_corrections_job: only orders that a late address was missing for are joined

Symptom: CPU time and shuffle grew a little faster than the logs.
Evidence: all orders of every customer with a late address change went through both as-of joins. In larger logs a busy customer has a late change sooner or later, so all their orders were joined as well: 47,280 orders for 666 corrections. The order log was also read several times.
Fix: late changes are summed up as one span of time per customer and day, from the first change to its arrival. Only orders within such a span can have been written with another address; these are stored once and joined, 746 of them at most in the same logs.
Effect: at 1 GB of input CPU 663 -> 533 s, shuffle 2.00 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.25 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 201 -> 193 MB; at 6 GB of input CPU 2528 -> 2022 s, shuffle 15.72 -> 12.36 GB, spill 0.03 -> 0.00 GB, read 4.42 -> 1.56 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 1174 -> 940 MB; with hot keys, at 1 GB of input CPU 650 -> 586 s, shuffle 1.62 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.23 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 159 -> 159 MB.

@@ -23,12 +23,14 @@ from recordflow.operators.ordered import (
     ADAPTIVE_BUCKET,
     adaptive_time_slices,
     bucketed_scan,
+    time_bucket,
     with_adaptive_time_bucket,
     with_arrival,
 )
 from recordflow.operators.sizing import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 HOUR_MICROS = 3_600 * 1_000_000
+DAY_MICROS = 24 * HOUR_MICROS
 # Rows above which one key's time bucket is cut into finer slices.
 SLICE_ROWS = 2_000_000
 # Ordering time given to carried-in table state so it precedes every record.
@@ -261,13 +263,21 @@ def late_address_corrections(
     (the right text), timestamp, order_partition and order_offset where they
     differ; a text is NULL where the join writes nothing.
 
-    Only keys with a late address row can differ, so only their orders are joined.
+    An order can differ only if a late row older than it was still to arrive at its time. The
+    rows that came late are summed up as one span of time per key and day, from the first
+    one's timestamp to the last one's arrival, and only orders within such a span are joined.
     """
     arrived = cut_lineage(with_arrival(addresses).where(F.col("key").isNotNull()))
-    late = arrived.where(F.col("arrival") > F.col("timestamp")).select("key").distinct()
-    late = broadcast_if_small(late, materialize=True)
+    late = arrived.where(F.col("arrival") > F.col("timestamp")).groupBy(
+        "key", time_bucket(F.col("timestamp"), DAY_MICROS).alias("day")
+    ).agg(F.min("timestamp").alias("missing_from"), F.max("arrival").alias("missing_until"))
+    late = broadcast_if_small(late.drop("day"), materialize=True)
     table = arrived.join(late, "key", "left_semi")
-    probe = orders.where(F.col("value").isNotNull()).join(late, "key", "left_semi")
+    missing = (
+        (orders["key"] == late["key"])
+        & (orders["timestamp"] >= late["missing_from"]) & (orders["timestamp"] < late["missing_until"])
+    )
+    probe = cut_lineage(orders.where(F.col("value").isNotNull()).join(late, missing, "left_semi"))
     right = asof_join(
         probe, table.drop("arrival"), bucket_micros=bucket_micros, slice_rows=slice_rows
     ).withColumnRenamed("match", "right_match").drop("key_known")

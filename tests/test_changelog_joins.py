@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 
 from recordflow.operators import changelog, joins
@@ -92,6 +94,36 @@ def test_asof_vs_current_small_buckets(spark, medium):
     assert_same(out, medium, jj.ASOF_VS_CURRENT_DIFF_SQL)
 
 
+def test_corrections_join_only_orders_that_a_late_address_was_missing_for(spark, monkeypatch):
+    columns = "key string, value string, topic string, partition int, offset long, timestamp timestamp"
+
+    def row(key, value, offset, day, hour):
+        return key, value, "made-up", 0, offset, datetime.datetime(2026, 1, day, hour)
+
+    # Rows made up for the test, each delivered twice. The second and third of "a" arrive late, after those of "b" and "c".
+    addresses = spark.createDataFrame(2 * [
+        row("a", "first", 0, 1, 0), row("b", "other", 1, 1, 6), row("a", "late", 2, 1, 2),
+        row(None, "nobody", 3, 1, 1), row("c", "other", 4, 3, 9), row("a", None, 5, 3, 8),
+    ], columns)
+    hours = [(1, 1), (1, 2), (1, 5), (1, 6), (2, 0), (3, 7), (3, 8), (3, 9)]
+    orders = spark.createDataFrame(
+        2 * [row("a", f"o{i}", i, *at) for i, at in enumerate(hours)]
+        + [row("b", "o8", 8, 1, 3), row(None, "o9", 9, 1, 3), row("a", None, 10, 1, 3), row("", "o11", 11, 1, 3)], columns
+    )
+    joined, asof_join = [], joins.asof_join
+
+    def counted(stream, table, **options):
+        joined.append({r["offset"] for r in stream.select("offset").collect()})
+        return asof_join(stream, table, **options)
+
+    monkeypatch.setattr(joins, "asof_join", counted)
+    found = {r["order_offset"]: (r["written_value"], r["value"]) for r in joins.late_address_corrections(orders, addresses).collect()}
+    assert found == {
+        1: ("o1 send to first", "o1 send to late"), 2: ("o2 send to first", "o2 send to late"), 6: ("o6 send to late", None),
+    }
+    assert joined == [{1, 2, 6}] * 2
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_order_join_global(spark, scale, request):
     base = request.getfixturevalue(scale)
