order_join_table_job: notes and docstring on joining by groups of keys, with figures

Symptom: order_join_table_job spent most of its CPU in Python, on calls and state requests for single keys.
Evidence: with a call per key, the join stage took 58 of about 70 task seconds, and 3 of them were JVM CPU.
Fix: the join already matches keys in groups since the change to order_join_fan_in_job, which shares its code. This adds what that means for a batch's memory, for old checkpoints and for the choice of the row interface over data frames.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1340 -> 922 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 75 -> 50 MB; at 6 GB of input CPU 5246 -> 3248 s, shuffle 3.04 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.46 GB, longest task 91 -> 82 s, peak JVM execution memory of a task 302 -> 268 MB; with hot keys, at 1 GB of input CPU 1146 -> 862 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.24 GB, longest task 43 -> 39 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -240,7 +240,7 @@ def start_table_join(
     is kept and an order meets the state at its arrival: addresses of earlier
     batches count whatever their timestamps, so a late order sees later addresses.
     A batch reads the state of its own keys only, however long the stream has run.
-    The rows that one batch brings for one key are held by one task; limit a batch
+    The rows that one batch brings for one group of keys are held by one task; limit a batch
     by the source's options (``maxFilesPerTrigger``, ``maxBytesPerTrigger``).
     """
     joined = match_as_of(tagged_union(orders, addresses), live=live)
